@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_sequence(df: DataFrame, name: str, order: Sequence[str], bucket: Column) -> DataFrame:
+def dense_sequence(df: DataFrame, name: str, order: Sequence[str], bucket: Column,
+                   partition: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = the 1-based position of each row in ascending ``order``, over the whole table.
 
     A global ``row_number`` would pull every row into one task. Instead rows are numbered inside
@@ -16,14 +17,21 @@ def dense_sequence(df: DataFrame, name: str, order: Sequence[str], bucket: Colum
     be monotone in ``order`` (e.g. the first hex digits of a hash key that leads the order), so the
     result equals a global ``row_number``. The offset table has one row per bucket (a fixed bound such
     as 4,096 for three hex digits), which makes broadcasting it safe.
+
+    With ``partition`` the numbering restarts for each partition value (e.g. per asset), and buckets
+    (e.g. the event's month) split one hot partition value over many tasks. The offset table then has
+    one row per partition value and bucket, and is joined without a broadcast hint.
     """
+    part = list(partition)
     b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_bucket", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    return (numbered.join(F.broadcast(offsets), "_bucket")
+    counts = b.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    if part:
+        before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*part, "_bucket").orderBy(*order)))
+    offsets = offsets if part else F.broadcast(offsets)
+    return (numbered.join(offsets, [*part, "_bucket"])
                     .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int"))
                     .drop("_bucket", "_offset", "_rn"))
 

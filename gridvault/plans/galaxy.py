@@ -184,26 +184,40 @@ class GridGalaxy:
 
     # ---- asset versions for point-in-time lookups ----------------------------------------------
 
+    def versions_of(self, kind: str) -> DataFrame:
+        """Dimension versions of one asset kind in the common shape ``asset_kind, hash_key_asset,
+        start_date, end_date``, the three asset keys (one set), the version's own ``sk_state``
+        (plants and substations), capacity and commissioning date (plants)."""
+        none_int = F.lit(None).cast("int")
+        if kind == "power_plant":
+            return self.dim_power_plant.select(
+                F.lit(kind).alias("asset_kind"), F.col("hash_key_power_plant").alias("hash_key_asset"),
+                "start_date", "end_date", "sk_power_plant", none_int.alias("sk_substation"),
+                none_int.alias("sk_transmission_line"), "sk_state", "installed_capacity_mw", "commissioning_date")
+        if kind == "substation":
+            d = self.dim_substation.select(
+                F.lit(kind).alias("asset_kind"), F.col("hash_key_substation").alias("hash_key_asset"),
+                "start_date", "end_date", none_int.alias("sk_power_plant"), "sk_substation",
+                none_int.alias("sk_transmission_line"), "sk_state")
+        else:
+            d = self.dim_transmission_line.select(
+                F.lit(kind).alias("asset_kind"), F.col("hash_key_transmission_line").alias("hash_key_asset"),
+                "start_date", "end_date", none_int.alias("sk_power_plant"), none_int.alias("sk_substation"),
+                "sk_transmission_line", none_int.alias("sk_state"))
+        return d.select("*", F.lit(None).cast("decimal(10,2)").alias("installed_capacity_mw"),
+                        F.lit(None).cast("date").alias("commissioning_date"))
+
     @cached_property
     def asset_versions(self) -> DataFrame:
-        """All dimension versions of the three asset kinds in one frame keyed by
-        ``(asset_kind, hash_key_asset)``, with the three asset keys (one set) and the version's own
-        ``sk_state`` (plants and substations), capacity and commissioning date (plants)."""
-        p = self.dim_power_plant.select(
-            F.lit("power_plant").alias("asset_kind"), F.col("hash_key_power_plant").alias("hash_key_asset"),
-            "start_date", "end_date", "sk_power_plant", F.lit(None).cast("int").alias("sk_substation"),
-            F.lit(None).cast("int").alias("sk_transmission_line"), "sk_state", "installed_capacity_mw",
-            "commissioning_date")
-        s = self.dim_substation.select(
-            F.lit("substation").alias("asset_kind"), F.col("hash_key_substation").alias("hash_key_asset"),
-            "start_date", "end_date", F.lit(None).cast("int").alias("sk_power_plant"), "sk_substation",
-            F.lit(None).cast("int").alias("sk_transmission_line"), "sk_state")
-        line = self.dim_transmission_line.select(
-            F.lit("transmission_line").alias("asset_kind"),
-            F.col("hash_key_transmission_line").alias("hash_key_asset"), "start_date", "end_date",
-            F.lit(None).cast("int").alias("sk_power_plant"), F.lit(None).cast("int").alias("sk_substation"),
-            "sk_transmission_line", F.lit(None).cast("int").alias("sk_state"))
-        return self.vault.stage(p.unionByName(s, allowMissingColumns=True).unionByName(line, allowMissingColumns=True))
+        """Versions of all three asset kinds in one frame keyed by ``(asset_kind, hash_key_asset)``."""
+        return self.asset_versions_of(tuple(KIND_CODE))
+
+    def asset_versions_of(self, kinds: tuple[str, ...]) -> DataFrame:
+        out = None
+        for k in kinds:
+            d = self.versions_of(k)
+            out = d if out is None else out.unionByName(d)
+        return out
 
     @cached_property
     def line_origin_states(self) -> DataFrame:
@@ -213,15 +227,19 @@ class GridGalaxy:
         return self.vault.stage(self._line_endpoint("ORIGIN").join(subs, "hash_key_substation")
                                 .select("hash_key_transmission_line", "start_date", "end_date", "sk_state"))
 
-    def attach_versions(self, rows: DataFrame, at: str, how: str = "inner") -> DataFrame:
+    def attach_versions(self, rows: DataFrame, at: str, how: str = "inner",
+                        kinds: tuple[str, ...] = tuple(KIND_CODE)) -> DataFrame:
         """Join rows carrying ``asset_kind, hash_key_asset`` and a date column ``at`` to the asset
         version valid on that date, then resolve ``sk_state``: a plant's or substation's own, a line's
-        from its origin substation's version valid on the same date (NULL on any miss)."""
-        av = self.asset_versions.withColumnRenamed("asset_kind", "_k").withColumnRenamed("hash_key_asset", "_h")
+        from its origin substation's version valid on the same date (NULL on any miss).
+
+        ``kinds`` names the asset kinds the rows can hold, so a plant-only fact never builds the line
+        and substation dimensions."""
+        av = self.asset_versions_of(kinds).withColumnRenamed("asset_kind", "_k").withColumnRenamed("hash_key_asset", "_h")
         cond = ((rows["asset_kind"] == av["_k"]) & (rows["hash_key_asset"] == av["_h"])
                 & valid_on(av["start_date"], av["end_date"], rows[at]))
         j = rows.join(av, cond, how).drop("_k", "_h", "start_date", "end_date")
-        if how == "left_anti":
+        if how == "left_anti" or "transmission_line" not in kinds:
             return j
         lo = self.line_origin_states.select(F.col("hash_key_transmission_line").alias("_lh"),
                                             F.col("start_date").alias("_ls"), F.col("end_date").alias("_le"),
@@ -243,7 +261,7 @@ class GridGalaxy:
 
     @cached_property
     def fact_energy_generation(self) -> DataFrame:
-        j = self.attach_versions(self.generation_rows(), "_d")
+        j = self.attach_versions(self.generation_rows(), "_d", kinds=("power_plant",))
         cap = F.col("installed_capacity_mw")
         factor = F.when((cap != 0) & F.col("generation_output_mw").isNotNull(),
                         F.round(F.col("generation_output_mw") * F.lit(100) / cap, 4)).cast("decimal(7,4)")
@@ -272,7 +290,8 @@ class GridGalaxy:
 
     @cached_property
     def fact_energy_transmission(self) -> DataFrame:
-        j = self.attach_versions(self.telemetry_per_minute(("transmission_line",)), "_d")
+        j = self.attach_versions(self.telemetry_per_minute(("transmission_line",)), "_d",
+                                 kinds=("transmission_line",))
         return j.select(date_key("reading_timestamp").alias("sk_date"),
                         minute_of_day("reading_timestamp").alias("sk_time_of_day"), "sk_transmission_line",
                         "sk_state", "power_flow_mw", F.lit(None).cast("decimal(7,4)").alias("line_loading_pct"),
@@ -280,7 +299,7 @@ class GridGalaxy:
 
     @cached_property
     def fact_power_system_monitoring(self) -> DataFrame:
-        j = self.attach_versions(self.telemetry_per_minute(), "_d")
+        j = self.attach_versions(self.telemetry_per_minute(), "_d", kinds=("substation", "transmission_line"))
         is_sub = F.col("asset_kind") == "substation"
         days = F.datediff(F.col("_d"), F.lit(dt.date(1970, 1, 1))).cast("long")
         kind = F.when(is_sub, F.lit(0)).otherwise(F.lit(1)).cast("long")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridvault.functions.hashing import hash_diff, hash_key, link_key
 from gridvault.operators.merge import Scd2Result, fold_scd2, latest_per_key, load_hub, load_link
-from gridvault.session import work_dir
+from gridvault.session import checkpoint_root
 from gridvault.sources.tables import GridSources
 
 RECORD_SOURCE = "GRID_OLTP"
@@ -73,7 +73,7 @@ class GridVault:
         """Materialise a small reused result in the shared checkpoint folder (when staging is on)."""
         if not self.staged:
             return df
-        work_dir(self.spark)
+        checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
     def src(self, name: str) -> DataFrame:

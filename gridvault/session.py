@@ -39,21 +39,24 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def work_dir(spark: SparkSession, name: str | None = None) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
-    Streaming checkpoints and staged tables live there so that they survive the loss of an
-    executor. A local session without the setting gets a private folder under the system's temporary
+    A local session without the setting gets a private folder under the system's temporary
     directory; a cluster session without it is an error, because machine-local folders are not
     shared between executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         base = tempfile.mkdtemp(prefix="gridvault-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
-    return os.path.join(base, name or "run", uuid.uuid4().hex)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, name: str | None = None) -> str:
+    """A fresh folder under the shared checkpoint folder for one run's state and staged tables."""
+    return os.path.join(checkpoint_root(spark), "gridvault", name or "run", uuid.uuid4().hex)
