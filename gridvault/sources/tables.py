@@ -61,11 +61,13 @@ def read_sources(spark: SparkSession, path: str) -> GridSources:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                sort_within: Sequence[str] = ()) -> None:
+                sort_within: Sequence[str] = (), replace_all: bool = False) -> None:
     """Persist a load's result as Parquet.
 
     With ``partition_by`` and mode ``overwrite`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), which is how a daily run rewrites just the touched months.
+    (dynamic partition overwrite), which is how a daily run rewrites just the touched months;
+    ``replace_all`` replaces the whole table instead, which a full rebuild needs because a month
+    that lost all its rows would otherwise keep its old files.
     ``sort_within`` clusters rows inside each file so Parquet min/max statistics can skip row groups.
     Rows are not shuffled into one task per partition value: every task writes its own files, so a
     month of a 100 TB feed is written by as many tasks as it has input splits.
@@ -74,6 +76,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if sort_within:
         writer_df = writer_df.sortWithinPartitions(*sort_within)
     writer = writer_df.write.mode(mode)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
