@@ -326,3 +326,24 @@ def state_generation_share(g: GridGalaxy, interval_minutes: float = 1) -> DataFr
     return per_state.select("sk_date", "state_name", "energy_mwh",
                             F.when(total != 0, F.lit(100.0) * F.col("energy_mwh") / total).alias("share_pct"),
                             rank.cast("int").alias("rank"))
+
+
+def line_loading(g: GridGalaxy, ratings: DataFrame) -> DataFrame:
+    """The transmission fact with ``line_loading_pct`` = 100 × flow / thermal limit, rounded half up
+    to 4 places, from caller-supplied ratings (``line_code, rating_mw, valid_from``).
+
+    A rating applies from its ``valid_from`` date until the line's next rating; rows before a line's
+    first rating, or of lines without one, keep a NULL loading. Ratings are small and keyed by line,
+    so the as-of lookup is an equi-join on the line code with a date range condition.
+    """
+    w = Window.partitionBy("line_code").orderBy("valid_from")
+    r = ratings.select(F.col("line_code").alias("_code"), F.col("valid_from").alias("_from"),
+                       F.lead("valid_from").over(w).alias("_to"), F.col("rating_mw").alias("_rating"))
+    codes = g.dim_transmission_line.select("sk_transmission_line", "line_code")
+    f = g.fact_energy_transmission.join(codes, "sk_transmission_line")
+    day = F.to_date(F.col("sk_date").cast("string"), "yyyyMMdd")
+    j = f.join(r, (f["line_code"] == r["_code"]) & (r["_from"] <= day) & (r["_to"].isNull() | (day < r["_to"])),
+               "left")
+    loading = F.when(F.col("_rating") > 0, F.round(F.col("power_flow_mw") * F.lit(100) / F.col("_rating"), 4))
+    return j.select("sk_date", "sk_time_of_day", "sk_transmission_line", "sk_state", "power_flow_mw",
+                    loading.cast("decimal(7,4)").alias("line_loading_pct"), "losses_mw")

@@ -223,15 +223,6 @@ def dim_date_keeping_holidays(g: GridGalaxy, existing: DataFrame | None) -> Data
     return upsert(existing.select(*fresh.columns), fresh, ["sk_date"], preserve=["holiday_flag"])
 
 
-def apply_holidays(dim_date: DataFrame, holidays: DataFrame, date_col: str = "holiday_date") -> DataFrame:
-    """Set ``holiday_flag`` exactly on the calendar days listed in ``holidays``; other columns stay.
-    Dates outside the calendar add no row."""
-    days = holidays.select(F.col(date_col).alias("full_date")).distinct().withColumn("_h", F.lit(True))
-    return (dim_date.join(F.broadcast(days), "full_date", "left")
-                    .withColumn("holiday_flag", F.coalesce(F.col("_h"), F.lit(False)))
-                    .select(*dim_date.columns))
-
-
 def grid_galaxy_run(g: GridGalaxy, out: str, run_id: str = "galaxy") -> DataFrame:
     """Stage two: calendar, time of day, junk flags, Type 1 and Type 2 dimensions, then the six facts
     (partitioned by month), with audit and restart. The calendar keeps holiday flags already set in

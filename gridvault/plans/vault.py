@@ -205,8 +205,9 @@ class GridVault:
             "extracted_at", "last_updated", "type_code",
             hash_key("type_code").alias("hash_key_occurrence_type"), "start_datetime", "end_datetime",
             "resolved_flag", "affected_load_mw", "customers_affected",
+            # decimal(20,0) / decimal(8,0) has scale 9: one exact half-up rounding to the stored scale
             (F.timestamp_diff("MICROSECOND", F.col("start_datetime"), F.col("end_datetime")).cast("decimal(20,0)")
-             / F.lit(60_000_000)).cast("decimal(20,9)").alias("duration_minutes"))
+             / F.lit(60_000_000).cast("decimal(8,0)")).cast("decimal(20,9)").alias("duration_minutes"))
         attrs = ["hash_key_occurrence_type", "start_datetime", "end_datetime", "resolved_flag", "affected_load_mw",
                  "customers_affected", "duration_minutes"]
         hashed = ["type_code", "start_datetime", "end_datetime", "resolved_flag", "affected_load_mw",
