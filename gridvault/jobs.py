@@ -22,8 +22,9 @@ from gridvault.plans.galaxy import GridGalaxy
 from gridvault.plans.vault import MASTER_SATELLITES, GridVault
 from gridvault.sources.tables import read_sources
 
-# Telemetry arrives every 30 minutes per plant, so reports convert summed MW to MWh with this step.
-GENERATION_INTERVAL_MINUTES = 30
+# Minutes between generation readings used to turn summed MW into MWh. The documented default assumes
+# minute readings; the delivered feed reports every 30 minutes, so pass interval_minutes=30 for it.
+GENERATION_INTERVAL_MINUTES = 1
 
 
 _OPEN: dict[tuple[str, str], GridGalaxy] = {}
