@@ -233,7 +233,8 @@ def period_aggregates(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
 def restrict_to_areas(g: GridGalaxy, areas: Iterable[str] = ("Southern Area",)) -> DataFrame:
     """Generation fact rows of plants whose state lies in one of ``areas`` (exact match)."""
     states = g.dim_state.filter(F.col("control_area").isin(*list(areas))).select("sk_state")
-    return g.fact_energy_generation.join(F.broadcast(states), "sk_state", "left_semi")
+    fact = g.fact_energy_generation
+    return fact.join(F.broadcast(states), "sk_state", "left_semi").select(*fact.columns)
 
 
 def capacity_factor_by_state_month(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
