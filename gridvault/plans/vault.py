@@ -55,6 +55,10 @@ class GridVault:
     snapshots); by default it is the earliest extract time of the plant feed, so results are
     reproducible for a given input.
 
+    ``code_sources`` resolves source ids to business keys when ``sources`` holds only a batch of
+    changes (a daily increment): ids then resolve against every master row seen so far. ``prior``
+    maps Type 2 satellite names to their current (written) state, which the batch folds onto.
+
     With ``staged=True`` the small, often reused intermediate results (Type 2 fold states, and in
     the galaxy the dimensions) are checkpointed to the session's shared checkpoint folder on first
     use, which cuts their lineage and lets every later plan read them instead of recomputing them.
@@ -62,8 +66,11 @@ class GridVault:
     """
 
     def __init__(self, sources: GridSources, load_ts: dt.datetime | None = None,
-                 record_source: str = RECORD_SOURCE, staged: bool = True):
+                 record_source: str = RECORD_SOURCE, staged: bool = True, code_sources: GridSources | None = None,
+                 prior: dict[str, DataFrame] | None = None):
         self.sources = sources
+        self.prior = dict(prior or {})
+        self.code_sources = code_sources or sources
         self.spark = sources.spark
         self._load_ts = load_ts
         self.record_source = record_source
@@ -102,7 +109,7 @@ class GridVault:
         parts = []
         for asset_type, kind in ASSET_KINDS.items():
             table, id_col, code_col = MASTERS[kind]
-            parts.append(self.src(table).select(F.lit(asset_type).alias("asset_type"),
+            parts.append(self.code_sources[table].select(F.lit(asset_type).alias("asset_type"),
                                                 F.col(id_col).alias("asset_id"),
                                                 F.lit(kind).alias("asset_kind"),
                                                 F.col(code_col).alias("business_key")).distinct())
@@ -112,12 +119,13 @@ class GridVault:
     def codes(self, kind: str) -> DataFrame:
         """``(id, hash key)`` of one master: ``plant_id`` and ``hash_key_power_plant`` and so on."""
         table, id_col, code_col = MASTERS[kind]
-        return (self.src(table).select(id_col, code_col).distinct()
+        return (self.code_sources[table].select(id_col, code_col).distinct()
                     .select(id_col, code_col, hash_key(code_col).alias(f"hash_key_{kind}")))
 
     @cached_property
     def state_codes(self) -> DataFrame:
-        return self.src("grid_state").select("state_id", "state_code", hash_key("state_code").alias("hash_key_state"))
+        return self.code_sources["grid_state"].select("state_id", "state_code",
+                                                      hash_key("state_code").alias("hash_key_state"))
 
     # ---- hubs ----------------------------------------------------------------------------------
 
@@ -173,13 +181,15 @@ class GridVault:
 
     # ---- Type 2 satellites ---------------------------------------------------------------------
 
-    def _fold(self, batch: DataFrame, key: str, code: str, attrs: list[str], hashed: list[str]) -> Scd2Result:
+    def _fold(self, batch: DataFrame, key: str, code: str, attrs: list[str], hashed: list[str],
+              existing: DataFrame | None = None) -> Scd2Result:
         types = {f.name: f.dataType for f in batch.schema.fields}
         staged = batch.select(key, code, "extracted_at", "last_updated",
                               F.to_date("last_updated").alias("_eff"), F.col("extracted_at").alias("load_date"),
                               *attrs, hash_diff(hashed, types).alias("hash_diff"))
+        prior = None if existing is None else existing.drop("record_source")
         res = fold_scd2(staged, key, attrs, load_order="extracted_at", effective="_eff", updated="last_updated",
-                        carry=[code], stage=self.stage)
+                        carry=[code], stage=self.stage, existing=prior)
         sat = res.satellite.withColumn("record_source", F.lit(self.record_source))
         return Scd2Result(sat, res.rejects, res.counts)
 
@@ -192,14 +202,15 @@ class GridVault:
             renamed = [renames.get(a, a) for a in attrs]
             batch = src.select(hash_key(code).alias(key), F.col(code).alias("_code"), "extracted_at",
                                "last_updated", *[F.col(a).alias(renames.get(a, a)) for a in attrs])
-            self.__dict__["_scd2"][name] = self._fold(batch, key, "_code", renamed, renamed)
+            self.__dict__["_scd2"][name] = self._fold(batch, key, "_code", renamed, renamed,
+                                                      self.prior.get(name))
         return self.__dict__["_scd2"][name]
 
     @cached_property
     def occurrence_detail(self) -> Scd2Result:
         """Type 2 satellite of tickets; stores the type's hash key and an unhashed duration."""
         occ = self.src("occurrence")
-        types = self.src("occurrence_type").select("occurrence_type_id", "type_code")
+        types = self.code_sources["occurrence_type"].select("occurrence_type_id", "type_code")
         batch = occ.join(types, "occurrence_type_id").select(
             hash_key("ticket_number").alias("hash_key_occurrence"), F.col("ticket_number").alias("_code"),
             "extracted_at", "last_updated", "type_code",
@@ -212,13 +223,14 @@ class GridVault:
                  "customers_affected", "duration_minutes"]
         hashed = ["type_code", "start_datetime", "end_datetime", "resolved_flag", "affected_load_mw",
                   "customers_affected"]
-        return self._fold(batch, "hash_key_occurrence", "_code", attrs, hashed)
+        return self._fold(batch, "hash_key_occurrence", "_code", attrs, hashed,
+                          self.prior.get("sat_occurrence_detail"))
 
     @cached_property
     def work_order_detail(self) -> Scd2Result:
         """Type 2 satellite of work orders; stores the maintenance type's hash key."""
         wo = self.src("work_order")
-        types = self.src("maintenance_type").select("maintenance_type_id", "type_code")
+        types = self.code_sources["maintenance_type"].select("maintenance_type_id", "type_code")
         batch = wo.join(types, "maintenance_type_id").select(
             hash_key("order_number").alias("hash_key_work_order"), F.col("order_number").alias("_code"),
             "extracted_at", "last_updated", "type_code",
@@ -228,7 +240,8 @@ class GridVault:
                  "cost", "overdue_flag", "asset_availability_pct"]
         hashed = ["type_code", "scheduled_date", "planned_duration_hours", "actual_duration_hours", "cost",
                   "overdue_flag", "asset_availability_pct"]
-        return self._fold(batch, "hash_key_work_order", "_code", attrs, hashed)
+        return self._fold(batch, "hash_key_work_order", "_code", attrs, hashed,
+                          self.prior.get("sat_work_order_detail"))
 
     # ---- links ---------------------------------------------------------------------------------
 
