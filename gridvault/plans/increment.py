@@ -74,7 +74,8 @@ def with_late_masters(sources: GridSources, batch: GridSources) -> GridSources:
         seen = sources[table].filter(F.col("extracted_at") < F.lit(first_batch)).select(id_col)
         new = batch[table].select(id_col).distinct().join(seen, id_col, "left_anti")
         parts.append(new.select(F.lit(asset_type).alias("asset_type"), F.col(id_col).alias("asset_id")))
-    new_ids = F.broadcast(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    # Usually a handful of ids; no broadcast hint, so adaptive execution decides from its real size.
+    new_ids = parts[0].unionByName(parts[1]).unionByName(parts[2])
     earlier = {}
     gen = sources["generation_reading"].join(
         new_ids.filter(F.col("asset_type") == "plant").select(F.col("asset_id").alias("plant_id")), "plant_id",
