@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -22,36 +23,46 @@ def duck(path: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    # Floats are rounded for ordering only; the comparison itself allows a relative tolerance.
+    return tuple((x is None, str(type(x)), (round(x, 3) if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
 
 
 def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
 
 
 def columns_of_sql(con, sql):
     return [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def diff(spark_rows, sql_rows, limit=5):
-    """A short description of the difference, or None when the row multisets agree."""
-    if spark_rows == sql_rows:
+    """A short description of the difference, or None when the row multisets agree (floats within a
+    relative tolerance of 1e-9)."""
+    if len(spark_rows) == len(sql_rows) and all(
+            len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)) for x, y in zip(spark_rows, sql_rows)):
         return None
-    a, b = list(spark_rows), list(sql_rows)
-    only_a = [r for r in a if r not in b][:limit]
-    only_b = [r for r in b if r not in a][:limit]
-    return f"spark {len(a)} rows, sql {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
+    a, b = Counter(spark_rows), Counter(sql_rows)
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows; only spark: {only_a}; only sql: {only_b}"
