@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from gridvault.plans import analytics as A
 from gridvault.plans import checks as C
 from gridvault.plans import operations as O
+from gridvault.plans import runs as R
 from gridvault.plans.galaxy import GridGalaxy
-from gridvault.plans.vault import MASTER_SATELLITES, GridVault
+from gridvault.plans.vault import GridVault
+from gridvault.session import work_dir
 from gridvault.sources.tables import read_sources
+from gridvault.streaming import feeds as S
 
 # Minutes between generation readings used to turn summed MW into MWh. The documented default assumes
 # minute readings; the delivered feed reports every 30 minutes, so pass interval_minutes=30 for it.
@@ -373,51 +376,35 @@ def check_history_invariants(spark, path):
     return C.check_history_invariants(galaxy(spark, path))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "A", "C", "O", "GridGalaxy", "GridVault", "MASTER_SATELLITES",
-    "read_sources", "annotations", "vault", "galaxy", "forget", "GENERATION_INTERVAL_MINUTES"}]
-
 
 # ---- runs and streams -------------------------------------------------------------------------
 
 def grid_vault_run(spark, path, out: str | None = None, run_id: str = "vault"):
     """Stage one into ``out`` (a fresh folder under the checkpoint location by default); returns
     the run's audit rows."""
-    from gridvault.plans.runs import grid_vault_run as run
-    from gridvault.session import work_dir
-    return run(vault(spark, path), out or work_dir(spark, "grid_vault_run"), run_id)
+    return R.grid_vault_run(vault(spark, path), out or work_dir(spark, "grid_vault_run"), run_id)
 
 
 def grid_galaxy_run(spark, path, out: str | None = None, run_id: str = "galaxy"):
     """Stage two into ``out``; returns the run's audit rows."""
-    from gridvault.plans.runs import grid_galaxy_run as run
-    from gridvault.session import work_dir
-    return run(galaxy(spark, path), out or work_dir(spark, "grid_galaxy_run"), run_id)
+    return R.grid_galaxy_run(galaxy(spark, path), out or work_dir(spark, "grid_galaxy_run"), run_id)
 
 
 def load_audit(spark, path):
     """Rows inserted, updated, closed or rejected per vault target over all loads."""
-    from gridvault.plans.runs import load_audit as audit
-    return audit(vault(spark, path))
+    return R.load_audit(vault(spark, path))
 
 
 def telemetry_stream_upsert(spark, path, state_dir: str | None = None):
     """The reading satellites kept current from the measurement stream."""
-    from gridvault.streaming.feeds import telemetry_stream_upsert as job
-    return job(spark, path, state_dir)
+    return S.telemetry_stream_upsert(spark, path, state_dir)
 
 
 def master_change_stream(spark, path, state_dir: str | None = None):
     """The plant attribute satellite kept current from the plant change stream."""
-    from gridvault.streaming.feeds import master_change_stream as job
-    return job(spark, path, state_dir)
+    return S.master_change_stream(spark, path, state_dir)
 
 
 def windowed_frequency_stream(spark, path, state_dir: str | None = None):
     """Fifteen-minute substation frequency statistics from the telemetry stream."""
-    from gridvault.streaming.feeds import windowed_frequency_stream as job
-    return job(spark, path, state_dir=state_dir)
-
-
-__all__ += ["grid_vault_run", "grid_galaxy_run", "load_audit", "telemetry_stream_upsert", "master_change_stream",
-            "windowed_frequency_stream"]
+    return S.windowed_frequency_stream(spark, path, state_dir=state_dir)

@@ -30,7 +30,7 @@ KIND_CODE = {"power_plant": 0, "substation": 1, "transmission_line": 2}
 ASSET_KEYS = ["sk_power_plant", "sk_substation", "sk_transmission_line"]
 
 
-def asset_kind_of(df_keys: list[str] = ASSET_KEYS) -> Column:
+def asset_kind_of() -> Column:
     """``power_plant``, ``substation`` or ``transmission_line`` by which asset key is set."""
     return (F.when(F.col("sk_power_plant").isNotNull(), "power_plant")
              .when(F.col("sk_substation").isNotNull(), "substation")
