@@ -22,6 +22,13 @@ def minute_of_day(c: str | Column) -> Column:
     return (F.hour(ts) * 60 + F.minute(ts)).cast("int")
 
 
+def minute_floor(c: str | Column) -> Column:
+    """A timestamp without time zone cut to its minute, computed from its fields so the session
+    time zone plays no part."""
+    ts = _col(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp."""
     return F.trunc(F.to_date(_col(c)), "month")

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridvault.functions.timekeys import date_key, minute_of_day
+from gridvault.functions.timekeys import date_key, minute_floor, minute_of_day
 from gridvault.operators.calendar import calendar_attributes, date_series, junk_flags, junk_key, time_of_day
 from gridvault.operators.keys import dense_sequence, hash_bucket
 from gridvault.operators.merge import latest_per_key
@@ -279,7 +279,7 @@ class GridGalaxy:
         """
         v = self.vault
         m = v.src("measurement").filter(F.col("asset_type").isin(*kinds))
-        m = m.withColumn("_minute", F.date_trunc("minute", "reading_timestamp"))
+        m = m.withColumn("_minute", minute_floor("reading_timestamp"))
         values = ["reading_timestamp", "power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv", "system_load_mw",
                   "reliability_index"]
         best = latest_per_key(m, ["asset_type", "asset_id", "_minute"],

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridvault.functions.timekeys import minute_floor
 from gridvault.operators.keys import dense_sequence
 from gridvault.operators.merge import latest_per_key
 from gridvault.operators.temporal import latest_link, valid_on
@@ -251,7 +252,7 @@ def reading_grain_conflicts(v: GridVault) -> DataFrame:
     gen = v.sat_gen_reading.select(F.lit("power_plant").alias("asset_kind"),
                                    F.col("hash_key_power_plant").alias("hash_key_asset"), "reading_timestamp")
     tel = v.telemetry.select("asset_kind", "hash_key_asset", "reading_timestamp")
-    rows = gen.unionByName(tel).withColumn("minute", F.date_trunc("minute", "reading_timestamp"))
+    rows = gen.unionByName(tel).withColumn("minute", minute_floor("reading_timestamp"))
     return (rows.groupBy("asset_kind", "hash_key_asset", "minute")
                 .agg(F.count(F.lit(1)).alias("n_readings"), F.max("reading_timestamp").alias("kept_timestamp"))
                 .filter(F.col("n_readings") > 1))
