@@ -158,13 +158,23 @@ def vault_table(v: GridVault, name: str) -> tuple[DataFrame, list[str]]:
     raise KeyError(name)
 
 
+BACKDATED = "effective date precedes the start of the open version"
+
+
 def grid_vault_run(v: GridVault, out: str, run_id: str = "vault") -> DataFrame:
     """Stage one: load every source into the vault step by step, with audit, failure stop and
-    restart. Back-dated change rows are quarantined under ``<out>/_rejects/<satellite>``."""
-    steps = []
-    rejects = {"sat_occurrence_detail": lambda: v.occurrence_detail.rejects,
-               "sat_work_order_detail": lambda: v.work_order_detail.rejects}
-    rejects.update({n: (lambda n=n: v.master_satellite(n).rejects) for n in MASTER_SATELLITES})
+    restart. The first step writes the source rows that break a schema rule, with the rules' names,
+    under ``<out>/_quarantine/<table>``; back-dated change rows are quarantined with their reason
+    under ``<out>/_rejects/<satellite>``."""
+    from gridvault.plans.checks import SOURCE_RULES, quarantine_rows
+    steps = [Step("source_rules", "all sources",
+                  lambda: {f"_quarantine/{t}": (quarantine_rows(v.sources, t), []) for t in SOURCE_RULES})]
+
+    def with_reason(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("_code", "business_key").withColumn("reason", F.lit(BACKDATED))
+    rejects = {"sat_occurrence_detail": lambda: with_reason(v.occurrence_detail.rejects),
+               "sat_work_order_detail": lambda: with_reason(v.work_order_detail.rejects)}
+    rejects.update({n: (lambda n=n: with_reason(v.master_satellite(n).rejects)) for n in MASTER_SATELLITES})
     for source, tables in vault_tables(v).items():
         def targets(tables=tables):
             out_tables = {t: vault_table(v, t) for t in tables}

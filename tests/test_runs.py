@@ -16,11 +16,15 @@ def test_vault_run_writes_all_tables_and_restarts(spark, data_dir):
     out = tempfile.mkdtemp(prefix="vault-", dir="/tmp")
     v = jobs.vault(spark, os.path.join(data_dir, "odd"))
     audit = grid_vault_run(v, out)
-    assert audit.filter("status = 'SUCCESS'").count() == 13
+    assert audit.filter("status = 'SUCCESS'").count() == 14
     written = [d for d in os.listdir(out) if not d.startswith("_")]
     assert len(written) == 34
     again = grid_vault_run(v, out)
-    assert again.count() == 13
+    assert again.count() == 14
+    quarantined = spark.read.parquet(os.path.join(out, "_quarantine", "measurement"))
+    assert quarantined.count() > 0 and "violations" in quarantined.columns
+    rejects = spark.read.parquet(os.path.join(out, "_rejects", "sat_power_plant_attributes"))
+    assert {"business_key", "reason"} <= set(rejects.columns)
     counts = {(r.target, r.action): r.rows_affected for r in load_audit(v).collect()}
     for table in written:
         n = spark.read.parquet(os.path.join(out, table)).count()
