@@ -100,13 +100,17 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     staging = os.path.join(warehouse, "_staging", run_id)
 
     def current(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(vault_dir, name))
+        path = os.path.join(vault_dir, name)
+        if DAILY_TABLES[name] in ("reading", "snapshot"):
+            # Month-partitioned tables may be empty, leaving no file to infer a schema from.
+            return spark.read.schema(vault_table(late_vault, name)[0].schema).parquet(path)
+        return spark.read.parquet(path)
 
+    late_vault = GridVault(with_late_masters(sources, batch), load_ts=load_ts, code_sources=sources)
     prior = {name: current(name) for name, kind in DAILY_TABLES.items() if kind == "type2"}
     # Hubs and Type 2 folds take only the batch's own change rows; links, readings and snapshots also
     # take the earlier rows of assets first delivered in this batch.
     batch_vault = GridVault(batch, load_ts=load_ts, code_sources=sources, prior=prior)
-    late_vault = GridVault(with_late_masters(sources, batch), load_ts=load_ts, code_sources=sources)
 
     steps = []
     for name, kind in DAILY_TABLES.items():
@@ -116,10 +120,16 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
         steps.append(Step(f"stage {name}", kind, stage))
     run_steps(spark, steps, staging, run_id, replace_all=True)
 
+    def current_staged(name: str) -> DataFrame:
+        path = os.path.join(staging, name)
+        if DAILY_TABLES[name] in ("reading", "snapshot"):
+            return spark.read.schema(vault_table(late_vault, name)[0].schema).parquet(path)
+        return spark.read.parquet(path)
+
     publish = []
     for name in DAILY_TABLES:
         def copy(name=name):
-            staged = spark.read.parquet(os.path.join(staging, name))
+            staged = current_staged(name)
             parts = ["reading_month"] if "reading_month" in staged.columns else (
                 ["snapshot_month"] if "snapshot_month" in staged.columns else [])
             return {name: (staged, parts)}

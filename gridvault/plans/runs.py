@@ -74,7 +74,8 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], out: str, run_id: str,
             rows = 0
             for table, (df, partition_by) in targets.items():
                 write_table(df, os.path.join(out, table), partition_by, replace_all=replace_all)
-                rows += spark.read.parquet(os.path.join(out, table)).count()
+                # Read back with the frame's schema: an empty partitioned table has no files to infer from.
+                rows += spark.read.schema(df.schema).parquet(os.path.join(out, table)).count()
             status, message = "SUCCESS", None
         except Exception as err:
             rows, status = None, "FAILED"
