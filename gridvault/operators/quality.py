@@ -97,3 +97,23 @@ def check_exactly_one(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where other than exactly one of ``cols`` is non-NULL."""
     n = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
     return df.filter(n != 1)
+
+
+def apply_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Supply columns a source row omitted, with their schema defaults.
+
+    Only absent columns are added; a column that is present keeps its values, so an explicit NULL
+    stays a violation of its not-null rule instead of being filled in.
+    """
+    out = df
+    for name, value in defaults.items():
+        if name not in df.columns:
+            out = out.withColumn(name, value if isinstance(value, Column) else F.lit(value))
+    return out
+
+
+def grid_defaults(now) -> dict[str, object]:
+    """Defaults of the operational schema: status Active, flags false, in operation true, and the
+    change time ``now`` (a parameter, so loads stay reproducible)."""
+    return {"status": "Active", "resolved_flag": False, "overdue_flag": False, "in_operation_flag": True,
+            "last_updated": F.lit(now).cast("timestamp_ntz")}

@@ -118,3 +118,36 @@ def test_frequency_excursions_stitch_runs_across_days(spark):
                  for r in frequency_excursions(v).collect())
     want = sorted((a, b, n, round(m, 2)) for a, b, n, m in _runs(values))
     assert got == want
+
+
+def test_apply_defaults_fills_only_omitted_columns(spark):
+    from gridvault.operators.quality import apply_defaults, grid_defaults
+    now = dt.datetime(2026, 2, 2, 6, 0)
+    df = spark.createDataFrame([(1, None)], "plant_id bigint, status string")
+    row = apply_defaults(df, grid_defaults(now)).first()
+    assert row.status is None and row.overdue_flag is False and row.in_operation_flag is True
+    assert row.last_updated == now
+
+
+def test_merge_scd1_overwrites_only_changed_rows(spark):
+    from gridvault.operators.merge import merge_scd1, scd1_changes
+    old = spark.createDataFrame([("a", "x", "h1", 1), ("b", "y", "h2", 1)], "k string, v string, hash_diff string, load_date int")
+    new = spark.createDataFrame([("a", "x", "h1", 2), ("b", "z", "h3", 2), ("c", "w", "h4", 2)],
+                                "k string, v string, hash_diff string, load_date int")
+    got = {r.k: (r.v, r.load_date) for r in merge_scd1(new, "k", ["v"], existing=old).collect()}
+    assert got == {"a": ("x", 1), "b": ("z", 2), "c": ("w", 2)}
+    actions = {r.k: r.action for r in scd1_changes(new, "k", existing=old).collect()}
+    assert actions == {"a": "unchanged", "b": "updated", "c": "inserted"}
+
+
+def test_point_in_time_join_splits_matched_and_unmatched(spark):
+    from gridvault.operators.temporal import point_in_time_join
+    facts = spark.createDataFrame([("p", dt.date(2026, 1, d)) for d in (1, 4, 9)], "k string, d date")
+    versions = spark.createDataFrame([("p", dt.date(2026, 1, 3), dt.date(2026, 1, 8), 1),
+                                      ("p", dt.date(2026, 1, 8), None, 2)],
+                                     "vk string, start_date date, end_date date, sk int")
+    matched = point_in_time_join(facts, versions, "k", "vk", "d")
+    unmatched = point_in_time_join(facts, versions, "k", "vk", "d", how="left_anti")
+    assert sorted((r.d.day, r.sk) for r in matched.collect()) == [(4, 1), (9, 2)]
+    assert [r.d.day for r in unmatched.collect()] == [1]
+    assert matched.count() + unmatched.count() == facts.count()
