@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -155,48 +155,43 @@ def fold_scd2(batch: DataFrame, key: str, attrs: Sequence[str], load_order: str,
                            StructField("effective_date", v_type["start_date"].dataType),
                            StructField("open_start_date", v_type["start_date"].dataType),
                            *[StructField(f"c_{c}", x_type[f"c_{c}"].dataType) for c in carry]])
-    int0 = F.lit(0).cast(IntegerType())
-    init = F.struct(F.array().cast(ArrayType(v_type)).alias("vs"),
-                    F.array().cast(ArrayType(rej_type)).alias("rej"),
-                    F.lit(None).cast(x_type["load"].dataType).alias("last_load"),
-                    int0.alias("n_ins"), int0.alias("n_upd"), int0.alias("n_close"))
-
-    def step(acc: Column, x: Column) -> Column:
-        vs, n = acc["vs"], F.size(acc["vs"])
-        top = F.get(vs, n - 1)
-        same_load = acc["last_load"].isNotNull() & (x["load"] == acc["last_load"])
-
-        def state(new_vs, rej, ins, upd, close):
-            return F.struct(new_vs.alias("vs"), rej.alias("rej"), x["load"].alias("last_load"),
-                            ins.alias("n_ins"), upd.alias("n_upd"), close.alias("n_close"))
-
-        reject = F.struct(x["load"].alias("load"), x["v"]["start_date"].alias("effective_date"),
-                          top["start_date"].alias("open_start_date"),
-                          *[x[f"c_{c}"].alias(f"c_{c}") for c in carry])
-        one = F.lit(1)
-        return (F.when(x["seed"], state(F.array(x["v"]), acc["rej"], acc["n_ins"], acc["n_upd"], acc["n_close"]))
-                 .when(same_load, acc)
-                 .when(n == 0, state(F.array(x["v"]), acc["rej"], acc["n_ins"] + one, acc["n_upd"], acc["n_close"]))
-                 .when(top["hash_diff"] == x["v"]["hash_diff"],
-                       state(vs, acc["rej"], acc["n_ins"], acc["n_upd"], acc["n_close"]))
-                 .when(top["start_date"] < x["v"]["start_date"],
-                       state(F.concat(vs, F.array(x["v"])), acc["rej"], acc["n_ins"] + one, acc["n_upd"],
-                             acc["n_close"] + one))
-                 .when(top["start_date"] == x["v"]["start_date"],
-                       state(F.concat(F.slice(vs, 1, n - 1), F.array(x["v"])), acc["rej"], acc["n_ins"],
-                             acc["n_upd"] + one, acc["n_close"]))
-                 .otherwise(state(vs, F.concat(acc["rej"], F.array(reject)), acc["n_ins"], acc["n_upd"],
-                                  acc["n_close"])))
-
+    # The fold is one SQL expression, parsed once by the JVM: building it from Column objects costs
+    # thousands of Python-to-JVM calls per satellite without changing the plan.
+    carry_fields = "".join(f", 'c_{c}', x.c_{c}" for c in carry)
+
+    def state(vs: str, rej: str, ins: str, upd: str, close: str) -> str:
+        return (f"named_struct('vs', {vs}, 'rej', {rej}, 'last_load', x.load, "
+                f"'n_ins', {ins}, 'n_upd', {upd}, 'n_close', {close})")
+
+    top = "get(acc.vs, size(acc.vs) - 1)"
+    reject = (f"named_struct('load', x.load, 'effective_date', x.v.start_date, "
+              f"'open_start_date', {top}.start_date{carry_fields})")
+    same = ("acc.rej", "acc.n_ins", "acc.n_upd", "acc.n_close")
+    step = f"""(acc, x) -> CASE
+        WHEN x.seed THEN {state('array(x.v)', *same)}
+        WHEN acc.last_load IS NOT NULL AND x.load = acc.last_load THEN acc
+        WHEN size(acc.vs) = 0 THEN {state('array(x.v)', 'acc.rej', 'acc.n_ins + 1', 'acc.n_upd', 'acc.n_close')}
+        WHEN {top}.hash_diff = x.v.hash_diff THEN {state('acc.vs', *same)}
+        WHEN {top}.start_date < x.v.start_date
+          THEN {state('concat(acc.vs, array(x.v))', 'acc.rej', 'acc.n_ins + 1', 'acc.n_upd', 'acc.n_close + 1')}
+        WHEN {top}.start_date = x.v.start_date
+          THEN {state('concat(slice(acc.vs, 1, size(acc.vs) - 1), array(x.v))', 'acc.rej', 'acc.n_ins',
+                      'acc.n_upd + 1', 'acc.n_close')}
+        ELSE {state('acc.vs', f'concat(acc.rej, array({reject}))', 'acc.n_ins', 'acc.n_upd', 'acc.n_close')}
+      END"""
+    init = (f"named_struct('vs', CAST(array() AS ARRAY<{v_type.simpleString()}>), "
+            f"'rej', CAST(array() AS ARRAY<{rej_type.simpleString()}>), "
+            f"'last_load', CAST(NULL AS {x_type['load'].dataType.simpleString()}), "
+            f"'n_ins', 0, 'n_upd', 0, 'n_close', 0)")
     # Seeds sort first (NULL load), then loads ascending; inside a load the latest change first.
-    ordered = F.array_sort(F.col("xs"), lambda a, b: F.when(a["seed"] & ~b["seed"], -1)
-                           .when(b["seed"] & ~a["seed"], 1)
-                           .when(a["load"] < b["load"], -1).when(a["load"] > b["load"], 1)
-                           .when(a["upd"] > b["upd"], -1).when(a["upd"] < b["upd"], 1)
-                           .when(a["v"]["hash_diff"] > b["v"]["hash_diff"], -1)
-                           .when(a["v"]["hash_diff"] < b["v"]["hash_diff"], 1).otherwise(0))
+    ordered = """array_sort(xs, (a, b) -> CASE
+        WHEN a.seed AND NOT b.seed THEN -1 WHEN b.seed AND NOT a.seed THEN 1
+        WHEN a.load < b.load THEN -1 WHEN a.load > b.load THEN 1
+        WHEN a.upd > b.upd THEN -1 WHEN a.upd < b.upd THEN 1
+        WHEN a.v.hash_diff > b.v.hash_diff THEN -1 WHEN a.v.hash_diff < b.v.hash_diff THEN 1
+        ELSE 0 END)"""
     folded = (rows.groupBy(key).agg(F.collect_list("x").alias("xs"))
-                  .select(key, F.aggregate(ordered, init, step).alias("s")))
+                  .select(key, F.expr(f"aggregate({ordered}, {init}, {step})").alias("s")))
     if stage is not None:
         folded = stage(folded)
 
