@@ -13,6 +13,7 @@ from gridvault.llm.mixing import mix_sources
 from gridvault.llm.quality_cascade import filter_by_rules
 from gridvault.llm.shard_packing import shard_documents
 from gridvault.llm.simhash_dedup import simhash_groups
+from gridvault.llm.suffix_dedup import remove_repeated_strings
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +37,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return filter_by_rules(documents(spark, folder))
 
 
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return remove_repeated_strings(documents(spark, folder))
+
+
 def group_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the embeddings with equal label."""
     return embedding_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
