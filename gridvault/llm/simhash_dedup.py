@@ -22,7 +22,7 @@ from gridvault.llm.components import Forest, components
 from gridvault.llm.staging import Stage
 
 #: Rows of a block that one comparison holds; grows with the table so that the number of blocks doesn't.
-LEAST_BLOCK, MOST_BLOCKS, MOST_BLOCK = 1024, 200, 1_000_000
+LEAST_BLOCK, MOST_BLOCKS, MOST_BLOCK = 256, 40, 1_000_000
 SEGMENTS, SEGMENT_BITS = 4, 16
 
 
