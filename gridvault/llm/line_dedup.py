@@ -59,7 +59,7 @@ def dedup_lines(docs: DataFrame, run: int = 3, long_chars: int = 200) -> DataFra
     kept = stage.keep(gaps.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max(end).alias("last")))
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct(*names).alias("row")) \
-                 .join(kept, ["doc_id", "version"], "left").withColumn("lines", F.split("row.text", "\n"))
+                 .join(kept.hint("merge"), ["doc_id", "version"], "left").withColumn("lines", F.split("row.text", "\n"))
     tail = F.struct(F.col("last").alias("from"), (F.size("lines") - F.col("last")).alias("n"))
     spans = F.concat("gaps", F.when(F.size("lines") > F.col("last"), F.array(tail)).otherwise(F.array()))
     rest = F.flatten(F.transform(spans, lambda s: F.slice("lines", s["from"] + 1, s["n"])))
