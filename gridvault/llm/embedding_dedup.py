@@ -8,6 +8,7 @@ is left can hold a partner. Candidates are verified by their cosine.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from gridvault.llm.staging import Stage
 
 #: Vectors of a cell compared at once; a larger cell is compared block by block.
 BLOCK = 512
+#: Entries of the index that a task hands over at once.
+ENTRIES = 10_000
 DIGITS_LOST = 1e-5
 
 
@@ -47,7 +50,6 @@ def reach(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def nearest_cells(left: np.ndarray, right: np.ndarray, bound: float) -> Iterator[tuple[int, int]]:
     """Cells by growing sum of squares of two distances, up to ``bound``: the multi-sequence traversal."""
-    import heapq
     a, b = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
     x, y = left[a] ** 2, right[b] ** 2
     heap, seen = [(x[0] + y[0], 0, 0)], {(0, 0)}
@@ -60,7 +62,7 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, bound: float) -> Iterator
                 heapq.heappush(heap, (x[i2] + y[j2], i2, j2))
 
 
-def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, codes: int = 16, sample_rows: int = 10_000) -> DataFrame:
+def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, codes: int = 4, sample_rows: int = 10_000) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Two vectors are linked if they have the same label, the same number of components and a cosine of at least ``least_cosine``
@@ -102,8 +104,10 @@ def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, codes: int
                             at.append(i)
                             cell.append(a * codes + b)
                             home.append(a * codes + b == first)
-                out = part.iloc[at]
-                yield pd.DataFrame({"label": out["label"], "length": length, "cell": cell, "home": home, "node": out["node"], "n": out["n"], "v": out["v"]})
+                for k in range(0, len(at), ENTRIES):
+                    out = part.iloc[at[k: k + ENTRIES]]
+                    yield pd.DataFrame({"label": out["label"], "length": length, "cell": cell[k: k + ENTRIES], "home": home[k: k + ENTRIES],
+                                        "node": out["node"], "n": out["n"], "v": out["v"]})
 
     entries = stage.keep(classes.mapInPandas(place, "label string, length int, cell int, home boolean, node bigint, n bigint, v array<double>"))
     cell = ["label", "length", "cell"]
