@@ -14,97 +14,95 @@ dim_maintenance_type AS (
          CAST(row_number() OVER (ORDER BY sha256(type_code)) AS INTEGER) AS sk_maintenance_type,
          category AS maintenance_category, subtype AS maintenance_subtype, priority_level
   FROM maintenance_type),
-pp_bounds AS (
-  SELECT hash_key_power_plant AS hk, start_date AS d FROM pp_attr
-  UNION SELECT hash_key_power_plant, start_date FROM pp_status),
-pp_tl AS (
-  SELECT b.hk, b.d,
-         (SELECT struct_pack(plant_name, plant_type, installed_capacity_mw, commissioning_date, operator_name)
-          FROM pp_attr a WHERE a.hash_key_power_plant = b.hk AND a.start_date <= b.d
-            AND (a.end_date IS NULL OR b.d < a.end_date) ORDER BY a.start_date DESC LIMIT 1) AS a,
-         (SELECT s.status FROM pp_status s WHERE s.hash_key_power_plant = b.hk AND s.start_date <= b.d
-            AND (s.end_date IS NULL OR b.d < s.end_date) ORDER BY s.start_date DESC LIMIT 1) AS status
-  FROM pp_bounds b),
-pp_flag AS (
-  SELECT *, CASE WHEN a.installed_capacity_mw IS DISTINCT FROM lag(a.installed_capacity_mw) OVER w
-                       OR a.operator_name IS DISTINCT FROM lag(a.operator_name) OVER w
-                       OR status IS DISTINCT FROM lag(status) OVER w
-                       OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS chg
-  FROM pp_tl WINDOW w AS (PARTITION BY hk ORDER BY d)),
-pp_isl AS (
-  SELECT *, sum(chg) OVER (PARTITION BY hk ORDER BY d ROWS UNBOUNDED PRECEDING) AS island FROM pp_flag),
-pp_ver AS (
-  SELECT hk, min(d) AS start_date, arg_max(a, d) AS a, arg_max(status, d) AS status
-  FROM pp_isl GROUP BY hk, island),
+-- The Type 2 dimensions are told day by day: what was known of an asset on each day, and on which days
+-- that differs from the day before.
+pp_day AS (
+  SELECT hk, CAST(unnest(generate_series(CAST(min(d) AS TIMESTAMP), CAST(max(d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT hash_key_power_plant AS hk, start_date AS d FROM pp_attr UNION ALL SELECT hash_key_power_plant, start_date FROM pp_status)
+  GROUP BY hk),
+pp_known AS (
+  SELECT t.hk, t.day, a, s.status, {'capacity': a.installed_capacity_mw, 'operator': a.operator_name, 'status': s.status} AS tracked
+  FROM pp_day t
+  LEFT JOIN pp_attr a ON a.hash_key_power_plant = t.hk AND t.day >= a.start_date AND t.day < coalesce(a.end_date, DATE '9999-12-31')
+  LEFT JOIN pp_status s ON s.hash_key_power_plant = t.hk AND t.day >= s.start_date AND t.day < coalesce(s.end_date, DATE '9999-12-31')),
+pp_begin AS (
+  SELECT k.hk, k.day FROM pp_known k LEFT JOIN pp_known y ON y.hk = k.hk AND y.day = k.day - 1
+  WHERE y.hk IS NULL OR y.tracked IS DISTINCT FROM k.tracked),
+pp_span AS (
+  SELECT b.hk, b.day AS start_date, min(n.day) AS end_date
+  FROM pp_begin b LEFT JOIN pp_begin n ON n.hk = b.hk AND n.day > b.day GROUP BY ALL),
+pp_version AS (
+  SELECT s.hk, s.start_date, s.end_date, k.a, k.status
+  FROM pp_span s JOIN (SELECT hk, max(day) AS last_day FROM pp_day GROUP BY hk) e USING (hk)
+  JOIN pp_known k ON k.hk = s.hk AND k.day = coalesce(s.end_date - 1, e.last_day)),
 dim_power_plant AS (
   SELECT v.hk AS hash_key_power_plant, v.start_date,
          CAST(row_number() OVER (ORDER BY v.hk, v.start_date) AS INTEGER) AS sk_power_plant,
          v.a.plant_name, v.a.plant_type, v.a.installed_capacity_mw, v.a.commissioning_date, v.a.operator_name,
-         ds.state_name, v.status, lead(v.start_date) OVER (PARTITION BY v.hk ORDER BY v.start_date) AS end_date,
-         ds.sk_state
-  FROM pp_ver v LEFT JOIN latest_state ls ON ls.hash_key_asset = v.hk
+         ds.state_name, v.status, v.end_date, ds.sk_state
+  FROM pp_version v LEFT JOIN latest_state ls ON ls.hash_key_asset = v.hk
   LEFT JOIN dim_state ds ON ds.hash_key_state = ls.hash_key_state),
-sub_bounds AS (
-  SELECT hash_key_substation AS hk, start_date AS d FROM sub_attr
-  UNION SELECT hash_key_substation, start_date FROM sub_status),
-sub_tl AS (
-  SELECT b.hk, b.d,
-         (SELECT struct_pack(substation_name, voltage_level_kv, substation_type)
-          FROM sub_attr a WHERE a.hash_key_substation = b.hk AND a.start_date <= b.d
-            AND (a.end_date IS NULL OR b.d < a.end_date) ORDER BY a.start_date DESC LIMIT 1) AS a,
-         (SELECT s.status FROM sub_status s WHERE s.hash_key_substation = b.hk AND s.start_date <= b.d
-            AND (s.end_date IS NULL OR b.d < s.end_date) ORDER BY s.start_date DESC LIMIT 1) AS status
-  FROM sub_bounds b),
-sub_flag AS (
-  SELECT *, CASE WHEN a.voltage_level_kv IS DISTINCT FROM lag(a.voltage_level_kv) OVER w
-                       OR status IS DISTINCT FROM lag(status) OVER w
-                       OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS chg
-  FROM sub_tl WINDOW w AS (PARTITION BY hk ORDER BY d)),
-sub_isl AS (
-  SELECT *, sum(chg) OVER (PARTITION BY hk ORDER BY d ROWS UNBOUNDED PRECEDING) AS island FROM sub_flag),
-sub_ver AS (
-  SELECT hk, min(d) AS start_date, arg_max(a, d) AS a, arg_max(status, d) AS status
-  FROM sub_isl GROUP BY hk, island),
+sub_day AS (
+  SELECT hk, CAST(unnest(generate_series(CAST(min(d) AS TIMESTAMP), CAST(max(d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT hash_key_substation AS hk, start_date AS d FROM sub_attr UNION ALL SELECT hash_key_substation, start_date FROM sub_status)
+  GROUP BY hk),
+sub_known AS (
+  SELECT t.hk, t.day, a, s.status, {'voltage': a.voltage_level_kv, 'status': s.status} AS tracked
+  FROM sub_day t
+  LEFT JOIN sub_attr a ON a.hash_key_substation = t.hk AND t.day >= a.start_date AND t.day < coalesce(a.end_date, DATE '9999-12-31')
+  LEFT JOIN sub_status s ON s.hash_key_substation = t.hk AND t.day >= s.start_date AND t.day < coalesce(s.end_date, DATE '9999-12-31')),
+sub_begin AS (
+  SELECT k.hk, k.day FROM sub_known k LEFT JOIN sub_known y ON y.hk = k.hk AND y.day = k.day - 1
+  WHERE y.hk IS NULL OR y.tracked IS DISTINCT FROM k.tracked),
+sub_span AS (
+  SELECT b.hk, b.day AS start_date, min(n.day) AS end_date
+  FROM sub_begin b LEFT JOIN sub_begin n ON n.hk = b.hk AND n.day > b.day GROUP BY ALL),
+sub_version AS (
+  SELECT s.hk, s.start_date, s.end_date, k.a, k.status
+  FROM sub_span s JOIN (SELECT hk, max(day) AS last_day FROM sub_day GROUP BY hk) e USING (hk)
+  JOIN sub_known k ON k.hk = s.hk AND k.day = coalesce(s.end_date - 1, e.last_day)),
 dim_substation AS (
   SELECT v.hk AS hash_key_substation, v.start_date,
          CAST(row_number() OVER (ORDER BY v.hk, v.start_date) AS INTEGER) AS sk_substation,
-         v.a.substation_name, v.a.voltage_level_kv, v.a.substation_type, ds.state_name, v.status,
-         lead(v.start_date) OVER (PARTITION BY v.hk ORDER BY v.start_date) AS end_date, ds.sk_state
-  FROM sub_ver v LEFT JOIN latest_state ls ON ls.hash_key_asset = v.hk
+         v.a.substation_name, v.a.voltage_level_kv, v.a.substation_type, ds.state_name, v.status, v.end_date, ds.sk_state
+  FROM sub_version v LEFT JOIN latest_state ls ON ls.hash_key_asset = v.hk
   LEFT JOIN dim_state ds ON ds.hash_key_state = ls.hash_key_state),
-line_bounds AS (
-  SELECT hash_key_transmission_line AS hk, start_date AS d FROM line_attr
-  UNION SELECT hash_key_transmission_line, start_date FROM line_status),
-line_tl AS (
-  SELECT b.hk, b.d,
-         (SELECT struct_pack(line_code, voltage_level_kv, length_km, circuit_type, origin_latitude, origin_longitude,
-                             destination_latitude, destination_longitude, midpoint_latitude, midpoint_longitude)
-          FROM line_attr a WHERE a.hash_key_transmission_line = b.hk AND a.start_date <= b.d
-            AND (a.end_date IS NULL OR b.d < a.end_date) ORDER BY a.start_date DESC LIMIT 1) AS a,
-         (SELECT s.status FROM line_status s WHERE s.hash_key_transmission_line = b.hk AND s.start_date <= b.d
-            AND (s.end_date IS NULL OR b.d < s.end_date) ORDER BY s.start_date DESC LIMIT 1) AS status
-  FROM line_bounds b),
-line_flag AS (
-  SELECT *, CASE WHEN a.voltage_level_kv IS DISTINCT FROM lag(a.voltage_level_kv) OVER w
-                       OR status IS DISTINCT FROM lag(status) OVER w
-                       OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS chg
-  FROM line_tl WINDOW w AS (PARTITION BY hk ORDER BY d)),
-line_isl AS (
-  SELECT *, sum(chg) OVER (PARTITION BY hk ORDER BY d ROWS UNBOUNDED PRECEDING) AS island FROM line_flag),
-line_ver AS (
-  SELECT hk, min(d) AS start_date, max(d) AS last_d, arg_max(a, d) AS a, arg_max(status, d) AS status
-  FROM line_isl GROUP BY hk, island),
+line_day AS (
+  SELECT hk, CAST(unnest(generate_series(CAST(min(d) AS TIMESTAMP), CAST(max(d) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT hash_key_transmission_line AS hk, start_date AS d FROM line_attr UNION ALL SELECT hash_key_transmission_line, start_date FROM line_status)
+  GROUP BY hk),
+line_known AS (
+  SELECT t.hk, t.day, a, s.status, {'voltage': a.voltage_level_kv, 'status': s.status} AS tracked
+  FROM line_day t
+  LEFT JOIN line_attr a ON a.hash_key_transmission_line = t.hk AND t.day >= a.start_date AND t.day < coalesce(a.end_date, DATE '9999-12-31')
+  LEFT JOIN line_status s ON s.hash_key_transmission_line = t.hk AND t.day >= s.start_date AND t.day < coalesce(s.end_date, DATE '9999-12-31')),
+line_begin AS (
+  SELECT k.hk, k.day FROM line_known k LEFT JOIN line_known y ON y.hk = k.hk AND y.day = k.day - 1
+  WHERE y.hk IS NULL OR y.tracked IS DISTINCT FROM k.tracked),
+line_span AS (
+  SELECT b.hk, b.day AS start_date, min(n.day) AS end_date
+  FROM line_begin b LEFT JOIN line_begin n ON n.hk = b.hk AND n.day > b.day GROUP BY ALL),
+line_version AS (
+  SELECT s.hk, s.start_date, s.end_date, k.a, k.status
+  FROM line_span s JOIN (SELECT hk, max(day) AS last_day FROM line_day GROUP BY hk) e USING (hk)
+  JOIN line_known k ON k.hk = s.hk AND k.day = coalesce(s.end_date - 1, e.last_day)),
+line_end AS (
+  SELECT v.hk, v.start_date, e.role_code, s.substation_name
+  FROM line_version v
+  JOIN (SELECT hash_key_transmission_line AS hk, start_date AS d FROM line_attr
+        UNION ALL SELECT hash_key_transmission_line, start_date FROM line_status) c
+    ON c.hk = v.hk AND c.d >= v.start_date AND c.d < coalesce(v.end_date, DATE '9999-12-31')
+  JOIN latest_endpoint e ON e.hash_key_transmission_line = v.hk
+  JOIN dim_substation s ON s.hash_key_substation = e.hash_key_substation
+  GROUP BY v.hk, v.start_date, e.role_code, s.substation_name, s.start_date, s.end_date
+  HAVING max(c.d) >= s.start_date AND max(c.d) < coalesce(s.end_date, DATE '9999-12-31')),
 dim_transmission_line AS (
   SELECT v.hk AS hash_key_transmission_line, v.start_date,
          CAST(row_number() OVER (ORDER BY v.hk, v.start_date) AS INTEGER) AS sk_transmission_line,
          v.a.line_code, v.a.voltage_level_kv, v.a.length_km, v.a.circuit_type,
-         (SELECT s.substation_name FROM latest_endpoint e JOIN dim_substation s ON s.hash_key_substation = e.hash_key_substation
-          WHERE e.hash_key_transmission_line = v.hk AND e.role_code = 'ORIGIN' AND s.start_date <= v.last_d
-            AND (s.end_date IS NULL OR v.last_d < s.end_date)) AS origin_substation_name,
-         (SELECT s.substation_name FROM latest_endpoint e JOIN dim_substation s ON s.hash_key_substation = e.hash_key_substation
-          WHERE e.hash_key_transmission_line = v.hk AND e.role_code = 'DESTINATION' AND s.start_date <= v.last_d
-            AND (s.end_date IS NULL OR v.last_d < s.end_date)) AS destination_substation_name,
+         o.substation_name AS origin_substation_name, d.substation_name AS destination_substation_name,
          v.a.origin_latitude, v.a.origin_longitude, v.a.destination_latitude, v.a.destination_longitude,
-         v.a.midpoint_latitude, v.a.midpoint_longitude, v.status,
-         lead(v.start_date) OVER (PARTITION BY v.hk ORDER BY v.start_date) AS end_date
-  FROM line_ver v)
+         v.a.midpoint_latitude, v.a.midpoint_longitude, v.status, v.end_date
+  FROM line_version v
+  LEFT JOIN line_end o ON o.hk = v.hk AND o.start_date = v.start_date AND o.role_code = 'ORIGIN'
+  LEFT JOIN line_end d ON d.hk = v.hk AND d.start_date = v.start_date AND d.role_code = 'DESTINATION')
