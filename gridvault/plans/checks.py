@@ -125,7 +125,7 @@ def check_duplicate_keys(sources: GridSources) -> DataFrame:
     for table, key, per_extract in DUPLICATE_KEYS:
         df = sources[table]
         ext = F.col("extracted_at") if per_extract else F.lit(None).cast("timestamp_ntz")
-        row = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        row = F.struct(*df.columns)
         agg = (df.select(key_text(key).alias("key_text"), ext.alias("extracted_at"), row.alias("_row"))
                  .groupBy("key_text", "extracted_at")
                  .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_row").alias("n_distinct_rows"))
@@ -248,8 +248,9 @@ def check_history_invariants(g: GridGalaxy) -> DataFrame:
              "fact_asset_status": ["sk_date", *ASSET_KEYS]}
     for name, grain in facts.items():
         df = getattr(g, name)
-        if set(ASSET_KEYS) & set(df.columns) == set(ASSET_KEYS):
-            add(name, "one_asset", check_exactly_one(df, ASSET_KEYS))
+        asset_keys = [k for k in ASSET_KEYS if k in df.columns]
+        if len(asset_keys) > 1:
+            add(name, "one_asset", check_exactly_one(df, asset_keys))
         dup = df.groupBy(*grain).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         add(name, "grain", dup)
     out = parts[0]

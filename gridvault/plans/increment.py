@@ -1,5 +1,5 @@
-"""The daily increment: fold one new extract batch into a written vault and refresh the galaxy,
-rewriting only the months the batch touches.
+"""The daily increment: fold one new extract batch into a written vault, rewriting only the months of
+readings and snapshots that the batch touches, and refresh the galaxy.
 
 Every target is first computed from the current tables into ``<warehouse>/_staging/<run_id>`` and
 then published over the target in a separate step. A stop during publishing is resumed from the
@@ -65,7 +65,8 @@ def with_late_masters(sources: GridSources, batch: GridSources) -> GridSources:
     extracts keeps them, so the increment re-reads them. Only rows of the new ids are read: a
     semi-join with the (small) set of newly delivered asset ids.
     """
-    first_batch = batch["plant"].agg(F.min("extracted_at")).first()[0]
+    extracts = [batch[t].agg(F.min("extracted_at")).first()[0] for t in ("plant", "substation", "transmission_line")]
+    first_batch = min((e for e in extracts if e is not None), default=None)
     if first_batch is None:
         return batch
     parts = []
@@ -137,17 +138,13 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     run_steps(spark, publish, vault_dir, run_id, replace_all=False)
 
     g = GridGalaxy(GridVault(sources, load_ts=load_ts))
-    def month_of(c):
-        return (F.year(c) * 100 + F.month(c)).alias("sk_month")
-    months = (batch["generation_reading"].select(month_of("reading_timestamp"))
-              .unionByName(batch["measurement"].select(month_of("reading_timestamp")))
-              .unionByName(batch["asset_status"].select(month_of("snapshot_date"))).distinct())
+    # Surrogate keys are ranks, which a new version or asset moves, so the facts of every month are written anew.
     facts = []
     for name in ("fact_energy_generation", "fact_energy_transmission", "fact_power_system_monitoring",
                  "fact_asset_status"):
         def fact(name=name):
             df = getattr(g, name).withColumn("sk_month", (F.col("sk_date") / 100).cast("int"))
-            return {name: (df.join(F.broadcast(months), "sk_month", "left_semi"), ["sk_month"])}
+            return {name: (df, ["sk_month"])}
         facts.append(Step(name, "vault", fact))
     for name in ("dim_power_plant", "dim_substation", "dim_transmission_line", "fact_grid_occurrence",
                  "fact_maintenance"):

@@ -79,7 +79,7 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], out: str, run_id: str,
             status, message = "SUCCESS", None
         except Exception as err:
             rows, status = None, "FAILED"
-            message = "".join(traceback.format_exception_only(type(err), err))[:4000]
+            message = "".join(traceback.format_exception_only(type(err), err))
         row = (run_id, step.name, step.source, ",".join(sorted(targets)) if status == "SUCCESS" else None,
                status, rows, time.perf_counter() - t0, started.replace(tzinfo=None), message)
         spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
