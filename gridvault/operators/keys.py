@@ -39,3 +39,17 @@ def dense_sequence(df: DataFrame, name: str, order: Sequence[str], bucket: Colum
 def hash_bucket(hash_col: str, digits: int = 3) -> Column:
     """Leading hex digits of a hash key: a bucket that is monotone in the key's order."""
     return F.substring(F.col(hash_col), 1, digits)
+
+
+def surrogate_keys(df: DataFrame, name: str, ids: Sequence[str], written: DataFrame | None = None) -> DataFrame:
+    """Add the integer key ``name`` to rows that ``ids`` identify, the first of them a hash key.
+
+    Rows that ``written`` (the table of the last load) holds keep their key, so rows that refer to it stay right; the
+    others are numbered on from its greatest key in the order of ``ids``. Without ``written`` the key is the rank.
+    """
+    if written is None:
+        return dense_sequence(df, name, ids, hash_bucket(ids[0]))
+    given = written.select(*ids, name)
+    last = given.agg(F.max(name)).first()[0] or 0
+    fresh = dense_sequence(df.join(given, list(ids), "left_anti"), name, ids, hash_bucket(ids[0]))
+    return df.join(given, list(ids)).unionByName(fresh.withColumn(name, F.col(name) + F.lit(last)))

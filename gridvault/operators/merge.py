@@ -20,13 +20,18 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                   values: Sequence[str] | None = None) -> DataFrame:
+                   values: Sequence[str] | None = None, few_repeats: bool = False) -> DataFrame:
     """Top-1 per group: for each ``keys`` value the row with the greatest ``order`` tuple.
 
     Written as a ``max_by`` aggregate so that every task reduces its rows before the shuffle (map-side
     combine); the shuffle then carries at most one row per key and task. Put tie-breaks at the end of
     ``order`` to make the winner deterministic.
+
+    The aggregate sorts before and after its shuffle. Where keys seldom repeat, as in telemetry, the first sort
+    saves nothing: with ``few_repeats`` the rows are shuffled first and sorted once.
     """
+    if few_repeats:
+        df = df.repartition(*keys)
     values = [c for c in (values or df.columns) if c not in keys]
     ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     return (df.groupBy(*keys)

@@ -12,6 +12,7 @@ the validity range as a residual condition.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from gridvault.functions.timekeys import date_key, minute_floor, minute_of_day
 from gridvault.operators.calendar import calendar_attributes, date_series, junk_flags, junk_key, time_of_day
-from gridvault.operators.keys import dense_sequence, hash_bucket
+from gridvault.operators.keys import surrogate_keys
 from gridvault.operators.merge import latest_per_key
 from gridvault.operators.temporal import collapse_versions, latest_link, merge_timelines, valid_on
-from gridvault.plans.vault import GridVault
+from gridvault.plans.vault import TELEMETRY_MEASURES, GridVault
 
 HORIZON_START = dt.date(2000, 1, 1)
 HORIZON_END = dt.date(2050, 12, 31)
@@ -38,39 +39,26 @@ def asset_kind_of() -> Column:
 
 
 class GridGalaxy:
-    """Dimensions and facts of one vault, as lazy DataFrames."""
+    """Dimensions and facts of one vault, as lazy DataFrames.
 
-    def __init__(self, vault: GridVault, start: dt.date = HORIZON_START, end: dt.date = HORIZON_END):
+    ``written`` maps dimension names to the tables of the last load; rows they hold keep their surrogate keys.
+    """
+
+    def __init__(self, vault: GridVault, start: dt.date = HORIZON_START, end: dt.date = HORIZON_END,
+                 written: Mapping[str, DataFrame] | None = None):
         if start > end:
             raise ValueError("the calendar start must not follow its end")
         self.vault = vault
         self.spark = vault.spark
         self.start, self.end = start, end
+        self.written = dict(written or {})
 
     # ---- generated dimensions ------------------------------------------------------------------
 
     @cached_property
     def date_bounds(self) -> DataFrame:
-        """One row: the horizon widened to every reading, ticket start, scheduled and snapshot date.
-
-        Reading and snapshot bounds are taken from the source rows of known assets: deduplication
-        does not change which (asset, timestamp) pairs exist, so the bounds equal the vault's without
-        building its reading satellites.
-        """
-        v = self.vault
-        known = v.asset_codes.select("asset_type", "asset_id")
-        gen = v.src("generation_reading").join(v.codes("power_plant").select("plant_id"), "plant_id", "left_semi")
-        mea = v.src("measurement").join(known.filter(F.col("asset_type") != "plant"), ["asset_type", "asset_id"],
-                                        "left_semi")
-        snap = v.src("asset_status").join(known, ["asset_type", "asset_id"], "left_semi")
-        occ = v.occurrence_detail.satellite
-        wo = v.work_order_detail.satellite
-        parts = [gen.select(F.to_date("reading_timestamp").alias("d")),
-                 mea.select(F.to_date("reading_timestamp").alias("d")),
-                 snap.select(F.col("snapshot_date").alias("d")),
-                 occ.select(F.to_date("start_datetime").alias("d")),
-                 wo.select(F.col("scheduled_date").alias("d"))]
-        mins = [p.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for p in parts]
+        """One row: the horizon widened to every reading, ticket start, scheduled and snapshot date."""
+        mins = [p.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for p in self.vault.event_dates()]
         both = mins[0]
         for m in mins[1:]:
             both = both.unionByName(m)
@@ -98,7 +86,7 @@ class GridGalaxy:
         hub = v.hub("state").select("hash_key_state", "state_code")
         sat = v.sat_state_attributes.select("hash_key_state", "state_name", "control_area")
         out = hub.join(sat, "hash_key_state")
-        out = dense_sequence(out, "sk_state", ["hash_key_state"], hash_bucket("hash_key_state"))
+        out = surrogate_keys(out, "sk_state", ["hash_key_state"], self.written.get("dim_state"))
         return self.vault.stage(out.select("hash_key_state", "sk_state", "state_code", "state_name", "control_area"))
 
     def _type_dim(self, kind: str) -> DataFrame:
@@ -106,7 +94,7 @@ class GridGalaxy:
                         else ("maintenance_type", "priority_level"))
         k = f"hash_key_{table}"
         sat = self.vault.sat_type_attributes(kind).join(self.vault.hub(table).select(k), k)
-        out = dense_sequence(sat, f"sk_{table}", [k], hash_bucket(k))
+        out = surrogate_keys(sat, f"sk_{table}", [k], self.written.get(f"dim_{table}"))
         prefix = "occurrence" if kind == "occurrence" else "maintenance"
         return self.vault.stage(out.select(k, f"sk_{table}", F.col("category").alias(f"{prefix}_category"),
                                            F.col("subtype").alias(f"{prefix}_subtype"), level))
@@ -135,7 +123,7 @@ class GridGalaxy:
         timeline = merge_timelines(key, [(v.master_satellite(attrs_sat).satellite, attr_cols),
                                          (v.master_satellite(status_sat).satellite, ["status"])])
         versions = collapse_versions(timeline, key, tracked, untracked)
-        return dense_sequence(versions, f"sk_{kind}", [key, "start_date"], hash_bucket(key))
+        return surrogate_keys(versions, f"sk_{kind}", [key, "start_date"], self.written.get(f"dim_{kind}"))
 
     @cached_property
     def dim_power_plant(self) -> DataFrame:
@@ -273,28 +261,13 @@ class GridGalaxy:
                         minute_of_day("reading_timestamp").alias("sk_time_of_day"), "sk_power_plant", "sk_state",
                         "generation_output_mw", "available_capacity_mw", factor.alias("capacity_factor_pct"))
 
-    def telemetry_per_minute(self, kinds=("substation", "transmission_line")) -> DataFrame:
-        """Per asset and minute the reading with the latest timestamp, after corrections.
-
-        Equal to "the latest reading of the minute" over the reading satellites, computed in one
-        aggregation straight from the feed: ordering deliveries by (timestamp, received_at,
-        measurement_id) picks the corrected value of the minute's last timestamp. This saves a second
-        shuffle of the largest table.
-        """
-        v = self.vault
-        m = v.src("measurement").filter(F.col("asset_type").isin(*kinds))
-        m = m.withColumn("_minute", minute_floor("reading_timestamp"))
-        values = ["reading_timestamp", "power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv", "system_load_mw",
-                  "reliability_index"]
-        best = latest_per_key(m, ["asset_type", "asset_id", "_minute"],
-                              ["reading_timestamp", "received_at", "measurement_id"], values)
-        codes = v.asset_codes.select("asset_type", "asset_id", "asset_kind", "hash_key_asset")
-        return (best.join(codes, ["asset_type", "asset_id"])
-                    .withColumn("_d", F.to_date("reading_timestamp")).drop("asset_type", "asset_id", "_minute"))
+    def telemetry_per_minute(self, kinds=("substation", "transmission_line"), measures=TELEMETRY_MEASURES) -> DataFrame:
+        """Per asset and minute the latest reading, in the shape :meth:`attach_versions` takes."""
+        return self.vault.telemetry_per_minute(kinds, measures).withColumn("_d", F.to_date("reading_timestamp"))
 
     @cached_property
     def fact_energy_transmission(self) -> DataFrame:
-        j = self.attach_versions(self.telemetry_per_minute(("transmission_line",)), "_d",
+        j = self.attach_versions(self.telemetry_per_minute(("transmission_line",), ["power_flow_mw", "losses_mw"]), "_d",
                                  kinds=("transmission_line",))
         return j.select(date_key("reading_timestamp").alias("sk_date"),
                         minute_of_day("reading_timestamp").alias("sk_time_of_day"), "sk_transmission_line",
@@ -303,7 +276,9 @@ class GridGalaxy:
 
     @cached_property
     def fact_power_system_monitoring(self) -> DataFrame:
-        j = self.attach_versions(self.telemetry_per_minute(), "_d", kinds=("substation", "transmission_line"))
+        measures = ["frequency_hz", "voltage_kv", "system_load_mw", "reliability_index"]
+        j = self.attach_versions(self.telemetry_per_minute(measures=measures), "_d",
+                                 kinds=("substation", "transmission_line"))
         is_sub = F.col("asset_kind") == "substation"
         days = F.datediff(F.col("_d"), F.lit(dt.date(1970, 1, 1))).cast("long")
         kind = F.when(is_sub, F.lit(0)).otherwise(F.lit(1)).cast("long")
@@ -328,7 +303,7 @@ class GridGalaxy:
 
     def _event_rows(self, links: DataFrame, detail: DataFrame, event_key: str, code: str) -> DataFrame:
         hub = self.vault.hub(event_key.removeprefix("hash_key_")).select(event_key, code)
-        return (links.select("asset_kind", event_key, "hash_key_asset")
+        return (links.select("asset_kind", event_key, "hash_key_asset", "hash_key_link")
                      .join(detail, event_key).join(hub, event_key))
 
     @cached_property
@@ -338,25 +313,21 @@ class GridGalaxy:
         j = self.attach_versions(rows, "_d")
         j = j.join(F.broadcast(self.dim_occurrence_type.select("hash_key_occurrence_type", "sk_occurrence_type")),
                    "hash_key_occurrence_type")
-        out = j.select(F.col("ticket_number").alias("occurrence_id"), "hash_key_occurrence", "asset_kind",
-                       date_key("start_datetime").alias("sk_date"),
-                       minute_of_day("start_datetime").alias("sk_time_of_day"), *ASSET_KEYS, "sk_state",
-                       "sk_occurrence_type", junk_key(resolved=F.col("resolved_flag")).alias("sk_junk_flags"),
-                       F.round(F.col("duration_minutes"), 2).cast("decimal(10,2)").alias("duration_minutes"),
-                       "affected_load_mw", "customers_affected")
-        out = self._event_identity(out, "sk_occurrence_fact", "hash_key_occurrence")
-        return out.select("sk_occurrence_fact", "occurrence_id", "sk_date", "sk_time_of_day", *ASSET_KEYS,
-                          "sk_state", "sk_occurrence_type", "sk_junk_flags", "duration_minutes", "affected_load_mw",
-                          "customers_affected")
-
-    def _event_identity(self, df: DataFrame, name: str, event_key: str) -> DataFrame:
-        """A distinct bigint per event and asset: the row's position in (event hash, asset) order."""
-        kind = F.col("asset_kind")
-        sk = F.coalesce(*[F.col(k) for k in ASSET_KEYS])
-        df = df.withColumn("_kind", F.when(kind == "power_plant", 0).when(kind == "substation", 1).otherwise(2))
-        df = df.withColumn("_sk", sk)
-        out = dense_sequence(df, "_seq", [event_key, "_kind", "_sk"], hash_bucket(event_key))
-        return out.withColumn(name, F.col("_seq").cast("long")).drop("_seq", "_kind", "_sk")
+        return j.select(self._event_identity().alias("sk_occurrence_fact"), F.col("ticket_number").alias("occurrence_id"),
+                        date_key("start_datetime").alias("sk_date"),
+                        minute_of_day("start_datetime").alias("sk_time_of_day"), *ASSET_KEYS, "sk_state",
+                        "sk_occurrence_type", junk_key(resolved=F.col("resolved_flag")).alias("sk_junk_flags"),
+                        F.round(F.col("duration_minutes"), 2).cast("decimal(10,2)").alias("duration_minutes"),
+                        "affected_load_mw", "customers_affected")
+
+    @staticmethod
+    def _event_identity() -> Column:
+        """A bigint per event and asset: 64 bits of their link's hash, from another place for each kind of asset. It
+        needs no order over all rows and stays the same in every load. That any two of a hundred million rows share
+        one has a chance of 1 in 3,700."""
+        bits = [F.substring("hash_key_link", 1 + 16 * code, 16) for code in KIND_CODE.values()]
+        of_kind = F.when(F.col("asset_kind") == "power_plant", bits[0]).when(F.col("asset_kind") == "substation", bits[1])
+        return F.conv(of_kind.otherwise(bits[2]), 16, -10).cast("long")
 
     @cached_property
     def fact_maintenance(self) -> DataFrame:
@@ -365,14 +336,10 @@ class GridGalaxy:
         j = self.attach_versions(rows, "scheduled_date")
         j = j.join(F.broadcast(self.dim_maintenance_type.select("hash_key_maintenance_type", "sk_maintenance_type")),
                    "hash_key_maintenance_type")
-        out = j.select(F.col("order_number").alias("work_order_number"), "hash_key_work_order", "asset_kind",
-                       date_key("scheduled_date").alias("sk_date"), *ASSET_KEYS, "sk_state", "sk_maintenance_type",
-                       junk_key(overdue=F.col("overdue_flag")).alias("sk_junk_flags"), "planned_duration_hours",
-                       "actual_duration_hours", "cost", "asset_availability_pct")
-        out = self._event_identity(out, "sk_maintenance_fact", "hash_key_work_order")
-        return out.select("sk_maintenance_fact", "work_order_number", "sk_date", *ASSET_KEYS, "sk_state",
-                          "sk_maintenance_type", "sk_junk_flags", "planned_duration_hours", "actual_duration_hours",
-                          "cost", "asset_availability_pct")
+        return j.select(self._event_identity().alias("sk_maintenance_fact"), F.col("order_number").alias("work_order_number"),
+                        date_key("scheduled_date").alias("sk_date"), *ASSET_KEYS, "sk_state", "sk_maintenance_type",
+                        junk_key(overdue=F.col("overdue_flag")).alias("sk_junk_flags"), "planned_duration_hours",
+                        "actual_duration_hours", "cost", "asset_availability_pct")
 
     @cached_property
     def fact_asset_status(self) -> DataFrame:

@@ -20,8 +20,8 @@ def asset_event_timeline(g: GridGalaxy) -> DataFrame:
     """Per asset, its incident tickets and work orders in time order, numbered from 1.
 
     The numbering restarts per asset. A hub asset can own a large share of all events, so events
-    are numbered within (asset, month) and shifted by the counts of the asset's earlier months,
-    which keeps every window task bounded by one month of one asset.
+    are numbered within (asset, hour) and shifted by the counts of the asset's earlier hours,
+    which keeps every window task bounded by one hour of one asset.
     """
     v = g.vault
     occ = (v.occurrence_asset_links.join(g.latest_occurrence_detail.select("hash_key_occurrence", "start_datetime"),
@@ -36,7 +36,7 @@ def asset_event_timeline(g: GridGalaxy) -> DataFrame:
                     F.col("scheduled_date").cast("timestamp_ntz").alias("event_time")))
     events = occ.unionByName(wo)
     out = dense_sequence(events, "seq", ["event_time", "event_kind", "event_key"],
-                         F.date_trunc("month", "event_time"), partition=["asset_kind", "hash_key_asset"])
+                         F.date_trunc("hour", "event_time"), partition=["asset_kind", "hash_key_asset"])
     return out.select("asset_kind", "hash_key_asset", "event_kind", "event_key", "event_time", "seq")
 
 
@@ -203,26 +203,26 @@ def frequency_excursions(v: GridVault, lo: float = 59.9, hi: float = 60.1) -> Da
     """Maximal runs of consecutive substation readings outside ``[lo, hi]``.
 
     A hub substation reports many times a minute, so one window over its whole history would land
-    in a single task. Runs are found inside (substation, day) chunks, whose size is bounded by one
-    asset's daily reporting rate, and runs that cross midnight are stitched through a small
+    in a single task. Runs are found inside (substation, hour) chunks, whose size is bounded by one
+    asset's hourly reporting rate, and runs that go on into the next hour are stitched through a small
     per-chunk table: a chunk's carried-in run start is the last run start of the chunks before it,
     reset by any chunk that ends inside the band.
     """
     s = v.sat_measurement("substation")
     f = F.col("frequency_hz")
     rows = s.select(F.col("hash_key_substation").alias("k"), "reading_timestamp", f,
-                    F.to_date("reading_timestamp").alias("day"),
+                    F.date_trunc("hour", "reading_timestamp").alias("hour"),
                     (f.isNotNull() & ((f < F.lit(lo)) | (f > F.lit(hi)))).alias("out"))
-    w = Window.partitionBy("k", "day").orderBy("reading_timestamp")
+    w = Window.partitionBy("k", "hour").orderBy("reading_timestamp")
     prev = F.lag("out").over(w)
-    # A run starting inside a chunk: an outside reading right after an inside one of the same day.
+    # A run starting inside a chunk: an outside reading right after an inside one of the same hour.
     rows = rows.withColumn("_start", F.when(F.col("out") & (prev == F.lit(False)), F.col("reading_timestamp")))
     rows = rows.withColumn("_local", F.last("_start", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chunks = rows.groupBy("k", "day").agg(
+    chunks = rows.groupBy("k", "hour").agg(
         F.max_by(F.struct("out", "_local"), F.col("reading_timestamp")).alias("_end"),
         F.min("reading_timestamp").alias("_first_ts"))
-    wd = Window.partitionBy("k").orderBy("day")
+    wd = Window.partitionBy("k").orderBy("hour")
     chunks = chunks.withColumn("_prev_end_out", F.lag("_end.out").over(wd))
     # Per chunk: reset when it ends inside the band; the start of the run it ends in when that run
     # began inside it, or at its first reading after a chunk that ended inside; else it continues
@@ -235,10 +235,10 @@ def frequency_excursions(v: GridVault, lo: float = 59.9, hi: float = 60.1) -> Da
                     F.struct(F.lit(False).alias("reset"), F.col("_first_ts").alias("ts"))))
     chunks = chunks.withColumn("_event", event)
     carried = F.last("_event", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.select("k", "day", "_first_ts", F.when(~carried["reset"], carried["ts"]).alias("_carried"))
+    chunks = chunks.select("k", "hour", "_first_ts", F.when(~carried["reset"], carried["ts"]).alias("_carried"))
     # Outside rows before a chunk's first inside reading continue the carried run, or start one at
     # the chunk's first reading when nothing is carried.
-    tagged = rows.filter(F.col("out")).join(chunks, ["k", "day"])
+    tagged = rows.filter(F.col("out")).join(chunks, ["k", "hour"])
     run = F.coalesce(F.col("_local"), F.col("_carried"), F.col("_first_ts"))
     return (tagged.groupBy(F.col("k").alias("hash_key_substation"), run.alias("_run"))
                   .agg(F.min("reading_timestamp").alias("first_reading"),
@@ -259,13 +259,13 @@ def reading_grain_conflicts(v: GridVault) -> DataFrame:
 
 
 def unmatched_fact_rows(g: GridGalaxy) -> DataFrame:
-    """Fact source rows whose asset has no dimension version on the row's date, per fact and asset."""
+    """Fact source rows whose asset has no dimension version on the row's date, per fact and asset.
+
+    Line telemetry feeds two facts; it is reduced once, and what it misses counts for both."""
     v = g.vault
     sources = {
         "fact_energy_generation": g.generation_rows().select("asset_kind", "hash_key_asset", "_d"),
-        "fact_energy_transmission": g.telemetry_per_minute(("transmission_line",)).select(
-            "asset_kind", "hash_key_asset", "_d"),
-        "fact_power_system_monitoring": g.telemetry_per_minute().select("asset_kind", "hash_key_asset", "_d"),
+        "fact_power_system_monitoring": g.telemetry_per_minute(measures=[]).select("asset_kind", "hash_key_asset", "_d"),
         "fact_grid_occurrence": v.occurrence_asset_links.select("asset_kind", "hash_key_asset", "hash_key_occurrence")
             .join(g.latest_occurrence_detail.select("hash_key_occurrence", F.to_date("start_datetime").alias("_d")),
                   "hash_key_occurrence").drop("hash_key_occurrence"),
@@ -275,7 +275,7 @@ def unmatched_fact_rows(g: GridGalaxy) -> DataFrame:
             .drop("hash_key_work_order"),
         "fact_asset_status": v.snapshots.select("asset_kind", "hash_key_asset", F.col("snapshot_date").alias("_d")),
     }
-    kinds = {"fact_energy_generation": ("power_plant",), "fact_energy_transmission": ("transmission_line",),
+    kinds = {"fact_energy_generation": ("power_plant",),
              "fact_power_system_monitoring": ("substation", "transmission_line")}
     out = None
     for fact, rows in sources.items():
@@ -283,7 +283,11 @@ def unmatched_fact_rows(g: GridGalaxy) -> DataFrame:
                                                                                    "transmission_line")))
         agg = miss.groupBy("asset_kind", "hash_key_asset").agg(
             F.count(F.lit(1)).alias("n_rows"), F.min("_d").alias("first_date"), F.max("_d").alias("last_date"))
-        agg = agg.select(F.lit(fact).alias("fact"), "asset_kind", "hash_key_asset", "n_rows", "first_date", "last_date")
+        name = F.lit(fact)
+        if fact == "fact_power_system_monitoring":
+            both = F.array(name, F.lit("fact_energy_transmission"))
+            name = F.explode(F.when(F.col("asset_kind") == "transmission_line", both).otherwise(F.array(name)))
+        agg = agg.select(name.alias("fact"), "asset_kind", "hash_key_asset", "n_rows", "first_date", "last_date")
         out = agg if out is None else out.unionByName(agg)
     return out
 

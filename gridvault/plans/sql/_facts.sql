@@ -59,7 +59,7 @@ fact_power_system_monitoring AS (
 occ_latest AS (
   SELECT * FROM occ_detail QUALIFY row_number() OVER (PARTITION BY hash_key_occurrence ORDER BY start_date DESC) = 1),
 occ_rows AS (
-  SELECT l.hash_key_occurrence, o.ticket_number, l.asset_kind, l.hash_key_asset, d.*
+  SELECT l.hash_key_link, l.hash_key_occurrence, o.ticket_number, l.asset_kind, l.hash_key_asset, d.*
   EXCLUDE (hash_key_occurrence), CAST(d.start_datetime AS DATE) AS dd
   FROM occ_links l JOIN occ_latest d USING (hash_key_occurrence)
   JOIN (SELECT DISTINCT ticket_number, sha256(ticket_number) AS hash_key_occurrence FROM occurrence) o
@@ -73,9 +73,9 @@ occ_fact AS (
   LEFT JOIN line_state ls ON r.asset_kind = 'transmission_line' AND ls.hk = r.hash_key_asset
                          AND ls.start_date <= r.dd AND (ls.end_date IS NULL OR r.dd < ls.end_date)),
 fact_grid_occurrence AS (
-  SELECT CAST(row_number() OVER (ORDER BY f.hash_key_occurrence, f.kind_code,
-                                 coalesce(f.sk_power_plant, f.sk_substation, f.sk_transmission_line)) AS BIGINT)
-           AS sk_occurrence_fact,
+  SELECT CAST(CAST(CAST('0x' || substr(f.hash_key_link, 1 + 16 * f.kind_code, 16) AS UBIGINT) AS HUGEINT)
+              - CASE WHEN substr(f.hash_key_link, 1 + 16 * f.kind_code, 1) >= '8' THEN 18446744073709551616 ELSE 0 END
+              AS BIGINT) AS sk_occurrence_fact,
          f.ticket_number AS occurrence_id, CAST(strftime(f.start_datetime, '%Y%m%d') AS INTEGER) AS sk_date,
          CAST(hour(f.start_datetime) * 60 + minute(f.start_datetime) AS INTEGER) AS sk_time_of_day,
          f.sk_power_plant, f.sk_substation, f.sk_transmission_line, f.sk_state, t.sk_occurrence_type,
@@ -86,7 +86,7 @@ fact_grid_occurrence AS (
 wo_latest AS (
   SELECT * FROM wo_detail QUALIFY row_number() OVER (PARTITION BY hash_key_work_order ORDER BY start_date DESC) = 1),
 wo_rows AS (
-  SELECT l.hash_key_work_order, o.order_number, l.asset_kind, l.hash_key_asset, d.* EXCLUDE (hash_key_work_order)
+  SELECT l.hash_key_link, l.hash_key_work_order, o.order_number, l.asset_kind, l.hash_key_asset, d.* EXCLUDE (hash_key_work_order)
   FROM wo_links l JOIN wo_latest d USING (hash_key_work_order)
   JOIN (SELECT DISTINCT order_number, sha256(order_number) AS hash_key_work_order FROM work_order) o
     USING (hash_key_work_order)
@@ -101,9 +101,9 @@ wo_fact AS (
                          AND ls.start_date <= r.scheduled_date
                          AND (ls.end_date IS NULL OR r.scheduled_date < ls.end_date)),
 fact_maintenance AS (
-  SELECT CAST(row_number() OVER (ORDER BY f.hash_key_work_order, f.kind_code,
-                                 coalesce(f.sk_power_plant, f.sk_substation, f.sk_transmission_line)) AS BIGINT)
-           AS sk_maintenance_fact,
+  SELECT CAST(CAST(CAST('0x' || substr(f.hash_key_link, 1 + 16 * f.kind_code, 16) AS UBIGINT) AS HUGEINT)
+              - CASE WHEN substr(f.hash_key_link, 1 + 16 * f.kind_code, 1) >= '8' THEN 18446744073709551616 ELSE 0 END
+              AS BIGINT) AS sk_maintenance_fact,
          f.order_number AS work_order_number, CAST(strftime(f.scheduled_date, '%Y%m%d') AS INTEGER) AS sk_date,
          f.sk_power_plant, f.sk_substation, f.sk_transmission_line, f.sk_state, t.sk_maintenance_type,
          CASE WHEN f.overdue_flag THEN 21 ELSE 24 END AS sk_junk_flags, f.planned_duration_hours,

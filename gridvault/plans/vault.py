@@ -11,13 +11,15 @@ table is written or collected, and Catalyst prunes what a query does not use.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridvault.functions.hashing import hash_diff, hash_key, link_key
-from gridvault.operators.merge import Scd2Result, fold_scd2, latest_per_key, load_hub, load_link
+from gridvault.functions.timekeys import minute_floor
+from gridvault.operators.merge import Scd2Result, fold_scd2, latest_per_key, load_hub, load_link, merge_scd1
 from gridvault.session import checkpoint_root
 from gridvault.sources.tables import GridSources
 
@@ -43,6 +45,8 @@ MASTER_SATELLITES = {
     "sat_line_status": ("transmission_line", "line_code", "transmission_line", ["status"], {}),
 }
 
+TELEMETRY_MEASURES = ["power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv", "system_load_mw", "reliability_index"]
+
 MASTERS = {"power_plant": ("plant", "plant_id", "plant_code"),
            "substation": ("substation", "substation_id", "substation_code"),
            "transmission_line": ("transmission_line", "line_id", "line_code")}
@@ -57,7 +61,8 @@ class GridVault:
 
     ``code_sources`` resolves source ids to business keys when ``sources`` holds only a batch of
     changes (a daily increment): ids then resolve against every master row seen so far. ``prior``
-    maps Type 2 satellite names to their current (written) state, which the batch folds onto.
+    maps names of hubs and of Type 1 and Type 2 satellites to their current (written) state, onto which
+    the extracts are loaded: hubs only gain keys, and an unchanged Type 1 row keeps its load date.
 
     With ``staged=True`` the small, often reused intermediate results (Type 2 fold states, and in
     the galaxy the dimensions) are checkpointed to the session's shared checkpoint folder on first
@@ -145,7 +150,11 @@ class GridVault:
         """Hub of one entity: ``hash_key_<entity>``, the business key, first load date, source."""
         table, code, extracted = self.HUBS[entity]
         load = None if extracted else F.lit(self.load_ts).cast("timestamp_ntz")
-        hub = load_hub(self._hub_rows(table, code, load), "business_key", "hash_key")
+        written = self.prior.get(f"hub_{entity}")
+        if written is not None:
+            written = written.select(F.col(f"hash_key_{entity}").alias("hash_key"), F.col(code).alias("business_key"),
+                                     "load_date")
+        hub = load_hub(self._hub_rows(table, code, load), "business_key", "hash_key", existing=written)
         return (hub.withColumn("record_source", F.lit(self.record_source))
                    .select(F.col("hash_key").alias(f"hash_key_{entity}"), F.col("business_key").alias(code),
                            "load_date", "record_source"))
@@ -168,16 +177,22 @@ class GridVault:
     @cached_property
     def sat_state_attributes(self) -> DataFrame:
         s = self.src("grid_state")
-        return self._lineage(s.select(hash_key("state_code").alias("hash_key_state"), "state_name", "control_area",
-                                      hash_diff(["state_name", "control_area"]).alias("hash_diff")))
+        rows = s.select(hash_key("state_code").alias("hash_key_state"), "state_name", "control_area",
+                        hash_diff(["state_name", "control_area"]).alias("hash_diff"))
+        return self._type1("sat_state_attributes", rows, "hash_key_state", ["state_name", "control_area"])
+
+    def _type1(self, name: str, rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+        merged = merge_scd1(self._lineage(rows), key, attrs, existing=self.prior.get(name))
+        return merged.withColumn("record_source", F.lit(self.record_source))
 
     def sat_type_attributes(self, kind: str) -> DataFrame:
         """Type 1 satellite of occurrence (``kind='occurrence'``) or maintenance types."""
         table, level = (("occurrence_type", "severity_level") if kind == "occurrence"
                         else ("maintenance_type", "priority_level"))
         s = self.src(table)
-        return self._lineage(s.select(hash_key("type_code").alias(f"hash_key_{table}"), "category", "subtype",
-                                      F.col(level), hash_diff(["category", "subtype", level]).alias("hash_diff")))
+        attrs = ["category", "subtype", level]
+        rows = s.select(hash_key("type_code").alias(f"hash_key_{table}"), *attrs, hash_diff(attrs).alias("hash_diff"))
+        return self._type1(f"sat_{table}_attributes", rows, f"hash_key_{table}", attrs)
 
     # ---- Type 2 satellites ---------------------------------------------------------------------
 
@@ -304,7 +319,8 @@ class GridVault:
         """One row per plant and reading timestamp; the latest delivery (``received_at``, then
         ``reading_id``) wins. Deduplicated on the raw plant id before the key lookup."""
         best = latest_per_key(self.src("generation_reading"), ["plant_id", "reading_timestamp"],
-                              ["received_at", "reading_id"], ["generation_output_mw", "available_capacity_mw"])
+                              ["received_at", "reading_id"], ["generation_output_mw", "available_capacity_mw"],
+                              few_repeats=True)
         out = best.join(self.codes("power_plant").select("plant_id", "hash_key_power_plant"), "plant_id")
         return self._lineage(out.select("hash_key_power_plant", "reading_timestamp", "generation_output_mw",
                                         "available_capacity_mw"))
@@ -312,22 +328,56 @@ class GridVault:
     MEASURES = {"substation": ["frequency_hz", "voltage_kv", "system_load_mw", "reliability_index"],
                 "transmission_line": ["power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv"]}
 
-    @cached_property
-    def telemetry(self) -> DataFrame:
-        """Substation and line telemetry after corrections, with the asset's kind and hash key."""
-        m = self.src("measurement").filter(F.col("asset_type").isin("substation", "transmission_line"))
-        values = ["power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv", "system_load_mw", "reliability_index"]
+    def _telemetry(self, kinds: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        m = self.src("measurement").filter(F.col("asset_type").isin(*kinds))
         best = latest_per_key(m, ["asset_type", "asset_id", "reading_timestamp"], ["received_at", "measurement_id"],
-                              values)
+                              measures, few_repeats=True)
         return best.join(self.asset_codes.select("asset_type", "asset_id", "asset_kind", "hash_key_asset"),
                          ["asset_type", "asset_id"])
 
+    @cached_property
+    def telemetry(self) -> DataFrame:
+        """Substation and line telemetry after corrections, with the asset's kind and hash key."""
+        return self._telemetry(tuple(self.MEASURES), TELEMETRY_MEASURES)
+
     def sat_measurement(self, kind: str) -> DataFrame:
         """Reading satellite of substations (``kind='substation'``) or lines."""
-        t = self.telemetry.filter(F.col("asset_type") == kind)
+        t = self._telemetry((kind,), self.MEASURES[kind])
         return self._lineage(t.select(F.col("hash_key_asset").alias(f"hash_key_{kind}"), "reading_timestamp",
                                       *self.MEASURES[kind]))
 
+    def telemetry_per_minute(self, kinds: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Per asset and minute the reading with the latest timestamp, after corrections.
+
+        Equal to "the latest reading of the minute" over the reading satellites, computed in one
+        aggregation straight from the feed: ordering deliveries by (timestamp, received_at,
+        measurement_id) picks the corrected value of the minute's last timestamp. This saves a second
+        shuffle of the largest table.
+        """
+        m = self.src("measurement").filter(F.col("asset_type").isin(*kinds))
+        best = latest_per_key(m.withColumn("_minute", minute_floor("reading_timestamp")),
+                              ["asset_type", "asset_id", "_minute"],
+                              ["reading_timestamp", "received_at", "measurement_id"], ["reading_timestamp", *measures],
+                              few_repeats=True)
+        codes = self.asset_codes.select("asset_type", "asset_id", "asset_kind", "hash_key_asset")
+        return best.join(codes, ["asset_type", "asset_id"]).drop("asset_type", "asset_id", "_minute")
+
+    def event_dates(self) -> list[DataFrame]:
+        """Frames of one date column ``d``, together every date of a reading, snapshot, ticket start or schedule.
+
+        Reading and snapshot dates are taken from the source rows of known assets: deduplication does not
+        change which (asset, timestamp) pairs exist, so the reading satellites need not be built.
+        """
+        known = self.asset_codes.select("asset_type", "asset_id")
+        gen = self.src("generation_reading").join(self.codes("power_plant").select("plant_id"), "plant_id", "left_semi")
+        mea = self.src("measurement").join(known.filter(F.col("asset_type") != "plant"), ["asset_type", "asset_id"],
+                                           "left_semi")
+        snap = self.src("asset_status").join(known, ["asset_type", "asset_id"], "left_semi")
+        return [gen.select(F.to_date("reading_timestamp").alias("d")), mea.select(F.to_date("reading_timestamp").alias("d")),
+                snap.select(F.col("snapshot_date").alias("d")),
+                self.occurrence_detail.satellite.select(F.to_date("start_datetime").alias("d")),
+                self.work_order_detail.satellite.select(F.col("scheduled_date").alias("d"))]
+
     @cached_property
     def snapshots(self) -> DataFrame:
         """Daily snapshot satellites of all three asset kinds in one frame, corrections applied."""
