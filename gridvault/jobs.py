@@ -7,11 +7,13 @@ underlying reports keep their documented defaults and can be passed as keywords.
 Jobs on the same folder within one Spark application share one :class:`GridGalaxy`, so the small
 staged tables (Type 2 fold states and dimensions, checkpointed in the shared checkpoint folder) are
 built once and read by every later report, the way a warehouse builds its dimensions once per load
-and serves many queries from them. Call :func:`forget` after the extracts change.
+and serves many queries from them. When a file of the folder has changed, the next job builds them anew.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from gridvault.plans import analytics as A
 from gridvault.plans import checks as C
 from gridvault.plans import operations as O
 from gridvault.plans import runs as R
-from gridvault.plans.galaxy import GridGalaxy
+from gridvault.plans.galaxy import HORIZON_END, HORIZON_START, GridGalaxy
 from gridvault.plans.vault import GridVault
 from gridvault.session import work_dir
 from gridvault.sources.tables import read_sources
@@ -30,44 +32,52 @@ from gridvault.streaming import feeds as S
 GENERATION_INTERVAL_MINUTES = 1
 
 
-_OPEN: dict[tuple[str, str], GridGalaxy] = {}
+_OPEN: dict[tuple[str, str], tuple[int, GridGalaxy]] = {}
+
+
+def _state_of(spark: SparkSession, path: str) -> int:
+    """A number that changes when a Parquet file under ``path`` is added, removed or rewritten; reads no contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                  .load(path).select(F.xxhash64("path", "modificationTime", "length").alias("h")))
+    return files.agg(F.bit_xor("h")).first()[0] or 0
 
 
 def galaxy(spark: SparkSession, path: str) -> GridGalaxy:
     """The warehouse of the extracts under ``path`` for this Spark application."""
-    key = (spark.sparkContext.applicationId, path.rstrip("/"))
-    if key not in _OPEN:
-        _OPEN[key] = GridGalaxy(GridVault(read_sources(spark, path)))
-    return _OPEN[key]
-
+    key, state = (spark.sparkContext.applicationId, path.rstrip("/")), _state_of(spark, path)
+    if key not in _OPEN or _OPEN[key][0] != state:
+        _OPEN[key] = state, GridGalaxy(GridVault(read_sources(spark, path)))
+    return _OPEN[key][1]
 
-def vault(spark: SparkSession, path: str) -> GridVault:
-    """The vault of the extracts under ``path`` for this Spark application."""
-    return galaxy(spark, path).vault
 
+def vault(spark: SparkSession, path: str, load_ts: dt.datetime | None = None,
+          written: dict[str, DataFrame] | None = None) -> GridVault:
+    """The vault of the extracts under ``path`` for this Spark application.
 
-def forget(path: str | None = None) -> None:
-    """Drop the shared warehouse of ``path`` (or of every folder) so the next job rebuilds it."""
-    for key in list(_OPEN):
-        if path is None or key[1] == path.rstrip("/"):
-            del _OPEN[key]
+    A ``load_ts``, or tables ``written`` by earlier loads (hubs and Type 1 satellites by name), give a vault of its own."""
+    if load_ts is None and not written:
+        return galaxy(spark, path).vault
+    return GridVault(read_sources(spark, path), load_ts=load_ts, prior=written)
 
 
 # ---- vault tables -----------------------------------------------------------------------------
 
-def vault_hub_keys(spark: SparkSession, path: str) -> DataFrame:
+def vault_hub_keys(spark: SparkSession, path: str, load_ts: dt.datetime | None = None,
+                   written: dict[str, DataFrame] | None = None) -> DataFrame:
     """All eight hubs: one row per business key with its hash key and first load date."""
-    return vault(spark, path).hub_keys
+    return vault(spark, path, load_ts, written).hub_keys
 
 
-def vault_state_attributes(spark: SparkSession, path: str) -> DataFrame:
+def vault_state_attributes(spark: SparkSession, path: str, load_ts: dt.datetime | None = None,
+                           written: dict[str, DataFrame] | None = None) -> DataFrame:
     """Type 1 satellite of states."""
-    return vault(spark, path).sat_state_attributes
+    return vault(spark, path, load_ts, written).sat_state_attributes
 
 
-def vault_type_attributes(spark: SparkSession, path: str) -> DataFrame:
+def vault_type_attributes(spark: SparkSession, path: str, load_ts: dt.datetime | None = None,
+                          written: dict[str, DataFrame] | None = None) -> DataFrame:
     """Type 1 satellites of occurrence and maintenance types in one frame."""
-    v = vault(spark, path)
+    v = vault(spark, path, load_ts, written)
     occ = v.sat_type_attributes("occurrence").select(
         F.lit("occurrence").alias("type_kind"), F.col("hash_key_occurrence_type").alias("hash_key"), "category",
         "subtype", F.col("severity_level").alias("level"), "hash_diff", "load_date", "record_source")
@@ -157,7 +167,11 @@ def _galaxy_table(name: str):
     return job
 
 
-dim_date = _galaxy_table("dim_date")
+def dim_date(spark: SparkSession, path: str, start: dt.date = HORIZON_START, end: dt.date = HORIZON_END) -> DataFrame:
+    """Calendar from ``start`` to ``end``, widened to every date the vault holds."""
+    return GridGalaxy(vault(spark, path), start, end).dim_date
+
+
 dim_state = _galaxy_table("dim_state")
 dim_occurrence_type = _galaxy_table("dim_occurrence_type")
 dim_maintenance_type = _galaxy_table("dim_maintenance_type")
@@ -385,9 +399,13 @@ def grid_vault_run(spark, path, out: str | None = None, run_id: str = "vault"):
     return R.grid_vault_run(vault(spark, path), out or work_dir(spark, "grid_vault_run"), run_id)
 
 
-def grid_galaxy_run(spark, path, out: str | None = None, run_id: str = "galaxy"):
-    """Stage two into ``out``; returns the run's audit rows."""
-    return R.grid_galaxy_run(galaxy(spark, path), out or work_dir(spark, "grid_galaxy_run"), run_id)
+def grid_galaxy_run(spark, path, out: str | None = None, run_id: str = "galaxy", start: dt.date = HORIZON_START,
+                    end: dt.date = HORIZON_END):
+    """Stage two into ``out``, with a calendar from ``start`` to ``end``; returns the run's audit rows."""
+    g = galaxy(spark, path)
+    if (start, end) != (g.start, g.end):
+        g = GridGalaxy(g.vault, start, end)
+    return R.grid_galaxy_run(g, out or work_dir(spark, "grid_galaxy_run"), run_id)
 
 
 def load_audit(spark, path):

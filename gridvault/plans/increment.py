@@ -1,28 +1,37 @@
-"""The daily increment: fold one new extract batch into a written vault, rewriting only the months of
-readings and snapshots that the batch touches, and refresh the galaxy.
+"""The daily increment: fold one new extract batch into a written warehouse, rewriting only the months that it
+touches.
 
 Every target is first computed from the current tables into ``<warehouse>/_staging/<run_id>`` and
 then published over the target in a separate step. A stop during publishing is resumed from the
 staged copy, never from a half-written target, so a rerun with the same ``run_id`` finishes the
 increment exactly once.
+
+A month's facts are written anew if the batch brings readings or snapshots of that month, or if an asset's version
+that is valid in it now reads otherwise: another surrogate key, state or capacity. Assets keep their surrogate keys, so
+all other months stay as they are.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridvault.operators.merge import upsert_changed
-from gridvault.plans.galaxy import GridGalaxy
-from gridvault.plans.runs import Step, run_steps, vault_table
+from gridvault.operators.temporal import valid_on
+from gridvault.plans.galaxy import KIND_CODE, GridGalaxy
+from gridvault.plans.runs import DIMENSIONS, Step, dim_date_keeping_holidays, run_steps, vault_table, with_month
+from gridvault.plans.stored import StoredVault, read_vault_table
 from gridvault.plans.vault import MASTER_SATELLITES, GridVault
 from gridvault.sources.tables import GridSources
 
 DAILY_TABLES = {
-    "hub_power_plant": "hub", "hub_substation": "hub", "hub_transmission_line": "hub", "hub_occurrence": "hub",
-    "hub_work_order": "hub",
+    "hub_state": "hub", "hub_occurrence_type": "hub", "hub_maintenance_type": "hub", "hub_power_plant": "hub",
+    "hub_substation": "hub", "hub_transmission_line": "hub", "hub_occurrence": "hub", "hub_work_order": "hub",
+    "sat_state_attributes": "type1", "sat_occurrence_type_attributes": "type1",
+    "sat_maintenance_type_attributes": "type1",
     **{name: "type2" for name in MASTER_SATELLITES}, "sat_occurrence_detail": "type2", "sat_work_order_detail": "type2",
     "link_power_plant_state": "link", "link_substation_state": "link", "link_transmission_line_substation": "link",
     "link_occurrence_power_plant": "link", "link_occurrence_substation": "link",
@@ -38,17 +47,19 @@ READING_KEYS = {"sat_gen_reading": ("hash_key_power_plant", "reading_timestamp",
                 "sat_power_plant_daily_snapshot": ("hash_key_power_plant", "snapshot_date", "snapshot_month"),
                 "sat_substation_daily_snapshot": ("hash_key_substation", "snapshot_date", "snapshot_month"),
                 "sat_line_daily_snapshot": ("hash_key_transmission_line", "snapshot_date", "snapshot_month")}
+MONTHLY_FACTS = ["fact_energy_generation", "fact_energy_transmission", "fact_power_system_monitoring", "fact_asset_status"]
+EVENT_FACTS = ["fact_grid_occurrence", "fact_maintenance"]
 
 
-def _merged(spark: SparkSession, name: str, kind: str, batch_vault: GridVault, current: DataFrame) -> tuple[DataFrame, list[str]]:
+def _merged(name: str, kind: str, batch_vault: GridVault, current: DataFrame) -> tuple[DataFrame, list[str]]:
     new, partition_by = vault_table(batch_vault, name)
-    if kind in ("hub", "link"):
-        # Insert-only: keys or relationships already present keep their row and first load date.
+    if kind == "link":
+        # Insert-only: relationships already present keep their row and first load date.
         ids = [c for c in current.columns if c not in ("load_date", "record_source")]
         fresh = new.join(current.select(*ids), ids, "left_anti")
         return current.unionByName(fresh.select(*current.columns)), []
-    if kind == "type2":
-        return new, []
+    if name not in READING_KEYS:
+        return new, []  # the batch vault has folded the batch onto the current table
     key, grain_time, month = READING_KEYS[name]
     values = [c for c in new.columns if c not in (key, grain_time, month, "load_date", "record_source")]
     touched = new.select(month).distinct()
@@ -58,98 +69,151 @@ def _merged(spark: SparkSession, name: str, kind: str, batch_vault: GridVault, c
     return merged.withColumn("record_source", F.lit(batch_vault.record_source)), partition_by
 
 
-def with_late_masters(sources: GridSources, batch: GridSources) -> GridSources:
-    """The batch plus earlier feed and ticket rows that reference assets first delivered in this batch.
+def with_late_masters(sources: GridSources, batch: GridSources, known_states: DataFrame) -> GridSources:
+    """The batch plus earlier rows that refer to assets or states first delivered in this batch.
 
-    Such rows were dropped by earlier loads (their asset was unknown then); a full load over all
+    Such rows were dropped by earlier loads (what they refer to was unknown then); a full load over all
     extracts keeps them, so the increment re-reads them. Only rows of the new ids are read: a
-    semi-join with the (small) set of newly delivered asset ids.
+    semi-join with the (small) set of newly delivered ids. ``known_states`` holds the ``state_code`` of earlier loads.
     """
+    earlier = {}
+    new_states = sources["grid_state"].join(known_states.select("state_code"), "state_code", "left_anti").select("state_id")
+    for table in ("plant", "substation"):
+        earlier[table] = sources[table].join(new_states, "state_id", "left_semi")
+
     extracts = [batch[t].agg(F.min("extracted_at")).first()[0] for t in ("plant", "substation", "transmission_line")]
     first_batch = min((e for e in extracts if e is not None), default=None)
-    if first_batch is None:
-        return batch
-    parts = []
-    for asset_type, table, id_col in (("plant", "plant", "plant_id"), ("substation", "substation", "substation_id"),
-                                      ("transmission_line", "transmission_line", "line_id")):
-        seen = sources[table].filter(F.col("extracted_at") < F.lit(first_batch)).select(id_col)
-        new = batch[table].select(id_col).distinct().join(seen, id_col, "left_anti")
-        parts.append(new.select(F.lit(asset_type).alias("asset_type"), F.col(id_col).alias("asset_id")))
-    # Usually a handful of ids; no broadcast hint, so adaptive execution decides from its real size.
-    new_ids = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    earlier = {}
-    gen = sources["generation_reading"].join(
-        new_ids.filter(F.col("asset_type") == "plant").select(F.col("asset_id").alias("plant_id")), "plant_id",
-        "left_semi")
-    earlier["generation_reading"] = gen
-    for table in ("measurement", "asset_status"):
-        earlier[table] = sources[table].join(new_ids, ["asset_type", "asset_id"], "left_semi")
-    for table in ("occurrence", "work_order"):
-        listed = sources[table].select("*", F.explode("assets").alias("_a")).select(
-            "*", F.col("_a.asset_type").alias("asset_type"), F.col("_a.asset_id").alias("asset_id"))
-        rows = listed.join(new_ids, ["asset_type", "asset_id"], "left_semi").drop("_a", "asset_type", "asset_id")
-        earlier[table] = rows.dropDuplicates()
+    if first_batch is not None:
+        parts = []
+        for asset_type, table, id_col in (("plant", "plant", "plant_id"), ("substation", "substation", "substation_id"),
+                                          ("transmission_line", "transmission_line", "line_id")):
+            seen = sources[table].filter(F.col("extracted_at") < F.lit(first_batch)).select(id_col)
+            new = batch[table].select(id_col).distinct().join(seen, id_col, "left_anti")
+            parts.append(new.select(F.lit(asset_type).alias("asset_type"), F.col(id_col).alias("asset_id")))
+        # Usually a handful of ids; no broadcast hint, so adaptive execution decides from its real size.
+        new_ids = reduce(DataFrame.unionByName, parts)
+        earlier["generation_reading"] = sources["generation_reading"].join(
+            new_ids.filter(F.col("asset_type") == "plant").select(F.col("asset_id").alias("plant_id")), "plant_id",
+            "left_semi")
+        for table in ("measurement", "asset_status"):
+            earlier[table] = sources[table].join(new_ids, ["asset_type", "asset_id"], "left_semi")
+        listed = {"occurrence": F.col("assets"), "work_order": F.col("assets"),
+                  "transmission_line": F.array(*[F.struct(F.lit("substation").alias("asset_type"), F.col(c).alias("asset_id"))
+                                                 for c in ("origin_substation_id", "destination_substation_id")])}
+        for table, assets in listed.items():
+            rows = sources[table].select("*", F.explode(assets).alias("_a")).select(
+                "*", F.col("_a.asset_type").alias("asset_type"), F.col("_a.asset_id").alias("asset_id"))
+            rows = rows.join(new_ids, ["asset_type", "asset_id"], "left_semi").drop("_a", "asset_type", "asset_id")
+            earlier[table] = rows.dropDuplicates()
     return batch.replace(**{t: batch[t].unionByName(df.select(*batch[t].columns)) for t, df in earlier.items()})
 
 
+def _versions(g: GridGalaxy) -> DataFrame:
+    """What facts take from an asset, by period: ``part, hash_key_asset, start_date, end_date, told``."""
+    told = ["sk_power_plant", "sk_substation", "sk_transmission_line", "sk_state", "installed_capacity_mw",
+            "commissioning_date"]
+    parts = [g.versions_of(kind).select(F.col("asset_kind").alias("part"), "hash_key_asset", "start_date", "end_date",
+                                        F.to_json(F.struct(*told)).alias("told")) for kind in KIND_CODE]
+    parts.append(g.line_origin_states.select(F.lit("line origin").alias("part"),
+                                             F.col("hash_key_transmission_line").alias("hash_key_asset"), "start_date",
+                                             "end_date", F.to_json(F.struct("sk_state")).alias("told")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_periods(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Periods (``start_date``, ``end_date``; null: open) in which two tables of versions tell an asset differently.
+
+    Both hold ``part, hash_key_asset, start_date, end_date, told``. They are compared between neighbouring
+    boundaries of either, so a version that only ends earlier than before counts from its new end.
+    """
+    key = ["part", "hash_key_asset"]
+    both = old.unionByName(new)
+    bounds = (both.select(*key, F.explode(F.array("start_date", "end_date")).alias("start"))
+                  .filter(F.col("start").isNotNull()).distinct())
+    told = bounds
+    for name, versions in (("old", old), ("new", new)):
+        v = versions.select(*[F.col(k).alias(f"_{k}") for k in key], F.col("start_date").alias("_s"),
+                            F.col("end_date").alias("_e"), F.col("told").alias(f"_{name}"))
+        same = [F.col(k) == F.col(f"_{k}") for k in key]
+        told = (told.join(v, same[0] & same[1] & valid_on(F.col("_s"), F.col("_e"), F.col("start")), "left")
+                    .drop("_s", "_e", *[f"_{k}" for k in key]))
+    ends = F.lead("start").over(Window.partitionBy(*key).orderBy("start"))
+    return (told.withColumn("end", ends).filter(~F.col("_old").eqNullSafe(F.col("_new")))
+                .select(*key, F.col("start").alias("start_date"), F.col("end").alias("end_date")))
+
+
 def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch: GridSources, warehouse: str,
                               run_id: str, load_ts=None) -> DataFrame:
-    """Fold ``batch`` (the new day's extract rows) into the vault written under ``<warehouse>/vault``
-    and refresh the galaxy under ``<warehouse>/galaxy``; ``sources`` holds every extract row so far
-    (history and batch), which resolves ids and rebuilds the small dimensions. Returns the audit."""
-    vault_dir = os.path.join(warehouse, "vault")
+    """Fold ``batch`` (the new day's extract rows) into the vault under ``<warehouse>/vault`` and the
+    galaxy under ``<warehouse>/galaxy``, both written by earlier runs. ``sources`` holds every extract row so far
+    (history and batch), to resolve ids and find earlier rows of new assets. Returns the audit."""
+    vault_dir, galaxy_dir = os.path.join(warehouse, "vault"), os.path.join(warehouse, "galaxy")
     staging = os.path.join(warehouse, "_staging", run_id)
 
     def current(name: str) -> DataFrame:
-        path = os.path.join(vault_dir, name)
-        if DAILY_TABLES[name] in ("reading", "snapshot"):
-            # Month-partitioned tables may be empty, leaving no file to infer a schema from.
-            return spark.read.schema(vault_table(late_vault, name)[0].schema).parquet(path)
-        return spark.read.parquet(path)
-
-    late_vault = GridVault(with_late_masters(sources, batch), load_ts=load_ts, code_sources=sources)
-    prior = {name: current(name) for name, kind in DAILY_TABLES.items() if kind == "type2"}
-    # Hubs and Type 2 folds take only the batch's own change rows; links, readings and snapshots also
-    # take the earlier rows of assets first delivered in this batch.
+        return read_vault_table(spark, vault_dir, name)
+
+    late_vault = GridVault(with_late_masters(sources, batch, current("hub_state")), load_ts=load_ts, code_sources=sources)
+    # Hubs and satellites of masters and tickets take only the batch's own change rows; links, readings and snapshots
+    # also take the earlier rows of assets first delivered in this batch.
+    prior = {name: current(name) for name, kind in DAILY_TABLES.items() if kind in ("hub", "type1", "type2")}
     batch_vault = GridVault(batch, load_ts=load_ts, code_sources=sources, prior=prior)
 
     steps = []
     for name, kind in DAILY_TABLES.items():
         def stage(name=name, kind=kind):
-            source = batch_vault if kind in ("hub", "type2") else late_vault
-            return {name: _merged(spark, name, kind, source, current(name))}
+            return {name: _merged(name, kind, batch_vault if name in prior else late_vault, current(name))}
         steps.append(Step(f"stage {name}", kind, stage))
-    run_steps(spark, steps, staging, run_id, replace_all=True)
 
-    def current_staged(name: str) -> DataFrame:
-        path = os.path.join(staging, name)
-        if DAILY_TABLES[name] in ("reading", "snapshot"):
-            return spark.read.schema(vault_table(late_vault, name)[0].schema).parquet(path)
-        return spark.read.parquet(path)
+    # Dimensions come from the staged vault, as do the months that the batch touches.
+    old = GridGalaxy(StoredVault(spark, vault_dir))
+    new = GridGalaxy(StoredVault(spark, staging),
+                     written={name: spark.read.parquet(os.path.join(galaxy_dir, name)) for name in DIMENSIONS})
+    for name in DIMENSIONS:
+        steps.append(Step(f"stage {name}", "vault", lambda name=name: {name: (getattr(new, name), [])}))
+    steps.append(Step("stage dim_date", "vault", lambda: {"dim_date": (
+        dim_date_keeping_holidays(new, spark.read.parquet(os.path.join(galaxy_dir, "dim_date"))), [])}))
+
+    def touched_months():
+        use_dimensions(old, galaxy_dir)
+        use_dimensions(new, staging)
+        parts = [read_vault_table(spark, staging, name).select(F.col(month).alias("month"))
+                 for name, (_, _, month) in READING_KEYS.items()]
+        last = spark.read.parquet(os.path.join(staging, "dim_date")).agg(F.max("full_date")).first()[0]
+        first_day, last_day = F.trunc("start_date", "month"), F.coalesce("end_date", F.greatest("start_date", F.lit(last)))
+        starts = F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 MONTH")))
+        parts.append(changed_periods(_versions(old), _versions(new)).select(starts.alias("month"))
+                     .select(F.date_format("month", "yyyy-MM").alias("month")))
+        return {"touched_months": (reduce(DataFrame.unionByName, [p.distinct() for p in parts]).distinct(), [])}
+
+    def use_dimensions(g: GridGalaxy, folder: str) -> None:
+        for name in DIMENSIONS:
+            setattr(g, name, spark.read.parquet(os.path.join(folder, name)))
+
+    steps.append(Step("stage touched_months", "vault", touched_months))
+    run_steps(spark, steps, staging, run_id, replace_all=True)
 
     publish = []
     for name in DAILY_TABLES:
         def copy(name=name):
-            staged = current_staged(name)
-            parts = ["reading_month"] if "reading_month" in staged.columns else (
-                ["snapshot_month"] if "snapshot_month" in staged.columns else [])
-            return {name: (staged, parts)}
+            parts = [READING_KEYS[name][2]] if name in READING_KEYS else []
+            return {name: (read_vault_table(spark, staging, name), parts)}
         publish.append(Step(f"publish {name}", "staging", copy))
     run_steps(spark, publish, vault_dir, run_id, replace_all=False)
 
-    g = GridGalaxy(GridVault(sources, load_ts=load_ts))
-    # Surrogate keys are ranks, which a new version or asset moves, so the facts of every month are written anew.
-    facts = []
-    for name in ("fact_energy_generation", "fact_energy_transmission", "fact_power_system_monitoring",
-                 "fact_asset_status"):
-        def fact(name=name):
-            df = getattr(g, name).withColumn("sk_month", (F.col("sk_date") / 100).cast("int"))
-            return {name: (df, ["sk_month"])}
-        facts.append(Step(name, "vault", fact))
-    for name in ("dim_power_plant", "dim_substation", "dim_transmission_line", "fact_grid_occurrence",
-                 "fact_maintenance"):
-        facts.append(Step(name, "vault", lambda name=name: {name: (getattr(g, name), [])}))
-    run_steps(spark, facts, os.path.join(warehouse, "galaxy"), run_id, replace_all=False)
-    return spark.read.parquet(os.path.join(staging, "_audit")).unionByName(
-        spark.read.parquet(os.path.join(vault_dir, "_audit")).filter(F.col("run_id") == run_id)).unionByName(
-        spark.read.parquet(os.path.join(warehouse, "galaxy", "_audit")).filter(F.col("run_id") == run_id))
+    # At most one row for each month of the calendar.
+    months = [r["month"] for r in spark.read.parquet(os.path.join(staging, "touched_months")).collect()]
+    g = GridGalaxy(StoredVault(spark, vault_dir, months))
+    use_dimensions(g, staging)
+    facts = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
+             for name in MONTHLY_FACTS]
+    dims = [Step(f"publish {name}", "staging", lambda name=name: {name: (spark.read.parquet(os.path.join(staging, name)), [])})
+            for name in [*DIMENSIONS, "dim_date"]]
+    run_steps(spark, facts + dims, galaxy_dir, run_id, replace_all=False)
+    # Tickets and work orders aren't stored by month, and a new detail can move one to another month.
+    events = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
+              for name in EVENT_FACTS]
+    run_steps(spark, events, galaxy_dir, run_id, replace_all=True)
+    audits = [spark.read.parquet(os.path.join(folder, "_audit")).filter(F.col("run_id") == run_id)
+              for folder in (staging, vault_dir, galaxy_dir)]
+    return reduce(DataFrame.unionByName, audits)

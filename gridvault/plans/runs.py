@@ -17,14 +17,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType, TimestampType)
 
-from gridvault.functions.timekeys import month_start
-from gridvault.operators.merge import fold_scd2, latest_per_key, upsert, upsert_changed
+from gridvault.operators.merge import upsert
 from gridvault.plans.galaxy import GridGalaxy
 from gridvault.plans.vault import MASTER_SATELLITES, GridVault
-from gridvault.sources.tables import GridSources, write_table
+from gridvault.session import checkpoint_root
+from gridvault.sources.tables import write_table
 
 AUDIT_SCHEMA = StructType([StructField("run_id", StringType()), StructField("step", StringType()),
                            StructField("source", StringType()), StructField("targets", StringType()),
@@ -44,6 +45,18 @@ class Step:
     extra: dict = field(default_factory=dict)
 
 
+def written_table(spark: SparkSession, out: str, name: str) -> DataFrame | None:
+    """A table that an earlier run wrote, or None. It is checkpointed, so its folder may be overwritten."""
+    try:
+        df = spark.read.parquet(os.path.join(out, name))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def read_audit(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "_audit")
     try:
@@ -166,8 +179,14 @@ def grid_vault_run(v: GridVault, out: str, run_id: str = "vault") -> DataFrame:
     """Stage one: load every source into the vault step by step, with audit, failure stop and
     restart. The first step writes the source rows that break a schema rule, with the rules' names,
     under ``<out>/_quarantine/<table>``; back-dated change rows are quarantined with their reason
-    under ``<out>/_rejects/<satellite>``."""
+    under ``<out>/_rejects/<satellite>``. Hubs and Type 1 satellites that an earlier run wrote to ``out`` are loaded
+    onto: keys are never lost, and unchanged rows keep their load date."""
     from gridvault.plans.checks import SOURCE_RULES, quarantine_rows
+    lasting = [t for tables in vault_tables(v).values() for t in tables
+               if t.startswith("hub_") or t.endswith("_attributes") and t not in MASTER_SATELLITES]
+    written = {t: df for t in lasting if (df := written_table(v.spark, out, t)) is not None}
+    if written:
+        v = v.onto(written)
     steps = [Step("source_rules", "all sources",
                   lambda: {f"_quarantine/{t}": (quarantine_rows(v.sources, t), []) for t in SOURCE_RULES})]
 
@@ -211,10 +230,13 @@ def load_audit(v: GridVault) -> DataFrame:
 
 # ---- stage two --------------------------------------------------------------------------------
 
+DIMENSIONS = ["dim_state", "dim_occurrence_type", "dim_maintenance_type", "dim_power_plant", "dim_substation",
+              "dim_transmission_line"]
 FACT_GRAINS = {"fact_energy_generation": ["sk_date", "sk_time_of_day", "sk_power_plant"]}
 
 
-def _with_month(df: DataFrame) -> DataFrame:
+def with_month(df: DataFrame) -> DataFrame:
+    """A fact with the month (``yyyymm``) by which it is split when written."""
     return df.withColumn("sk_month", (F.col("sk_date") / 100).cast("int"))
 
 
@@ -237,22 +259,16 @@ def dim_date_keeping_holidays(g: GridGalaxy, existing: DataFrame | None) -> Data
 def grid_galaxy_run(g: GridGalaxy, out: str, run_id: str = "galaxy") -> DataFrame:
     """Stage two: calendar, time of day, junk flags, Type 1 and Type 2 dimensions, then the six facts
     (partitioned by month), with audit and restart. The calendar keeps holiday flags already set in
-    ``<out>/dim_date``; the generation fact's grain must be unique, and asset-minutes of the
+    ``<out>/dim_date``, and rows of dimensions written there keep their surrogate keys; the generation fact's grain must be unique, and asset-minutes of the
     monitoring feed that held several readings are reported under ``<out>/_reports``."""
     spark = g.spark
-
-    def existing_dim_date():
-        # Checkpointed so the old calendar is fully read before the same folder is overwritten.
-        try:
-            return spark.read.parquet(os.path.join(out, "dim_date")).checkpoint(eager=True)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
+    written = {name: df for name in DIMENSIONS if (df := written_table(spark, out, name)) is not None}
+    if written:
+        g = GridGalaxy(g.vault, g.start, g.end, written)
 
     from gridvault.plans.operations import reading_grain_conflicts
     steps = [
-        Step("dim_date", "vault", lambda: {"dim_date": (dim_date_keeping_holidays(g, existing_dim_date()), [])}),
+        Step("dim_date", "vault", lambda: {"dim_date": (dim_date_keeping_holidays(g, written_table(spark, out, "dim_date")), [])}),
         Step("dim_time_of_day", "generated", lambda: {"dim_time_of_day": (g.dim_time_of_day, [])}),
         Step("dim_junk_flags", "generated", lambda: {"dim_junk_flags": (g.dim_junk_flags, [])}),
         Step("dim_state", "vault", lambda: {"dim_state": (g.dim_state, [])}),
@@ -262,18 +278,18 @@ def grid_galaxy_run(g: GridGalaxy, out: str, run_id: str = "galaxy") -> DataFram
         Step("dim_substation", "vault", lambda: {"dim_substation": (g.dim_substation, [])}),
         Step("dim_transmission_line", "vault", lambda: {"dim_transmission_line": (g.dim_transmission_line, [])}),
         Step("fact_energy_generation", "vault",
-             lambda: {"fact_energy_generation": (_with_month(g.fact_energy_generation), ["sk_month"])},
+             lambda: {"fact_energy_generation": (with_month(g.fact_energy_generation), ["sk_month"])},
              before_write=_require_unique("fact_energy_generation", FACT_GRAINS["fact_energy_generation"])),
         Step("fact_energy_transmission", "vault",
-             lambda: {"fact_energy_transmission": (_with_month(g.fact_energy_transmission), ["sk_month"])}),
+             lambda: {"fact_energy_transmission": (with_month(g.fact_energy_transmission), ["sk_month"])}),
         Step("fact_power_system_monitoring", "vault",
-             lambda: {"fact_power_system_monitoring": (_with_month(g.fact_power_system_monitoring), ["sk_month"]),
+             lambda: {"fact_power_system_monitoring": (with_month(g.fact_power_system_monitoring), ["sk_month"]),
                       "_reports/reading_grain_conflicts": (reading_grain_conflicts(g.vault), [])}),
         Step("fact_grid_occurrence", "vault",
-             lambda: {"fact_grid_occurrence": (_with_month(g.fact_grid_occurrence), ["sk_month"])}),
+             lambda: {"fact_grid_occurrence": (with_month(g.fact_grid_occurrence), ["sk_month"])}),
         Step("fact_maintenance", "vault",
-             lambda: {"fact_maintenance": (_with_month(g.fact_maintenance), ["sk_month"])}),
+             lambda: {"fact_maintenance": (with_month(g.fact_maintenance), ["sk_month"])}),
         Step("fact_asset_status", "vault",
-             lambda: {"fact_asset_status": (_with_month(g.fact_asset_status), ["sk_month"])}),
+             lambda: {"fact_asset_status": (with_month(g.fact_asset_status), ["sk_month"])}),
     ]
     return run_steps(spark, steps, out, run_id)

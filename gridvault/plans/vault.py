@@ -81,6 +81,11 @@ class GridVault:
         self.record_source = record_source
         self.staged = staged
 
+    def onto(self, written: dict[str, DataFrame]) -> GridVault:
+        """The same extracts loaded onto tables that are already written (see ``prior``)."""
+        return GridVault(self.sources, self._load_ts, self.record_source, self.staged, self.code_sources,
+                         {**self.prior, **written})
+
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise a small reused result in the shared checkpoint folder (when staging is on)."""
         if not self.staged:
