@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridvault.operators.merge import upsert_changed
 from gridvault.operators.temporal import valid_on
 from gridvault.plans.galaxy import KIND_CODE, GridGalaxy
-from gridvault.plans.runs import DIMENSIONS, Step, dim_date_keeping_holidays, run_steps, vault_table, with_month
+from gridvault.plans.runs import DIMENSIONS, Step, dim_date_keeping_holidays, run_steps, vault_table, vault_tables, with_month
 from gridvault.plans.stored import StoredVault, read_vault_table
 from gridvault.plans.vault import MASTER_SATELLITES, GridVault
 from gridvault.sources.tables import GridSources
@@ -160,10 +160,11 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     batch_vault = GridVault(batch, load_ts=load_ts, code_sources=sources, prior=prior)
 
     steps = []
-    for name, kind in DAILY_TABLES.items():
-        def stage(name=name, kind=kind):
-            return {name: _merged(name, kind, batch_vault if name in prior else late_vault, current(name))}
-        steps.append(Step(f"stage {name}", kind, stage))
+    for source, tables in vault_tables(batch_vault).items():
+        def stage(tables=tables):
+            return {name: _merged(name, DAILY_TABLES[name], batch_vault if name in prior else late_vault, current(name))
+                    for name in tables}
+        steps.append(Step(f"stage {source}", source, stage))
 
     # Dimensions come from the staged vault, as do the months that the batch touches.
     old = GridGalaxy(StoredVault(spark, vault_dir))
@@ -193,13 +194,10 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     steps.append(Step("stage touched_months", "vault", touched_months))
     run_steps(spark, steps, staging, run_id, replace_all=True)
 
-    publish = []
-    for name in DAILY_TABLES:
-        def copy(name=name):
-            parts = [READING_KEYS[name][2]] if name in READING_KEYS else []
-            return {name: (read_vault_table(spark, staging, name), parts)}
-        publish.append(Step(f"publish {name}", "staging", copy))
-    run_steps(spark, publish, vault_dir, run_id, replace_all=False)
+    publish = Step("publish vault", "staging", lambda: {
+        name: (read_vault_table(spark, staging, name), [READING_KEYS[name][2]] if name in READING_KEYS else [])
+        for name in DAILY_TABLES})
+    run_steps(spark, [publish], vault_dir, run_id, replace_all=False)
 
     # At most one row for each month of the calendar.
     months = [r["month"] for r in spark.read.parquet(os.path.join(staging, "touched_months")).collect()]
@@ -207,9 +205,9 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     use_dimensions(g, staging)
     facts = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
              for name in MONTHLY_FACTS]
-    dims = [Step(f"publish {name}", "staging", lambda name=name: {name: (spark.read.parquet(os.path.join(staging, name)), [])})
-            for name in [*DIMENSIONS, "dim_date"]]
-    run_steps(spark, facts + dims, galaxy_dir, run_id, replace_all=False)
+    dims = Step("publish dimensions", "staging", lambda: {name: (spark.read.parquet(os.path.join(staging, name)), [])
+                                                          for name in [*DIMENSIONS, "dim_date"]})
+    run_steps(spark, [*facts, dims], galaxy_dir, run_id, replace_all=False)
     # Tickets and work orders aren't stored by month, and a new detail can move one to another month.
     events = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
               for name in EVENT_FACTS]

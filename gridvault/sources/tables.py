@@ -6,6 +6,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridvault.sources.schemas import SOURCE_SCHEMAS
 
@@ -69,10 +70,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     ``replace_all`` replaces the whole table instead, which a full rebuild needs because a month
     that lost all its rows would otherwise keep its old files.
     ``sort_within`` clusters rows inside each file so Parquet min/max statistics can skip row groups.
-    Rows are not shuffled into one task per partition value: every task writes its own files, so a
-    month of a 100 TB feed is written by as many tasks as it has input splits.
+    Rows are rebalanced by ``partition_by`` first: adaptive execution gives a large month to many tasks and
+    several small ones to one task, so that no task leaves a small file in every month.
     """
-    writer_df = df
+    writer_df = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     if sort_within:
         writer_df = writer_df.sortWithinPartitions(*sort_within)
     writer = writer_df.write.mode(mode)

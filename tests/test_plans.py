@@ -4,6 +4,7 @@ and the telemetry scans read only the columns the job needs."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -40,3 +41,16 @@ def test_monitoring_fact_prunes_measurement_columns(spark, data_dir):
         assert "PushedFilters: [In(asset_type" in block
         schema = next(line for line in block.splitlines() if line.startswith("ReadSchema"))
         assert "system_load_mw" in schema and "measurement_id" in schema
+        assert "power_flow_mw" not in schema and "losses_mw" not in schema
+
+
+@pytest.mark.parametrize("name, feed, unused", [("vault_generation_readings", "generation_reading", "state_id"),
+                                                ("vault_substation_measurements", "measurement", "power_flow_mw"),
+                                                ("vault_line_measurements", "measurement", "system_load_mw")])
+def test_reading_satellites_sort_their_feed_once(spark, data_dir, name, feed, unused):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    blocks = plan.split("\n\n")
+    sorts = [b for b in blocks if re.match(r"\(\d+\) Sort\n", b.strip()) and "reading_timestamp" in b.split("Arguments")[-1]]
+    assert len(sorts) == 1
+    scans = [b for b in blocks if "Scan parquet" in b and f"{feed}.parquet" in b]
+    assert scans and all(unused not in b for b in scans)
