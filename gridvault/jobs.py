@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from gridvault.plans import analytics as A
 from gridvault.plans import checks as C
+from gridvault.plans import deliveries as D
+from gridvault.plans import grid_flows as W
 from gridvault.plans import operations as O
 from gridvault.plans import runs as R
 from gridvault.plans.galaxy import HORIZON_END, HORIZON_START, GridGalaxy
 from gridvault.plans.vault import GridVault
 from gridvault.session import work_dir
-from gridvault.sources.tables import read_sources
+from gridvault.sources.tables import read_sources, write_table
 from gridvault.streaming import feeds as S
 
-# Minutes between generation readings used to turn summed MW into MWh. The documented default assumes
-# minute readings; the delivered feed reports every 30 minutes, so pass interval_minutes=30 for it.
-GENERATION_INTERVAL_MINUTES = 1
+# Minutes between a plant's readings, used to turn summed MW into MWh.
+GENERATION_INTERVAL_MINUTES = 30
 
 
 _OPEN: dict[tuple[str, str], tuple[int, GridGalaxy]] = {}
@@ -353,6 +354,41 @@ def reading_grain_conflicts(spark, path):
     return O.reading_grain_conflicts(vault(spark, path))
 
 
+def line_loading(spark, path):
+    """Loading of each line reading against the line's thermal limit of that day."""
+    return A.line_loading(galaxy(spark, path), read_sources(spark, path)["line_rating"])
+
+
+def state_energy_balance(spark, path):
+    """Daily generation, imports, exports, load and losses of each state."""
+    return W.state_energy_balance(galaxy(spark, path))
+
+
+def line_contingency(spark, path):
+    """Substations that the loss of each single line would cut off."""
+    return W.line_contingency(galaxy(spark, path))
+
+
+def substation_load_forecast(spark, path, out: str | None = None):
+    """Hourly load of the last day, forecast from earlier days. Written to ``out/forecast``, and its error beside that of
+    repeating the day before to ``out/error`` (a fresh folder under the checkpoint location by default)."""
+    out = out or work_dir(spark, "substation_load_forecast")
+    write_table(W.substation_load_forecast(vault(spark, path)), f"{out}/forecast")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    write_table(W.forecast_errors(forecast), f"{out}/error")
+    return forecast.drop("day_before_mw")
+
+
+def reconcile_telemetry_load(spark, path):
+    """Delivered telemetry rows by what became of them."""
+    return D.reconcile_telemetry_load(galaxy(spark, path))
+
+
+def generation_restatements(spark, path):
+    """Every change of a plant's published daily energy."""
+    return D.generation_restatements(vault(spark, path))
+
+
 def unmatched_fact_rows(spark, path):
     """Fact source rows outside every version of their asset."""
     return O.unmatched_fact_rows(galaxy(spark, path))

@@ -44,11 +44,15 @@ def within(c: str, lo: float, hi: float) -> Rule:
     return Rule(f"{c}_range", c, ~F.col(c).between(F.lit(lo), F.lit(hi)))
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The names of the rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(F.coalesce(r.violated, F.lit(False)), F.lit(r.name)) for r in rules]))
+
+
 def check_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row with the names of the rules it breaks (``violations``); rows breaking none are
     dropped. All rules are evaluated in one pass over the table."""
-    names = F.array_compact(F.array(*[F.when(F.coalesce(r.violated, F.lit(False)), F.lit(r.name)) for r in rules]))
-    return df.withColumn("violations", names).filter(F.size("violations") > 0)
+    return df.withColumn("violations", broken_rules(rules)).filter(F.size("violations") > 0)
 
 
 def count_violations(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:

@@ -40,7 +40,7 @@ def latest_name(dim: DataFrame, key: str, col: str) -> DataFrame:
     return latest_per_key(dim, [key], ["start_date"], [col])
 
 
-def energy_by_plant(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def energy_by_plant(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """MWh per plant over the whole period: ``sum(output) * interval / 60``, NULLs ignored."""
     f = g.fact_energy_generation.join(plant_versions(g).select("sk_power_plant", "hash_key_power_plant"),
                                       "sk_power_plant")
@@ -53,7 +53,7 @@ def energy_by_plant(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
                                                                   "n_readings")
 
 
-def generation_extremes(g: GridGalaxy, k: int = 5, interval_minutes: float = 1) -> DataFrame:
+def generation_extremes(g: GridGalaxy, k: int = 5, interval_minutes: float = 30) -> DataFrame:
     """The ``k`` plants with most and the ``k`` with least energy (a plant may be in both lists)."""
     e = energy_by_plant(g, interval_minutes).select("hash_key_power_plant", "energy_mwh")
     top = _ranked(e, [F.col("energy_mwh").desc(), F.col("hash_key_power_plant")], k)
@@ -63,7 +63,7 @@ def generation_extremes(g: GridGalaxy, k: int = 5, interval_minutes: float = 1)
                .unionByName(bottom.withColumn("extreme", F.lit("bottom")).select(*cols)))
 
 
-def generation_trend(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def generation_trend(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """Daily MWh over all plants and the change from the previous present day."""
     daily = g.fact_energy_generation.groupBy("sk_date").agg(
         F.coalesce(_energy("generation_output_mw", interval_minutes), F.lit(0.0)).alias("energy_mwh"))
@@ -200,7 +200,7 @@ def assets_in_operation(g: GridGalaxy) -> DataFrame:
                   F.count(F.lit(1)).alias("n_reported")))
 
 
-def period_aggregates(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def period_aggregates(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """Daily and monthly generation per plant that respect additivity.
 
     Days are aggregated from the fact; months from the days' additive parts (sums and counts), so a
@@ -237,7 +237,7 @@ def restrict_to_areas(g: GridGalaxy, areas: Iterable[str] = ("Southern Area",))
     return fact.join(F.broadcast(states), "sk_state", "left_semi").select(*fact.columns)
 
 
-def capacity_factor_by_state_month(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def capacity_factor_by_state_month(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """Monthly energy and capacity factor per state and plant type."""
     f = (g.fact_energy_generation.join(plant_versions(g), "sk_power_plant")
           .join(F.broadcast(g.dim_state.select("sk_state", "state_name")), "sk_state", "left"))
@@ -251,7 +251,7 @@ def capacity_factor_by_state_month(g: GridGalaxy, interval_minutes: float = 1) -
                   F.countDistinct("hash_key_power_plant").alias("n_plants")))
 
 
-def peak_offpeak_generation(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def peak_offpeak_generation(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """Energy by plant type in peak and off-peak minutes of the day."""
     f = (g.fact_energy_generation.join(plant_versions(g).select("sk_power_plant", "plant_type"), "sk_power_plant")
           .join(F.broadcast(g.dim_time_of_day.select("sk_time_of_day", "peak_period")), "sk_time_of_day"))
@@ -316,7 +316,7 @@ def maintenance_cost_by_month(g: GridGalaxy) -> DataFrame:
                / planned_both.cast("double")).alias("overrun_pct"))
 
 
-def state_generation_share(g: GridGalaxy, interval_minutes: float = 1) -> DataFrame:
+def state_generation_share(g: GridGalaxy, interval_minutes: float = 30) -> DataFrame:
     """Each state's share of the day's energy, ranked within the day."""
     f = g.fact_energy_generation.join(F.broadcast(g.dim_state.select("sk_state", "state_name")), "sk_state", "left")
     per_state = f.groupBy("sk_date", "state_name").agg(
@@ -330,21 +330,23 @@ def state_generation_share(g: GridGalaxy, interval_minutes: float = 1) -> DataFr
 
 
 def line_loading(g: GridGalaxy, ratings: DataFrame) -> DataFrame:
-    """The transmission fact with ``line_loading_pct`` = 100 × flow / thermal limit, rounded half up
-    to 4 places, from caller-supplied ratings (``line_code, rating_mw, valid_from``).
+    """The transmission fact with ``line_loading_pct`` = 100 × flow / thermal limit, rounded half up to 4 places.
 
-    A rating applies from its ``valid_from`` date until the line's next rating; rows before a line's
-    first rating, or of lines without one, keep a NULL loading. Ratings are small and keyed by line,
-    so the as-of lookup is an equi-join on the line code with a date range condition.
+    ``ratings`` has ``rating_id, line_id, valid_from, thermal_limit_mw, issued_at``. A rating applies from its ``valid_from``
+    date until the line's next one; of several for one date the last issued counts. Rows before a line's first rating, and
+    those under a rating without a positive limit, keep a NULL loading. Ratings are small and keyed by line, so the
+    lookup is an equi-join on the line with a date range condition.
     """
-    w = Window.partitionBy("line_code").orderBy("valid_from")
-    r = ratings.select(F.col("line_code").alias("_code"), F.col("valid_from").alias("_from"),
-                       F.lead("valid_from").over(w).alias("_to"), F.col("rating_mw").alias("_rating"))
-    codes = g.dim_transmission_line.select("sk_transmission_line", "line_code")
-    f = g.fact_energy_transmission.join(codes, "sk_transmission_line")
+    last = latest_per_key(ratings, ["line_id", "valid_from"], ["issued_at", "rating_id"], ["thermal_limit_mw"])
+    w = Window.partitionBy("line_id").orderBy("valid_from")
+    r = (last.withColumn("_to", F.lead("valid_from").over(w)).join(g.vault.codes("transmission_line"), "line_id")
+             .select(F.col("hash_key_transmission_line").alias("_line"), F.col("valid_from").alias("_from"), "_to",
+                     F.col("thermal_limit_mw").alias("_limit")))
+    keys = g.dim_transmission_line.select("sk_transmission_line", "hash_key_transmission_line")
+    f = g.fact_energy_transmission.join(keys, "sk_transmission_line")
     day = F.to_date(F.col("sk_date").cast("string"), "yyyyMMdd")
-    j = f.join(r, (f["line_code"] == r["_code"]) & (r["_from"] <= day) & (r["_to"].isNull() | (day < r["_to"])),
+    j = f.join(r, (f["hash_key_transmission_line"] == r["_line"]) & (r["_from"] <= day) & (r["_to"].isNull() | (day < r["_to"])),
                "left")
-    loading = F.when(F.col("_rating") > 0, F.round(F.col("power_flow_mw") * F.lit(100) / F.col("_rating"), 4))
+    loading = F.when(F.col("_limit") > 0, F.round(F.col("power_flow_mw") * F.lit(100) / F.col("_limit"), 4))
     return j.select("sk_date", "sk_time_of_day", "sk_transmission_line", "sk_state", "power_flow_mw",
-                    loading.cast("decimal(7,4)").alias("line_loading_pct"), "losses_mw")
+                    loading.cast("decimal(17,4)").alias("line_loading_pct"), "losses_mw")

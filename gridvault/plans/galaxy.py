@@ -145,7 +145,7 @@ class GridGalaxy:
             "hash_key_substation", "start_date", "sk_substation", "substation_name", "voltage_level_kv",
             "substation_type", "state_name", "status", "end_date", "sk_state"))
 
-    def _line_endpoint(self, role: str) -> DataFrame:
+    def line_endpoint(self, role: str) -> DataFrame:
         """Per line hash key, the substation of its latest link with ``role``."""
         links = self.vault.line_substation_links.filter(F.col("role_code") == role)
         return latest_link(links, "hash_key_transmission_line", values=["hash_key_substation"])
@@ -159,7 +159,7 @@ class GridGalaxy:
                         ["voltage_level_kv", "status"], self.LINE_UNTRACKED)
         subs = self.dim_substation.select("hash_key_substation", "start_date", "end_date", "substation_name")
         for role, name in (("ORIGIN", "origin_substation_name"), ("DESTINATION", "destination_substation_name")):
-            ends = self._line_endpoint(role).join(subs, "hash_key_substation")
+            ends = self.line_endpoint(role).join(subs, "hash_key_substation")
             ends = ends.select(F.col("hash_key_transmission_line").alias("_l"), F.col("start_date").alias("_s"),
                                F.col("end_date").alias("_e"), F.col("substation_name").alias(name))
             d = d.join(ends, (d["hash_key_transmission_line"] == ends["_l"])
@@ -212,7 +212,7 @@ class GridGalaxy:
         """Per line, the versions of the substation of its latest ORIGIN link with their ``sk_state``:
         ``hash_key_transmission_line, start_date, end_date, sk_state``. Two small sides joined once."""
         subs = self.dim_substation.select("hash_key_substation", "start_date", "end_date", "sk_state")
-        return self.vault.stage(self._line_endpoint("ORIGIN").join(subs, "hash_key_substation")
+        return self.vault.stage(self.line_endpoint("ORIGIN").join(subs, "hash_key_substation")
                                 .select("hash_key_transmission_line", "start_date", "end_date", "sk_state"))
 
     def attach_versions(self, rows: DataFrame, at: str, how: str = "inner",

@@ -67,8 +67,8 @@ def _state_links(v: GridVault) -> DataFrame:
     return latest_link(links, "hash_key_asset", values=["hash_key_state"])
 
 
-def line_endpoint_flows(g: GridGalaxy) -> DataFrame:
-    """Average flow and total losses between pairs of states, by each line's current endpoints."""
+def line_end_states(g: GridGalaxy) -> DataFrame:
+    """Per line hash key, ``origin_state_code`` and ``destination_state_code`` of its current endpoints."""
     v = g.vault
     states = _state_links(v).join(v.state_codes.select("hash_key_state", "state_code"), "hash_key_state")
     ends = None
@@ -79,9 +79,14 @@ def line_endpoint_flows(g: GridGalaxy) -> DataFrame:
                                      F.col("state_code").alias(col)), "hash_key_substation", "left")
                  .select("hash_key_transmission_line", col))
         ends = e if ends is None else ends.join(e, "hash_key_transmission_line", "full_outer")
+    return ends
+
+
+def line_endpoint_flows(g: GridGalaxy) -> DataFrame:
+    """Average flow and total losses between pairs of states, by each line's current endpoints."""
     lines = g.dim_transmission_line.select("sk_transmission_line", "hash_key_transmission_line")
     f = (g.fact_energy_transmission.join(lines, "sk_transmission_line")
-          .join(ends, "hash_key_transmission_line", "left"))
+          .join(line_end_states(g), "hash_key_transmission_line", "left"))
     return f.groupBy("origin_state_code", "destination_state_code").agg(
         F.countDistinct("hash_key_transmission_line").alias("n_lines"),
         F.avg(F.col("power_flow_mw").cast("double")).alias("avg_flow_mw"),

@@ -1,6 +1,6 @@
 -- needs: facts
 SELECT hash_key_power_plant, period, period_start,
-       CAST(sum(generation_output_mw) AS DOUBLE) / 60 AS energy_mwh,
+       CAST(sum(generation_output_mw) AS DOUBLE) / 2 AS energy_mwh,
        avg(CAST(generation_output_mw AS DOUBLE)) AS avg_output_mw,
        avg(CAST(available_capacity_mw AS DOUBLE)) AS avg_available_mw,
        CASE WHEN sum(CASE WHEN generation_output_mw IS NOT NULL THEN installed_capacity_mw END) <> 0

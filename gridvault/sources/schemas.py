@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven operational extracts.
+"""Declared schemas of the operational extracts.
 
 Schemas are fixed, never inferred: readers apply them so that a file with a drifted type fails at
 the scan instead of deep inside a load.
@@ -67,6 +67,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "asset_status": _s(("snapshot_date", DateType()), ("asset_type", StringType()), ("asset_id", LongType()),
                        ("availability_pct", DecimalType(5, 2)), ("in_operation_flag", BooleanType()),
                        ("received_at", TS)),
+    "line_rating": _s(("rating_id", LongType()), ("line_id", LongType()), ("valid_from", DateType()),
+                      ("thermal_limit_mw", DecimalType(10, 2)), ("issued_at", TS)),
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["grid_state", "occurrence_type", "maintenance_type", "plant", "substation", "transmission_line",
-          "generation_reading", "measurement", "occurrence", "work_order", "asset_status"]
+          "generation_reading", "measurement", "occurrence", "work_order", "asset_status", "line_rating"]
 
 
 def duck(path: str) -> duckdb.DuckDBPyConnection:
