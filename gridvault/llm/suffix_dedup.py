@@ -2,8 +2,9 @@
 
 A string of ``LENGTH`` bytes is removed where it also starts in an earlier document. Shards of text can't be compared
 pairwise, so every string is filed under the smallest hash of its 16-byte pieces, which equal strings
-share. Neighbouring strings mostly share it too and travel as one stretch of text. Each shard
-deals its stretches to buckets of that hash by binary search among the borders. Of the stretches that meet in a bucket, those that
+share. Neighbouring strings mostly share it too and travel as one stretch of text. First only the hashes meet, which
+tells each shard which of its stretches can occur elsewhere; most can't, and their text stays where it is. Each shard
+deals the others to buckets of that hash by binary search among the borders. Of the stretches that meet in a bucket, those that
 an earlier document has as a whole are settled at once, and a suffix array with common prefixes compares
 the rest.
 """
@@ -16,18 +17,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridvault.llm.batches import slices
-from gridvault.llm.staging import Stage
+from gridvault.llm.staging import find_library
 
 LENGTH = 50
 PIECE, PACKED_BYTES = 16, 8
 SPAN = LENGTH - PIECE + 1
-#: Text bytes of which one bucket compares the stretches, and that a task cuts into stretches at once.
-BUCKET_BYTES, CUT_BYTES = 8_000_000, 4_000_000
+#: Text bytes of one shard, of which one bucket compares the stretches, and of which one task compares the hashes; and
+#: text bytes that are cut into stretches at once.
+SHARD_BYTES, BUCKET_BYTES, HASHES_BYTES, CUT_BYTES = 8_000_000, 8_000_000, 64_000_000, 4_000_000
 
 
 def packed(text: np.ndarray) -> np.ndarray:
@@ -193,38 +195,82 @@ def earlier_spans(key: np.ndarray, doc: np.ndarray, size: np.ndarray, text: np.n
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def _file(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut texts into stretches and pack those of each bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(3).compress
-        borders = np.arange(1, buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
-        for batch in batches:
-            for part in slices(batch, "text", CUT_BYTES):
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-                texts = [t.encode() for t in part.column("text").to_pylist()]
-                version = _versions(texts)
-                starts = np.cumsum([0, *map(len, texts)])
-                text = np.frombuffer(b"".join(texts), np.uint8)
-                for low in range(0, max(len(text) - LENGTH + 1, 0), CUT_BYTES):
-                    high = min(low + CUT_BYTES + LENGTH - 1, len(text))
-                    ends = starts[(starts > low) & (starts < high)]
-                    key, first, size = stretches(text[low:high], np.concatenate(([0], ends - low, [high - low])))
-                    bucket = np.searchsorted(borders, key, "right")
-                    order = np.argsort(bucket, kind="stable")  # in order of the text, which packs best
-                    key, first, size = key[order], first[order] + low, size[order]
-                    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-                    owner = np.searchsorted(starts, first, "right") - 1
-                    short = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-                    rows = []
-                    for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        if i < j:
-                            o = owner[i:j]
-                            take = np.repeat(first[i:j] - np.cumsum(size[i:j]) + size[i:j], size[i:j]) + np.arange(size[i:j].sum())
-                            rows.append((b, short[i:j].tobytes(), *(squeeze(x.tobytes()) for x in (
-                                ids[o], version[o], np.diff(first[i:j] - starts[o], prepend=0), size[i:j].astype(np.uint8), text[take]))))
-                    if rows:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                            zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 6, strict=True)], ["bucket", *PACKED])
+def borders(buckets: int) -> np.ndarray:
+    """The least hash of each bucket but the first."""
+    return np.arange(1, buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // buckets)
+
+
+def short(key: np.ndarray) -> np.ndarray:
+    """32 bits that tell the hashes of one bucket apart."""
+    return (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+
+
+class Shard:
+    """The texts of a shard that have an id, concatenated in the order of their ids, and their stretches.
+
+    The order depends on nothing but the rows, so a shard that is computed again numbers its stretches alike.
+    """
+
+    def __init__(self, table: pa.Table):
+        table = table.filter(pc.is_valid(table["doc_id"])).sort_by([("doc_id", "ascending"), ("version", "ascending")])
+        self.doc, self.version = table["doc_id"].to_numpy().astype(np.int64), table["version"].to_numpy()
+        expand = zstandard.ZstdDecompressor().decompress
+        texts = [expand(x) for x in table["body"].to_pylist()]
+        self.starts = np.cumsum([0, *map(len, texts)])
+        self.text = np.frombuffer(b"".join(texts), np.uint8)
+        parts = [stretches(self.text[:0], self.starts[:1])]
+        for low in range(0, max(len(self.text) - LENGTH + 1, 0), CUT_BYTES):
+            high = min(low + CUT_BYTES + LENGTH - 1, len(self.text))
+            ends = self.starts[(self.starts > low) & (self.starts < high)]
+            key, first, size = stretches(self.text[low:high], np.concatenate(([0], ends - low, [high - low])))
+            parts.append((key, first + low, size))
+        self.key, self.first, self.size = (np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _hashes(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """The different hashes of a shard's stretches, for each bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        key = np.unique(Shard(table).key)
+        cuts = [0, *np.searchsorted(key, borders(buckets)).tolist(), len(key)]
+        rows = [(b, short(key[i:j]).tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if i < j]
+        return pa.table({"shard": pa.array([table["shard"][0].as_py()] * len(rows), pa.int32()),
+                         "bucket": pa.array([b for b, _ in rows], pa.int32()), "hashes": pa.array([h for _, h in rows], pa.binary())})
+    return run
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """One bit for each hash of a bucket: whether several shards have it."""
+    each = [np.frombuffer(x, np.uint32) for x in table["hashes"].to_pylist()]
+    _, which, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+    several = np.split(times[which] > 1, np.cumsum([len(x) for x in each])[:-1])
+    return pa.table({"shard": table["shard"], "bucket": table["bucket"],
+                     "n": pa.array([len(x) for x in each], pa.int32()), "bits": pa.array([np.packbits(x).tobytes() for x in several], pa.binary())})
+
+
+def _file(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Pack the stretches of a shard that can occur elsewhere, for each bucket."""
+    def run(table: pa.Table, shared: pa.Table) -> pa.Table:
+        rows = []
+        if len(table) and len(shared):
+            shard, squeeze = Shard(table), zstandard.ZstdCompressor(3).compress
+            shared = shared.sort_by("bucket")
+            several = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=n).view(bool) for bits, n in zip(
+                shared["bits"].to_pylist(), shared["n"].to_pylist(), strict=True)])
+            _, which, times = np.unique(shard.key, return_inverse=True, return_counts=True)
+            open_ = np.flatnonzero((several | (times > 1))[which])
+            bucket = np.searchsorted(borders(buckets), shard.key[open_], "right")
+            order = np.argsort(bucket, kind="stable")  # in order of the text, which packs best
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+            open_ = open_[order]
+            for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                if i < j:
+                    first, size = shard.first[open_[i:j]], shard.size[open_[i:j]]
+                    o = np.searchsorted(shard.starts, first, "right") - 1
+                    take = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    rows.append((b, table["shard"][0].as_py(), short(shard.key[open_[i:j]]).tobytes(), *(squeeze(x.tobytes()) for x in (
+                        shard.doc[o], shard.version[o], np.diff(first - shard.starts[o], prepend=0), size.astype(np.uint8), shard.text[take]))))
+        kinds = [pa.int32(), pa.int32()] + [pa.binary()] * len(PACKED)
+        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["bucket", "shard", *PACKED])
     return run
 
 
@@ -234,46 +280,47 @@ PACKED = ("key", "doc", "version", "at", "size", "text")
 def _compare(table: pa.Table) -> pa.Table:
     expand = zstandard.ZstdDecompressor().decompress
     read = lambda name, kind: np.frombuffer(b"".join(expand(x) for x in table.column(name).to_pylist()), kind)
-    key = np.frombuffer(b"".join(table.column("key").to_pylist()), np.uint32)
+    keys = table.column("key").to_pylist()
+    key, shard = np.frombuffer(b"".join(keys), np.uint32), np.repeat(table["shard"].to_numpy(), [len(k) // 4 for k in keys])
     doc, version, size = read("doc", np.int64), read("version", np.int32), read("size", np.uint8).astype(np.int64)
     at = np.concatenate([np.cumsum(np.frombuffer(expand(x), np.int64)) for x in table.column("at").to_pylist()])
     row, i, j = earlier_spans(key, doc, size, read("text", np.uint8))
-    return pa.table({"doc_id": doc[row], "version": version[row], "i": at[row] + i, "j": at[row] + j})
+    return pa.table({"shard": shard[row], "doc_id": doc[row], "version": version[row], "i": at[row] + i, "j": at[row] + j})
 
 
 def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed for the way to their spans, each with its version."""
+    """Texts compressed for the way to their shard, each with its version."""
     squeeze = zstandard.ZstdCompressor(3).compress
     for batch in batches:
         texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_versions(texts)), pa.array(map(squeeze, texts), pa.binary())],
-                                         ["doc_id", "version", "body"])
-
+        version = np.array([zlib.crc32(t) for t in texts], np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("doc_id"), pa.array(version), pa.array(map(squeeze, texts), pa.binary())],
+                                         ["shard", "doc_id", "version", "body"])
 
-def _versions(texts: list[bytes]) -> np.ndarray:
-    return np.array([zlib.crc32(t) for t in texts], np.uint32).view(np.int32)
 
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(table: pa.Table, spans: pa.Table) -> pa.Table:
+    """Cut the spans out of the texts of a shard."""
     expand = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column("body"), batch.column("spans"), strict=True):
-            data = expand(text.as_py())
-            pairs = sorted((s["i"], s["j"]) for s in spans.as_py() or ())
-            kept, at, removed, n = [], 0, 0, 0
-            end = -1
-            for i, j in pairs:
-                n += i > end
-                if j > at:
-                    kept.append(data[at:i] if i > at else b"")
-                    removed += j - max(i, at)
-                    at = j
-                end = max(end, j)
-            kept.append(data[at:])
-            rows.append((len(data), removed, n, hashlib.sha256(b"".join(kept)).hexdigest()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*rows, strict=True))],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    spans = spans.sort_by([(c, "ascending") for c in ("doc_id", "version", "i", "j")])
+    of_text = {}
+    for doc, version, i, j in zip(*(spans[c].to_pylist() for c in ("doc_id", "version", "i", "j")), strict=True):
+        runs_ = of_text.setdefault((doc, version), [])
+        if runs_ and i <= runs_[-1][1]:
+            runs_[-1][1] = max(runs_[-1][1], j)
+        else:
+            runs_.append([i, j])
+    rows = []
+    for doc, version, body in zip(*(table[c].to_pylist() for c in ("doc_id", "version", "body")), strict=True):
+        data, kept, at = expand(body), hashlib.sha256(), 0
+        cut = of_text.get((doc, version), ())
+        for i, j in cut:
+            kept.update(data[at:i])
+            at = j
+        kept.update(data[at:])
+        rows.append((doc, len(data), sum(j - i for i, j in cut), len(cut), kept.hexdigest()))
+    kinds = [pa.int64()] * 4 + [pa.string()]
+    return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -283,13 +330,20 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     the input; overlaps count. ``n_spans`` counts the maximal removed runs, and ``kept_sha256`` is the digest of the other bytes. Null is
     an empty text. Rows without ``doc_id`` stay whole and remove nothing elsewhere; rows that repeat one don't
     remove each other's bytes.
+
+    The texts are shuffled to their shards once; all three steps that need them read the same shuffle.
     """
-    stage = Stage(docs.sparkSession)
-    texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    total = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    filed = texts.mapInArrow(_file(-(-total // BUCKET_BYTES) or 1), "bucket int, " + ", ".join(f"{c} binary" for c in PACKED))
-    spans = stage.keep(filed.groupBy("bucket").applyInArrow(_compare, "doc_id bigint, version int, i bigint, j bigint"))
-    spans = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("i", "j")).alias("spans"))
-    rows = docs.select("doc_id", "text").mapInArrow(_squeezed, "doc_id bigint, version int, body binary")
-    return rows.join(spans.hint("merge"), ["doc_id", "version"], "left").select("doc_id", "body", "spans") \
-               .mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    find_library(docs.sparkSession)
+    total = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    shards, buckets, hash_buckets = (-(-total // size) or 1 for size in (SHARD_BYTES, BUCKET_BYTES, HASHES_BYTES))
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard")
+    texts = docs.select(shard, F.col("doc_id").cast("bigint").alias("doc_id"), "text") \
+                .mapInArrow(_squeezed, "shard int, doc_id bigint, version int, body binary").repartition(shards, "shard")
+    to_shards = lambda df: df.repartition(shards, "shard").groupBy("shard")
+    hashes = texts.groupBy("shard").applyInArrow(_hashes(hash_buckets), "shard int, bucket int, hashes binary")
+    shared = hashes.groupBy("bucket").applyInArrow(_shared, "shard int, bucket int, n int, bits binary")
+    filed = texts.groupBy("shard").cogroup(to_shards(shared)).applyInArrow(
+        _file(buckets), "bucket int, shard int, " + ", ".join(f"{c} binary" for c in PACKED))
+    spans = filed.groupBy("bucket").applyInArrow(_compare, "shard int, doc_id bigint, version int, i bigint, j bigint")
+    return texts.groupBy("shard").cogroup(to_shards(spans)).applyInArrow(
+        _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
