@@ -133,18 +133,31 @@ def test_bpe_equals_tiktoken_and_decodes(spark):
 
 
 def test_lines_against_every_window(spark):
+    rows = texts() | {60: "\n\n" + prose(8) + "\n\n \n" + prose(9), 61: prose(9) + "\n\n", 62: "}\n" * 49 + prose(110), 63: "}\n" * 49 + prose(111)}
     seen, expected = set(), {}
-    for i, text in sorted(texts().items()):
-        lines, cut = (text or "").split("\n"), set()
-        for k in range(len(lines)):
-            for n in (3, 1) if len(lines[k]) >= 200 else (3,):
-                if k + n <= len(lines):
-                    if (n, *lines[k:k + n]) in seen:
-                        cut |= set(range(k, k + n))
-                    seen.add((n, *lines[k:k + n]))
+    for i, text in sorted(rows.items()):
+        lines = (text or "").split("\n")
+        full, cut = [k for k, x in enumerate(lines) if x.strip()], set()
+        starts = [0, *full[1:], len(lines)]
+        for a in range(len(full)):
+            for b in range(a + 1, min(a + 60, len(full)) + 1):  # a longer run is the union of these
+                run = tuple(lines[k] for k in full[a:b])
+                if sum(len(x.strip()) + 1 for x in run) >= 100:
+                    if run in seen:
+                        cut |= set(range(starts[a], starts[b]))
+                    seen.add(run)
         expected[i] = None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in cut)
-    docs = table(spark)
+    docs = table(spark, rows)
     out = dedup_lines(docs)
     assert out.columns[:len(docs.columns) ] == docs.columns
     assert {r["doc_id"]: r["text"] for r in out.collect()} == expected
-    assert expected[41] == "" and len(expected[44]) < len(texts()[44])
+    assert expected[41] == expected[61] == "" and len(expected[44]) < len(texts()[44]) and expected[63] == rows[63]
+
+
+def test_repeated_lines_count_by_their_characters(spark):
+    passage = prose(1, n=52, per_line=26)
+    assert all(len(x) < 200 for x in passage.split("\n"))
+    brackets = "    )\n  }\n}\n"
+    docs = table(spark, {1: passage, 2: prose(2) + "\n" + passage, 3: brackets + prose(3), 4: brackets + prose(4)})
+    found = {r["doc_id"]: r["text"] for r in dedup_lines(docs).collect()}
+    assert found == {1: passage, 2: prose(2), 3: brackets + prose(3), 4: brackets + prose(4)}
