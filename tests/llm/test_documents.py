@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -46,6 +47,23 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_every_letter_and_label_is_learned(spark):
+    # Made-up languages: "zz" has the most letters and fills the frequent ones, two share a rare script, 120 have one word each.
+    def words(seed, letters, n=60):
+        pick = random.Random(seed)
+        return " ".join(pick.choice(letters) + pick.choice(letters) for _ in range(n))
+
+    many = [chr(0x4E00 + i) for i in range(400)]
+    north, south = ([chr(0x10D0 + i) for i in r] for r in (range(0, 12), range(12, 24)))
+    made = [("zz", words(i, many, 400)) for i in range(8)] + [("north", words(i, north)) for i in range(8)] + [("south", words(i, south, 20)) for i in range(8)]
+    made += [(f"l{k}", words(k, [chr(0x0400 + k % 60), chr(0x0561 + k // 4 % 30), chr(0x05D0 + k % 27)], 30)) for k in range(120)]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(made)], "doc_id bigint, text string, lang string")
+    unseen = spark.createDataFrame([(1000, words(99, north), None), (1001, words(99, south), None), (1002, words(99, many), None)], docs.schema)
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs.union(unseen), F.col("lang").isNotNull()).collect()}
+    assert [found[i] for i in (1000, 1001, 1002)] == ["north", "south", "zz"]
+    assert len(set(found.values())) == 123
+
+
 def test_quality_counts_and_verdict_in_any_order(spark):
     for row in filter_by_rules(table(spark)).collect():
         text = texts()[row["doc_id"]] or ""
