@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridvault.functions.hashing import hash_key
 from gridvault.operators.merge import upsert_changed
 from gridvault.operators.temporal import valid_on
 from gridvault.plans.galaxy import KIND_CODE, GridGalaxy
@@ -108,6 +109,23 @@ def with_late_masters(sources: GridSources, batch: GridSources, known_states: Da
     return batch.replace(**{t: batch[t].unionByName(df.select(*batch[t].columns)) for t, df in earlier.items()})
 
 
+def with_late_types(sources: GridSources, batch: GridSources, prior: dict[str, DataFrame]) -> tuple[GridSources, dict[str, DataFrame]]:
+    """The batch and the written tables, changed so that tickets and work orders of newly delivered types are folded anew.
+
+    Earlier loads dropped their rows of unknown types, and a row can't be folded in behind later ones. So all rows of
+    such a ticket or work order join the batch, and its written details are left out.
+    """
+    events, written = {}, dict(prior)
+    for event, code, kind in (("occurrence", "ticket_number", "occurrence_type"), ("work_order", "order_number", "maintenance_type")):
+        new_types = sources[kind].join(prior[f"hub_{kind}"].select("type_code"), "type_code", "left_anti").select(f"{kind}_id")
+        late = sources[event].join(new_types, f"{kind}_id", "left_semi").select(code).distinct()
+        again = sources[event].join(late, code, "left_semi").select(*batch[event].columns)
+        events[event] = batch[event].join(late, code, "left_anti").select(*batch[event].columns).unionByName(again)
+        sat, key = f"sat_{event}_detail", f"hash_key_{event}"
+        written[sat] = prior[sat].join(late.select(hash_key(code).alias(key)), key, "left_anti").select(*prior[sat].columns)
+    return batch.replace(**events), written
+
+
 def _versions(g: GridGalaxy) -> DataFrame:
     """What facts take from an asset, by period: ``part, hash_key_asset, start_date, end_date, told``."""
     told = ["sk_power_plant", "sk_substation", "sk_transmission_line", "sk_state", "installed_capacity_mw",
@@ -154,10 +172,11 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
         return read_vault_table(spark, vault_dir, name)
 
     late_vault = GridVault(with_late_masters(sources, batch, current("hub_state")), load_ts=load_ts, code_sources=sources)
-    # Hubs and satellites of masters and tickets take only the batch's own change rows; links, readings and snapshots
-    # also take the earlier rows of assets first delivered in this batch.
+    # Hubs and satellites of masters and tickets take the batch's own change rows, and all rows of tickets whose type is
+    # new; links, readings and snapshots also take the earlier rows of assets first delivered in this batch.
     prior = {name: current(name) for name, kind in DAILY_TABLES.items() if kind in ("hub", "type1", "type2")}
-    batch_vault = GridVault(batch, load_ts=load_ts, code_sources=sources, prior=prior)
+    typed_batch, written = with_late_types(sources, batch, prior)
+    batch_vault = GridVault(typed_batch, load_ts=load_ts, code_sources=sources, prior=written)
 
     steps = []
     for source, tables in vault_tables(batch_vault).items():

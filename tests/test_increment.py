@@ -1,5 +1,5 @@
 """A load of history and one daily increment give the same warehouse as one load of everything, over rows made up for
-the test: the batch brings a plant, a substation and a state that earlier rows refer to, renames a state, and changes
+the test: the batch brings a plant, a substation, a state and types that earlier rows refer to, renames a state, and changes
 a capacity from a day in a month that is long written."""
 
 import datetime as dt
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gridvault.plans.galaxy import GridGalaxy
-from gridvault.plans.increment import DAILY_TABLES, EVENT_FACTS, MONTHLY_FACTS, changed_periods, warehouse_daily_increment
+from gridvault.plans.increment import DAILY_TABLES, EVENT_FACTS, MONTHLY_FACTS, changed_periods, warehouse_daily_increment, with_late_types
 from gridvault.plans.runs import DIMENSIONS, grid_galaxy_run, grid_vault_run
 from gridvault.plans.vault import GridVault
 from gridvault.sources.schemas import SOURCE_SCHEMAS
@@ -53,38 +53,52 @@ def substation(i, state, extracted):
                 last_updated=dt.datetime(2025, 11, 1), extracted_at=extracted)
 
 
+def ticket(i, kind, days_before):
+    day = OLD - dt.timedelta(days=days_before)
+    return dict(occurrence_id=i, ticket_number=f"O{i}", occurrence_type_id=kind, start_datetime=DAYS[1], resolved_flag=False,
+                last_updated=day, extracted_at=day, assets=[("plant", 3)])
+
+
 START = dt.datetime(2025, 11, 1)
 TYPES = {"occurrence_type": [dict(occurrence_type_id=1, type_code="T1", category="Outage")],
          "maintenance_type": [dict(maintenance_type_id=1, type_code="M1", category="Repair")]}
+NEW_TYPES = {"occurrence_type": [dict(occurrence_type_id=2, type_code="T2", category="Fire")],
+             "maintenance_type": [dict(maintenance_type_id=2, type_code="M2", category="Paint")]}
 STATES = [dict(state_id=1, state_code="AA", state_name="Alpha"), dict(state_id=2, state_code="BB", state_name="Beta")]
 HISTORY = {**TYPES, **feeds(DAYS, OLD), "grid_state": STATES,
            "plant": [plant(2, 3, START, OLD), plant(3, 2, START, OLD)], "substation": [substation(1, 1, OLD)],
            "transmission_line": [dict(line_id=1, line_code="L1", origin_substation_id=2, destination_substation_id=1,
                                       status="ACTIVE", last_updated=START, extracted_at=OLD)],
            "occurrence": [dict(occurrence_id=1, ticket_number="O1", occurrence_type_id=1, start_datetime=DAYS[1], resolved_flag=True,
-                               last_updated=DAYS[1], extracted_at=OLD, assets=[("plant", 1), ("plant", 3)])]}
-BATCH = {**TYPES, **feeds([TODAY], NEW),
+                               last_updated=DAYS[1], extracted_at=OLD, assets=[("plant", 1), ("plant", 3)]),
+                          ticket(2, 2, 0), ticket(3, 1, 2), ticket(3, 2, 1), ticket(3, 1, 0)],
+           "work_order": [dict(work_order_id=2, order_number="W2", maintenance_type_id=2, scheduled_date=DAYS[1].date(),
+                               last_updated=DAYS[1], extracted_at=OLD, assets=[("plant", 3)])]}
+BATCH = {**{t: rows + NEW_TYPES[t] for t, rows in TYPES.items()}, **feeds([TODAY], NEW),
          "grid_state": [STATES[0], {**STATES[1], "state_name": "Beta Coast"}, dict(state_id=3, state_code="CC", state_name="Gamma")],
          "plant": [plant(1, 1, dt.datetime(2026, 1, 5), NEW), plant(3, 2, dt.datetime(2026, 1, 20), NEW, 200)],
          "substation": [substation(2, 2, NEW)],
          "work_order": [dict(work_order_id=1, order_number="W1", maintenance_type_id=1, scheduled_date=DAYS[2].date(),
                              last_updated=TODAY, extracted_at=NEW, assets=[("substation", 2)])]}
 REFERENCE = ("grid_state", *TYPES)
+EARLIER = {t: rows for t, rows in HISTORY.items() if t not in REFERENCE}
+
+
+def sources(spark, *parts):
+    return GridSources(spark, None, {t: spark.createDataFrame([r for p in parts for r in rows_of(t, p.get(t, []))], s)
+                                     for t, s in SOURCE_SCHEMAS.items()})
 
 
 @pytest.fixture(scope="module")
 def warehouses(spark):
-    def sources(*parts):
-        return GridSources(spark, None, {t: spark.createDataFrame([r for p in parts for r in rows_of(t, p.get(t, []))], s)
-                                         for t, s in SOURCE_SCHEMAS.items()})
-    everything = sources({t: rows for t, rows in HISTORY.items() if t not in REFERENCE}, BATCH)
+    everything = sources(spark, EARLIER, BATCH)
     stepped, whole = (tempfile.mkdtemp(prefix="warehouse-", dir="/tmp") for _ in range(2))
-    for folder, extracts in ((stepped, sources(HISTORY)), (whole, everything)):
+    for folder, extracts in ((stepped, sources(spark, HISTORY)), (whole, everything)):
         v = GridVault(extracts, load_ts=OLD)
         grid_vault_run(v, os.path.join(folder, "vault"))
         grid_galaxy_run(GridGalaxy(v), os.path.join(folder, "galaxy"))
     before = {name: spark.read.parquet(f"{stepped}/galaxy/{name}").checkpoint() for name in DIMENSIONS}
-    audit = warehouse_daily_increment(spark, everything, sources(BATCH), stepped, "daily", load_ts=NEW)
+    audit = warehouse_daily_increment(spark, everything, sources(spark, BATCH), stepped, "daily", load_ts=NEW)
     assert audit.filter("status <> 'SUCCESS'").count() == 0
     return stepped, whole, before
 
@@ -132,6 +146,17 @@ def test_type1_rows_keep_their_load_date_unless_changed(spark, warehouses):
     assert {r.state_name: r.load_date for r in sat.collect()} == {"Alpha": OLD, "Beta Coast": NEW, "Gamma": NEW}
 
 
+def test_details_of_late_types_equal_one_load(spark):
+    everything, history = sources(spark, EARLIER, BATCH), GridVault(sources(spark, HISTORY), load_ts=OLD)
+    prior = {f"hub_{kind}": history.hub(kind) for kind in TYPES}
+    prior |= {f"sat_{name}": getattr(history, name).satellite for name in ("occurrence_detail", "work_order_detail")}
+    batch, written = with_late_types(everything, sources(spark, BATCH), prior)
+    stepped = GridVault(batch, load_ts=NEW, code_sources=everything, prior=written)
+    for name in ("occurrence_detail", "work_order_detail"):
+        want = getattr(GridVault(everything, load_ts=OLD), name).satellite
+        assert rows_of_spark(getattr(stepped, name).satellite.select(*want.columns)) == rows_of_spark(want)
+
+
 def test_only_periods_told_differently_count_as_changed(spark):
     def versions(*rows):
         return spark.createDataFrame([("plant", *r) for r in rows], "part string, hash_key_asset string, start_date date, end_date date, told string")
