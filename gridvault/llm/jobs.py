@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridvault.llm.byte_bpe import encode_documents
+from gridvault.llm.centroids import cluster_vectors
+from gridvault.llm.decontamination import find_passages
 from gridvault.llm.embedding_dedup import embedding_groups
 from gridvault.llm.language_id import identify_languages
+from gridvault.llm.lexical_search import search_documents
 from gridvault.llm.line_dedup import dedup_lines
 from gridvault.llm.mixing import mix_sources
 from gridvault.llm.quality_cascade import filter_by_rules
@@ -70,3 +73,23 @@ def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that stand earlier in the corpus."""
     return dedup_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items: item_id, text."""
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(documents(spark, folder), benchmark(spark, folder))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in a benchmark passage, and in how many items."""
+    return find_passages(documents(spark, folder), benchmark(spark, folder)).drop("item_ids")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three rounds."""
+    return cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
