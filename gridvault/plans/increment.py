@@ -8,7 +8,8 @@ increment exactly once.
 
 A month's facts are written anew if the batch brings readings or snapshots of that month, or if an asset's version
 that is valid in it now reads otherwise: another surrogate key, state or capacity. Assets keep their surrogate keys, so
-all other months stay as they are.
+all other months stay as they are. The facts of tickets and work orders change by event (see
+:mod:`gridvault.plans.event_facts`), which touches only the months that an event leaves or enters.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from gridvault.functions.hashing import hash_key
 from gridvault.operators.merge import upsert_changed
 from gridvault.operators.temporal import valid_on
+from gridvault.plans.event_facts import EVENT_FACTS, changed_events, empty_months, months_after, months_of
 from gridvault.plans.galaxy import KIND_CODE, GridGalaxy
 from gridvault.plans.runs import DIMENSIONS, Step, dim_date_keeping_holidays, run_steps, vault_table, vault_tables, with_month
 from gridvault.plans.stored import StoredVault, read_vault_table
@@ -49,7 +51,8 @@ READING_KEYS = {"sat_gen_reading": ("hash_key_power_plant", "reading_timestamp",
                 "sat_substation_daily_snapshot": ("hash_key_substation", "snapshot_date", "snapshot_month"),
                 "sat_line_daily_snapshot": ("hash_key_transmission_line", "snapshot_date", "snapshot_month")}
 MONTHLY_FACTS = ["fact_energy_generation", "fact_energy_transmission", "fact_power_system_monitoring", "fact_asset_status"]
-EVENT_FACTS = ["fact_grid_occurrence", "fact_maintenance"]
+#: Ids of newly delivered assets that a scan of earlier feeds takes as a filter; more of them are joined instead.
+FILTERED_IDS = 1_000
 
 
 def _merged(name: str, kind: str, batch_vault: GridVault, current: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -91,17 +94,20 @@ def with_late_masters(sources: GridSources, batch: GridSources, known_states: Da
             seen = sources[table].filter(F.col("extracted_at") < F.lit(first_batch)).select(id_col)
             new = batch[table].select(id_col).distinct().join(seen, id_col, "left_anti")
             parts.append(new.select(F.lit(asset_type).alias("asset_type"), F.col(id_col).alias("asset_id")))
-        # Usually a handful of ids; no broadcast hint, so adaptive execution decides from its real size.
         new_ids = reduce(DataFrame.unionByName, parts)
-        earlier["generation_reading"] = sources["generation_reading"].join(
-            new_ids.filter(F.col("asset_type") == "plant").select(F.col("asset_id").alias("plant_id")), "plant_id",
-            "left_semi")
-        for table in ("measurement", "asset_status"):
-            earlier[table] = sources[table].join(new_ids, ["asset_type", "asset_id"], "left_semi")
+        few = new_ids.limit(FILTERED_IDS + 1).collect()
+        if few:  # else every reading so far was of a known asset
+            feeds = {"generation_reading": new_ids.filter(F.col("asset_type") == "plant").select(F.col("asset_id").alias("plant_id")),
+                     "measurement": new_ids, "asset_status": new_ids}
+            for table, ids in feeds.items():
+                rows = sources[table]
+                if len(few) <= FILTERED_IDS:  # lets the scan skip row groups
+                    rows = rows.filter(F.col(ids.columns[-1]).isin(sorted({r.asset_id for r in few})))
+                earlier[table] = rows.join(ids, ids.columns, "left_semi")
         listed = {"occurrence": F.col("assets"), "work_order": F.col("assets"),
                   "transmission_line": F.array(*[F.struct(F.lit("substation").alias("asset_type"), F.col(c).alias("asset_id"))
                                                  for c in ("origin_substation_id", "destination_substation_id")])}
-        for table, assets in listed.items():
+        for table, assets in listed.items() if few else ():
             rows = sources[table].select("*", F.explode(assets).alias("_a")).select(
                 "*", F.col("_a.asset_type").alias("asset_type"), F.col("_a.asset_id").alias("asset_id"))
             rows = rows.join(new_ids, ["asset_type", "asset_id"], "left_semi").drop("_a", "asset_type", "asset_id")
@@ -194,23 +200,38 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     steps.append(Step("stage dim_date", "vault", lambda: {"dim_date": (
         dim_date_keeping_holidays(new, spark.read.parquet(os.path.join(galaxy_dir, "dim_date"))), [])}))
 
-    def touched_months():
+    def use_dimensions(g: GridGalaxy, folder: str) -> None:
+        for name in DIMENSIONS:
+            setattr(g, name, spark.read.parquet(os.path.join(folder, name)))
+
+    def periods():
         use_dimensions(old, galaxy_dir)
         use_dimensions(new, staging)
+        return {"changed_periods": (changed_periods(_versions(old), _versions(new)), [])}
+
+    def touched_months():
         parts = [read_vault_table(spark, staging, name).select(F.col(month).alias("month"))
                  for name, (_, _, month) in READING_KEYS.items()]
         last = spark.read.parquet(os.path.join(staging, "dim_date")).agg(F.max("full_date")).first()[0]
         first_day, last_day = F.trunc("start_date", "month"), F.coalesce("end_date", F.greatest("start_date", F.lit(last)))
         starts = F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 MONTH")))
-        parts.append(changed_periods(_versions(old), _versions(new)).select(starts.alias("month"))
+        parts.append(spark.read.parquet(os.path.join(staging, "changed_periods")).select(starts.alias("month"))
                      .select(F.date_format("month", "yyyy-MM").alias("month")))
         return {"touched_months": (reduce(DataFrame.unionByName, [p.distinct() for p in parts]).distinct(), [])}
 
-    def use_dimensions(g: GridGalaxy, folder: str) -> None:
-        for name in DIMENSIONS:
-            setattr(g, name, spark.read.parquet(os.path.join(folder, name)))
+    def event_months(fact: str) -> list[int]:
+        return [r["sk_month"] for r in spark.read.parquet(os.path.join(staging, "event_months", fact)).collect()]
 
-    steps.append(Step("stage touched_months", "vault", touched_months))
+    def events_after(fact: str):
+        use_dimensions(old, galaxy_dir)
+        use_dimensions(new, staging)
+        changed = new.vault.stage(changed_events(fact, old, new, spark.read.parquet(os.path.join(staging, "changed_periods"))))
+        months = new.vault.stage(months_of(changed))  # at most one row for each month of the calendar
+        rows = months_after(fact, galaxy_dir, new, changed, [r["sk_month"] for r in months.collect()])
+        return {f"event_months/{fact}": (months, []), fact: (rows, ["sk_month"])}
+
+    steps += [Step("stage changed_periods", "vault", periods), Step("stage touched_months", "vault", touched_months)]
+    steps += [Step(f"stage {fact}", "vault", lambda fact=fact: events_after(fact)) for fact in EVENT_FACTS]
     run_steps(spark, steps, staging, run_id, replace_all=True)
 
     publish = Step("publish vault", "staging", lambda: {
@@ -218,6 +239,11 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
         for name in DAILY_TABLES})
     run_steps(spark, [publish], vault_dir, run_id, replace_all=False)
 
+    def staged_fact(fact: str) -> DataFrame:
+        use_dimensions(new, staging)
+        schema = with_month(getattr(new, fact)).schema  # no month may have been staged
+        return spark.read.schema(schema).parquet(os.path.join(staging, fact))
+
     # At most one row for each month of the calendar.
     months = [r["month"] for r in spark.read.parquet(os.path.join(staging, "touched_months")).collect()]
     g = GridGalaxy(StoredVault(spark, vault_dir, months))
@@ -226,11 +252,10 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
              for name in MONTHLY_FACTS]
     dims = Step("publish dimensions", "staging", lambda: {name: (spark.read.parquet(os.path.join(staging, name)), [])
                                                           for name in [*DIMENSIONS, "dim_date"]})
-    run_steps(spark, [*facts, dims], galaxy_dir, run_id, replace_all=False)
-    # Tickets and work orders aren't stored by month, and a new detail can move one to another month.
-    events = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
-              for name in EVENT_FACTS]
-    run_steps(spark, events, galaxy_dir, run_id, replace_all=True)
+    events = [Step(fact, "staging", lambda fact=fact: {fact: (staged_fact(fact), ["sk_month"])},
+                   before_write=lambda frames, fact=fact: empty_months(os.path.join(galaxy_dir, fact), frames[fact], event_months(fact)))
+              for fact in EVENT_FACTS]
+    run_steps(spark, [*facts, *events, dims], galaxy_dir, run_id, replace_all=False)
     audits = [spark.read.parquet(os.path.join(folder, "_audit")).filter(F.col("run_id") == run_id)
               for folder in (staging, vault_dir, galaxy_dir)]
     return reduce(DataFrame.unionByName, audits)

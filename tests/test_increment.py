@@ -59,6 +59,11 @@ def ticket(i, kind, days_before):
                 last_updated=day, extracted_at=day, assets=[("plant", 3)])
 
 
+def outage(i, start, extracted, resolved=False):
+    return dict(occurrence_id=i, ticket_number=f"O{i}", occurrence_type_id=1, start_datetime=start, resolved_flag=resolved,
+                last_updated=extracted - dt.timedelta(hours=1), extracted_at=extracted, assets=[("plant", 3)])
+
+
 START = dt.datetime(2025, 11, 1)
 TYPES = {"occurrence_type": [dict(occurrence_type_id=1, type_code="T1", category="Outage")],
          "maintenance_type": [dict(maintenance_type_id=1, type_code="M1", category="Repair")]}
@@ -71,13 +76,14 @@ HISTORY = {**TYPES, **feeds(DAYS, OLD), "grid_state": STATES,
                                       status="ACTIVE", last_updated=START, extracted_at=OLD)],
            "occurrence": [dict(occurrence_id=1, ticket_number="O1", occurrence_type_id=1, start_datetime=DAYS[1], resolved_flag=True,
                                last_updated=DAYS[1], extracted_at=OLD, assets=[("plant", 1), ("plant", 3)]),
-                          ticket(2, 2, 0), ticket(3, 1, 2), ticket(3, 2, 1), ticket(3, 1, 0)],
+                          ticket(2, 2, 0), ticket(3, 1, 2), ticket(3, 2, 1), ticket(3, 1, 0),
+                          outage(5, START + dt.timedelta(days=9), OLD), outage(6, DAYS[0], OLD)],
            "work_order": [dict(work_order_id=2, order_number="W2", maintenance_type_id=2, scheduled_date=DAYS[1].date(),
                                last_updated=DAYS[1], extracted_at=OLD, assets=[("plant", 3)])]}
 BATCH = {**{t: rows + NEW_TYPES[t] for t, rows in TYPES.items()}, **feeds([TODAY], NEW),
          "grid_state": [STATES[0], {**STATES[1], "state_name": "Beta Coast"}, dict(state_id=3, state_code="CC", state_name="Gamma")],
          "plant": [plant(1, 1, dt.datetime(2026, 1, 5), NEW), plant(3, 2, dt.datetime(2026, 1, 20), NEW, 200)],
-         "substation": [substation(2, 2, NEW)],
+         "substation": [substation(2, 2, NEW)], "occurrence": [outage(6, TODAY, NEW, True)],
          "work_order": [dict(work_order_id=1, order_number="W1", maintenance_type_id=1, scheduled_date=DAYS[2].date(),
                              last_updated=TODAY, extracted_at=NEW, assets=[("substation", 2)])]}
 REFERENCE = ("grid_state", *TYPES)
@@ -89,6 +95,10 @@ def sources(spark, *parts):
                                      for t, s in SOURCE_SCHEMAS.items()})
 
 
+def files_by_month(table):
+    return {month: sorted(os.listdir(f"{table}/{month}")) for month in os.listdir(table) if "=" in month}
+
+
 @pytest.fixture(scope="module")
 def warehouses(spark):
     everything = sources(spark, EARLIER, BATCH)
@@ -98,6 +108,7 @@ def warehouses(spark):
         grid_vault_run(v, os.path.join(folder, "vault"))
         grid_galaxy_run(GridGalaxy(v), os.path.join(folder, "galaxy"))
     before = {name: spark.read.parquet(f"{stepped}/galaxy/{name}").checkpoint() for name in DIMENSIONS}
+    before["months"] = files_by_month(f"{stepped}/galaxy/fact_grid_occurrence")
     audit = warehouse_daily_increment(spark, everything, sources(spark, BATCH), stepped, "daily", load_ts=NEW)
     assert audit.filter("status <> 'SUCCESS'").count() == 0
     return stepped, whole, before
@@ -126,6 +137,17 @@ def test_galaxy_equals_one_load(spark, warehouses, name):
     assert rows and by_name(spark, stepped, name) == rows
 
 
+def test_events_rewrite_only_the_months_they_leave_and_enter(spark, warehouses):
+    """Outage 6 moves from December, where it was alone, to February; the one of November stays as it is."""
+    stepped, _, before = warehouses
+    table = f"{stepped}/galaxy/fact_grid_occurrence"
+    after = files_by_month(table)
+    assert after["sk_month=202511"] == before["months"]["sk_month=202511"]
+    assert after["sk_month=202512"] != before["months"]["sk_month=202512"]
+    found = {r.occurrence_id: r.sk_month for r in spark.read.parquet(table).collect()}
+    assert (found["O5"], found["O6"], 202512 in found.values()) == (202511, 202602, False)
+
+
 def test_vault_equals_one_load(spark, warehouses):
     stepped, whole, _ = warehouses
     for name, kind in DAILY_TABLES.items():
@@ -136,7 +158,8 @@ def test_vault_equals_one_load(spark, warehouses):
 
 def test_written_rows_keep_their_surrogate_keys(spark, warehouses):
     stepped, _, before = warehouses
-    for name, old in before.items():
+    for name in DIMENSIONS:
+        old = before[name]
         ids = [c for c in (name.replace("dim_", "hash_key_"), "start_date", name.replace("dim_", "sk_")) if c in old.columns]
         assert old.select(*ids).exceptAll(spark.read.parquet(f"{stepped}/galaxy/{name}").select(*ids)).count() == 0, name
 
