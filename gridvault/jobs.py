@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridvault.plans import analytics as A
+from gridvault.plans import changes as H
 from gridvault.plans import checks as C
 from gridvault.plans import deliveries as D
 from gridvault.plans import grid_flows as W
@@ -399,6 +400,16 @@ def reject_backdated_changes(spark, path):
     return O.reject_backdated_changes(vault(spark, path))
 
 
+def plant_history_as_known(spark, path):
+    """Each plant's history by day, as known at any moment."""
+    return O.plant_history_as_known(vault(spark, path))
+
+
+def readings_before_incidents(spark, path):
+    """The last reading of each incident's assets before it began."""
+    return O.readings_before_incidents(galaxy(spark, path))
+
+
 # ---- checks -----------------------------------------------------------------------------------
 
 def check_source_rules(spark, path):
@@ -446,7 +457,12 @@ def grid_galaxy_run(spark, path, out: str | None = None, run_id: str = "galaxy",
 
 def load_audit(spark, path):
     """Rows inserted, updated, closed or rejected per vault target over all loads."""
-    return R.load_audit(vault(spark, path))
+    return H.load_audit(vault(spark, path))
+
+
+def vault_change_feed(spark, path):
+    """Rows that each load inserted, updated or closed in the vault."""
+    return H.vault_change_feed(vault(spark, path))
 
 
 def telemetry_stream_upsert(spark, path, state_dir: str | None = None):

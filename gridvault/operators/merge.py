@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -100,11 +100,12 @@ def scd1_changes(batch: DataFrame, key: str, hash_col: str = "hash_diff",
 
 
 class Scd2Result(NamedTuple):
-    """Outcome of a Type 2 fold: the next satellite, the rows it rejected, and action counts."""
+    """Outcome of a Type 2 fold: the next satellite, the rows it rejected, and the change of each version that a load
+    ``inserted``, ``updated`` (overwrote) or ``closed``: the key, ``start_date``, the load and ``action``."""
 
     satellite: DataFrame
     rejects: DataFrame
-    counts: DataFrame
+    changes: DataFrame
 
 
 def fold_scd2(batch: DataFrame, key: str, attrs: Sequence[str], load_order: str,
@@ -127,7 +128,7 @@ def fold_scd2(batch: DataFrame, key: str, attrs: Sequence[str], load_order: str,
     ``existing`` is the satellite so far (``start_date``/``end_date`` columns); its open versions
     seed the fold and its closed history passes through. ``carry`` names extra batch columns that
     rejects report (such as the business key). ``stage`` may materialise the per-key fold state
-    (e.g. ``DataFrame.checkpoint``) so the satellite, rejects and counts read it once.
+    (e.g. ``DataFrame.checkpoint``) so the satellite, rejects and changes read it once.
 
     Each key's change rows are gathered into one array and folded with the built-in ``aggregate``
     higher-order function, so the whole fold is one shuffle on the key and stays in the JVM. An
@@ -164,30 +165,31 @@ def fold_scd2(batch: DataFrame, key: str, attrs: Sequence[str], load_order: str,
     # thousands of Python-to-JVM calls per satellite without changing the plan.
     carry_fields = "".join(f", 'c_{c}', x.c_{c}" for c in carry)
 
-    def state(vs: str, rej: str, ins: str, upd: str, close: str) -> str:
-        return (f"named_struct('vs', {vs}, 'rej', {rej}, 'last_load', x.load, "
-                f"'n_ins', {ins}, 'n_upd', {upd}, 'n_close', {close})")
+    def state(vs: str, log: str = "", rej: str = "acc.rej") -> str:
+        log = f"concat(acc.log, array({log}))" if log else "acc.log"
+        return f"named_struct('vs', {vs}, 'rej', {rej}, 'last_load', x.load, 'log', {log})"
+
+    def did(action: str, start: str = "x.v.start_date") -> str:
+        return f"named_struct('start_date', {start}, 'load', x.load, 'action', '{action}')"
 
     top = "get(acc.vs, size(acc.vs) - 1)"
     reject = (f"named_struct('load', x.load, 'effective_date', x.v.start_date, "
               f"'open_start_date', {top}.start_date{carry_fields})")
-    same = ("acc.rej", "acc.n_ins", "acc.n_upd", "acc.n_close")
     step = f"""(acc, x) -> CASE
-        WHEN x.seed THEN {state('array(x.v)', *same)}
+        WHEN x.seed THEN {state('array(x.v)')}
         WHEN acc.last_load IS NOT NULL AND x.load = acc.last_load THEN acc
-        WHEN size(acc.vs) = 0 THEN {state('array(x.v)', 'acc.rej', 'acc.n_ins + 1', 'acc.n_upd', 'acc.n_close')}
-        WHEN {top}.hash_diff = x.v.hash_diff THEN {state('acc.vs', *same)}
+        WHEN size(acc.vs) = 0 THEN {state('array(x.v)', did('inserted'))}
+        WHEN {top}.hash_diff = x.v.hash_diff THEN {state('acc.vs')}
         WHEN {top}.start_date < x.v.start_date
-          THEN {state('concat(acc.vs, array(x.v))', 'acc.rej', 'acc.n_ins + 1', 'acc.n_upd', 'acc.n_close + 1')}
+          THEN {state('concat(acc.vs, array(x.v))', did('closed', f'{top}.start_date') + ', ' + did('inserted'))}
         WHEN {top}.start_date = x.v.start_date
-          THEN {state('concat(slice(acc.vs, 1, size(acc.vs) - 1), array(x.v))', 'acc.rej', 'acc.n_ins',
-                      'acc.n_upd + 1', 'acc.n_close')}
-        ELSE {state('acc.vs', f'concat(acc.rej, array({reject}))', 'acc.n_ins', 'acc.n_upd', 'acc.n_close')}
+          THEN {state('concat(slice(acc.vs, 1, size(acc.vs) - 1), array(x.v))', did('updated'))}
+        ELSE {state('acc.vs', rej=f'concat(acc.rej, array({reject}))')}
       END"""
     init = (f"named_struct('vs', CAST(array() AS ARRAY<{v_type.simpleString()}>), "
             f"'rej', CAST(array() AS ARRAY<{rej_type.simpleString()}>), "
-            f"'last_load', CAST(NULL AS {x_type['load'].dataType.simpleString()}), "
-            f"'n_ins', 0, 'n_upd', 0, 'n_close', 0)")
+            f"'last_load', CAST(NULL AS {x_type['load'].dataType.simpleString()}), 'log', CAST(array() AS "
+            f"ARRAY<STRUCT<start_date: DATE, load: {x_type['load'].dataType.simpleString()}, action: STRING>>))")
     # Seeds sort first (NULL load), then loads ascending; inside a load the latest change first.
     ordered = """array_sort(xs, (a, b) -> CASE
         WHEN a.seed AND NOT b.seed THEN -1 WHEN b.seed AND NOT a.seed THEN 1
@@ -211,11 +213,8 @@ def fold_scd2(batch: DataFrame, key: str, attrs: Sequence[str], load_order: str,
     rejects = (folded.select(key, F.explode("s.rej").alias("r"))
                      .select(key, F.col("r.load").alias(load_order), "r.effective_date", "r.open_start_date",
                              *[F.col(f"r.c_{c}").alias(c) for c in carry]))
-    counts = (folded.select(F.stack(F.lit(4), F.lit("inserted"), F.col("s.n_ins"), F.lit("updated"), F.col("s.n_upd"),
-                                    F.lit("closed"), F.col("s.n_close"),
-                                    F.lit("rejected"), F.size("s.rej")).alias("action", "n"))
-                    .groupBy("action").agg(F.sum("n").cast("long").alias("rows_affected")))
-    return Scd2Result(versions, rejects, counts)
+    changes = folded.select(key, F.inline("s.log")).withColumnRenamed("load", load_order)
+    return Scd2Result(versions, rejects, changes)
 
 
 def upsert_changed(batch: DataFrame, grain: Sequence[str], values: Sequence[str], order: Sequence[str],
@@ -240,6 +239,21 @@ def upsert_changed(batch: DataFrame, grain: Sequence[str], values: Sequence[str]
                               for c in [*values, load_col]])
 
 
+def upsert_changes(batch: DataFrame, grain: Sequence[str], values: Sequence[str], order: Sequence[str], load: str) -> DataFrame:
+    """What loads of readings, one for each value of ``load``, do to a table that starts empty: ``grain``, ``load`` and
+    ``action``, which is ``inserted`` for the first load that holds a reading and ``updated`` where a later one changes it.
+
+    Of a load's rows for one ``grain`` the greatest ``order`` counts; equal values (NULL equals NULL) are no change. One
+    shuffle by ``grain`` serves both the reduction and the comparison.
+    """
+    by = Window.partitionBy(*grain).orderBy(load)
+    told = F.struct(*_cols(values))
+    best = latest_per_key(batch.repartition(*grain), [*grain, load], order, values)
+    before = F.lag(told).over(by)
+    tagged = best.select(*grain, load, F.when(before.isNull(), "inserted").when(~told.eqNullSafe(before), "updated").alias("action"))
+    return tagged.filter("action IS NOT NULL")
+
+
 def upsert(existing: DataFrame, batch: DataFrame, key: Sequence[str], preserve: Sequence[str] = ()) -> DataFrame:
     """Unconditional upsert on ``key`` (NULL key parts compare equal): batch rows replace existing
     ones, except that ``preserve`` columns keep the existing value (e.g. a surrogate key or a flag

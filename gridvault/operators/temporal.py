@@ -92,3 +92,37 @@ def collapse_versions(df: DataFrame, key: str, tracked: Sequence[str], untracked
     wk = Window.partitionBy(key).orderBy("start_date")
     return grouped.select(key, "start_date", F.lead("start_date").over(wk).alias("end_date"),
                           "last_boundary", *[F.col(f"_last.{c}").alias(c) for c in cols])
+
+
+def last_before(events: DataFrame, feed: DataFrame, keys: Sequence[str], at: str, time: str, order: Sequence[str],
+                values: Sequence[str]) -> DataFrame:
+    """As-of join: ``events`` with the last row of ``feed`` for the same ``keys`` whose ``time`` lies strictly before ``at``.
+
+    Adds ``time`` and ``values`` of that row, NULL if there is none. Of rows with equal ``time`` the greatest ``order``
+    counts. ``events`` should be the smaller table.
+
+    The feed is cut by hour, so that a key with very many rows is spread over many tasks: a first pass keeps the last row
+    of each hour, which is carried on to later hours; only hours that hold an event are then read row by row.
+    """
+    keys, hour = list(keys), F.date_trunc("hour", F.col(time))
+    feed = feed.join(events.select(*keys).distinct(), keys, "left_semi")
+    last = F.struct(time, *order, *values)
+    rows = feed.select(*keys, hour.alias("_hour"), last.alias("_last"))
+    asked = events.select(*keys, F.date_trunc("hour", F.col(at)).alias("_hour")).distinct()
+
+    hourly = rows.groupBy(*keys, "_hour").agg(F.max("_last").alias("_last"))
+    marked = hourly.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True) \
+                   .groupBy(*keys, "_hour").agg(F.max("_last").alias("_last"), F.max("_asked").alias("_asked"))
+    before = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.withColumn("_carried", F.last("_last", ignorenulls=True).over(before)) \
+                    .filter("_asked").select(*keys, "_hour", "_carried")
+
+    # Inside an hour an event sorts before the rows of its own moment.
+    event = F.struct(*events.columns)
+    both = (rows.join(asked, [*keys, "_hour"], "left_semi").withColumn("_at", F.col(f"_last.{time}")).withColumn("_row", F.lit(1))
+                .unionByName(events.select(*keys, F.date_trunc("hour", F.col(at)).alias("_hour"), F.col(at).alias("_at"),
+                                           F.lit(0).alias("_row"), event.alias("_event")), allowMissingColumns=True))
+    inside = Window.partitionBy(*keys, "_hour").orderBy("_at", "_row", "_last").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_inside", F.last("_last", ignorenulls=True).over(inside)).filter("_row = 0")
+    found = found.join(carried, [*keys, "_hour"], "left").withColumn("_found", F.coalesce("_inside", "_carried"))
+    return found.select("_event.*", *[F.col(f"_found.{c}").alias(c) for c in (time, *values)])

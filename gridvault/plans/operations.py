@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridvault.functions.timekeys import minute_floor
+from gridvault.operators.bitemporal import history_as_known
 from gridvault.operators.keys import dense_sequence
 from gridvault.operators.merge import latest_per_key
-from gridvault.operators.temporal import latest_link, valid_on
+from gridvault.operators.temporal import last_before, latest_link, valid_on
 from gridvault.plans.galaxy import GridGalaxy
 from gridvault.plans.vault import MASTER_SATELLITES, GridVault
 
@@ -310,3 +311,34 @@ def reject_backdated_changes(v: GridVault) -> DataFrame:
                                "effective_date", "open_start_date")
         out = r if out is None else out.unionByName(r)
     return out.distinct()
+
+
+def plant_history_as_known(v: GridVault) -> DataFrame:
+    """Capacity, operator and status of each plant by day, as known at any moment; late changes take their place."""
+    rows = v.src("plant").withColumnRenamed("installed_capacity", "installed_capacity_mw")
+    return history_as_known(rows, "plant_code", ["installed_capacity_mw", "operator_name", "status"]).select(
+        "plant_code", "start_date", "end_date", "installed_capacity_mw", "operator_name", "status", "known_from", "known_to")
+
+
+def readings_before_incidents(g: GridGalaxy) -> DataFrame:
+    """For each asset of each ticket, its last reading before the incident began; NULLs if it has none.
+
+    Readings are taken from the feeds: of the deliveries for one timestamp the last counts, as in the vault.
+    """
+    v = g.vault
+    none = F.lit(None)
+    gen = v.src("generation_reading").select(
+        F.lit("plant").alias("asset_type"), F.col("plant_id").alias("asset_id"), "reading_timestamp", "received_at",
+        F.col("reading_id").alias("delivery"), F.col("generation_output_mw").alias("value_mw"),
+        none.cast("decimal(6,2)").alias("frequency_hz"), none.cast("decimal(6,1)").alias("voltage_kv"))
+    value = F.when(F.col("asset_type") == "substation", F.col("system_load_mw")).otherwise(F.col("power_flow_mw"))
+    tel = v.src("measurement").filter(F.col("asset_type").isin("substation", "transmission_line")).select(
+        "asset_type", "asset_id", "reading_timestamp", "received_at", F.col("measurement_id").alias("delivery"),
+        value.alias("value_mw"), "frequency_hz", "voltage_kv")
+    tickets = (v.occurrence_asset_links.select("hash_key_occurrence", "asset_kind", "hash_key_asset")
+                .join(g.latest_occurrence_detail.select("hash_key_occurrence", "start_datetime"), "hash_key_occurrence")
+                .join(v.asset_codes.select("asset_type", "asset_id", "asset_kind", "hash_key_asset"), ["asset_kind", "hash_key_asset"]))
+    found = last_before(v.stage(tickets), gen.unionByName(tel), ["asset_type", "asset_id"], "start_datetime", "reading_timestamp",
+                        ["received_at", "delivery"], ["value_mw", "frequency_hz", "voltage_kv"])
+    return found.select("hash_key_occurrence", "asset_kind", "hash_key_asset", "start_datetime", "reading_timestamp", "value_mw",
+                        "frequency_hz", "voltage_kv")

@@ -86,9 +86,7 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], out: str, run_id: str,
                 step.before_write({k: v[0] for k, v in targets.items()})
             rows = 0
             for table, (df, partition_by) in targets.items():
-                write_table(df, os.path.join(out, table), partition_by, replace_all=replace_all)
-                # Read back with the frame's schema: an empty partitioned table has no files to infer from.
-                rows += spark.read.schema(df.schema).parquet(os.path.join(out, table)).count()
+                rows += write_table(df, os.path.join(out, table), partition_by, replace_all=replace_all)
             status, message = "SUCCESS", None
         except Exception as err:
             rows, status = None, "FAILED"
@@ -206,28 +204,6 @@ def grid_vault_run(v: GridVault, out: str, run_id: str = "vault") -> DataFrame:
     return run_steps(v.spark, steps, out, run_id)
 
 
-def load_audit(v: GridVault) -> DataFrame:
-    """Rows each vault target gained or changed over all loads from an empty vault: ``inserted``
-    (new rows), ``updated`` (overwritten in place), ``closed`` (end date set) and ``rejected``.
-    Only non-zero counts are reported; inserted equals the table's final row count."""
-    parts = []
-    folds = {n: v.master_satellite(n) for n in MASTER_SATELLITES}
-    folds["sat_occurrence_detail"] = v.occurrence_detail
-    folds["sat_work_order_detail"] = v.work_order_detail
-    for tables in vault_tables(v).values():
-        for t in tables:
-            if t in folds:
-                parts.append(folds[t].counts.select(F.lit(t).alias("target"), "action", "rows_affected"))
-            else:
-                df, _ = vault_table(v, t)
-                parts.append(df.agg(F.count(F.lit(1)).alias("rows_affected"))
-                               .select(F.lit(t).alias("target"), F.lit("inserted").alias("action"), "rows_affected"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("rows_affected") > 0)
-
-
 # ---- stage two --------------------------------------------------------------------------------
 
 DIMENSIONS = ["dim_state", "dim_occurrence_type", "dim_maintenance_type", "dim_power_plant", "dim_substation",

@@ -1,57 +1,3 @@
--- needs: load_ts pp_attr pp_status sub_attr sub_status line_attr line_status occ_detail wo_detail state_links line_links event_links readings snapshots
-SELECT target, action, rows_affected FROM (
-  SELECT 'hub_state' AS target, 'inserted' AS action, count(DISTINCT state_code) AS rows_affected FROM grid_state
-  UNION ALL SELECT 'hub_occurrence_type', 'inserted', count(DISTINCT type_code) FROM occurrence_type
-  UNION ALL SELECT 'hub_maintenance_type', 'inserted', count(DISTINCT type_code) FROM maintenance_type
-  UNION ALL SELECT 'hub_power_plant', 'inserted', count(DISTINCT plant_code) FROM plant
-  UNION ALL SELECT 'hub_substation', 'inserted', count(DISTINCT substation_code) FROM substation
-  UNION ALL SELECT 'hub_transmission_line', 'inserted', count(DISTINCT line_code) FROM transmission_line
-  UNION ALL SELECT 'hub_occurrence', 'inserted', count(DISTINCT ticket_number) FROM occurrence
-  UNION ALL SELECT 'hub_work_order', 'inserted', count(DISTINCT order_number) FROM work_order
-  UNION ALL SELECT 'sat_state_attributes', 'inserted', count(*) FROM grid_state
-  UNION ALL SELECT 'sat_occurrence_type_attributes', 'inserted', count(*) FROM occurrence_type
-  UNION ALL SELECT 'sat_maintenance_type_attributes', 'inserted', count(*) FROM maintenance_type
-  UNION ALL SELECT 'sat_power_plant_attributes', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM pp_attr_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM pp_attr_fold)
-  UNION ALL SELECT 'sat_power_plant_status', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM pp_status_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM pp_status_fold)
-  UNION ALL SELECT 'sat_substation_attributes', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM sub_attr_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM sub_attr_fold)
-  UNION ALL SELECT 'sat_substation_status', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM sub_status_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM sub_status_fold)
-  UNION ALL SELECT 'sat_line_attributes', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM line_attr_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM line_attr_fold)
-  UNION ALL SELECT 'sat_line_status', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM line_status_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM line_status_fold)
-  UNION ALL SELECT 'sat_occurrence_detail', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM occ_detail_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM occ_detail_fold)
-  UNION ALL SELECT 'sat_work_order_detail', a, n FROM (
-    SELECT CASE action WHEN 'insert' THEN 'inserted' WHEN 'overwrite' THEN 'updated' ELSE 'rejected' END AS a, count(*) AS n
-    FROM wo_detail_fold WHERE action <> 'noop' GROUP BY 1
-    UNION ALL SELECT 'closed', count(*) FILTER (WHERE action = 'insert' AND i > 1 AND prior_start IS NOT NULL) FROM wo_detail_fold)
-  UNION ALL SELECT 'link_power_plant_state', 'inserted', count(*) FROM state_links WHERE link_kind = 'power_plant_state'
-  UNION ALL SELECT 'link_substation_state', 'inserted', count(*) FROM state_links WHERE link_kind = 'substation_state'
-  UNION ALL SELECT 'link_transmission_line_substation', 'inserted', count(*) FROM line_links
-  UNION ALL SELECT 'link_occurrence_' || asset_kind, 'inserted', count(*) FROM occ_links GROUP BY asset_kind
-  UNION ALL SELECT 'link_work_order_' || asset_kind, 'inserted', count(*) FROM wo_links GROUP BY asset_kind
-  UNION ALL SELECT 'sat_gen_reading', 'inserted', count(*) FROM gen_sat
-  UNION ALL SELECT 'sat_substation_measurement', 'inserted', count(*) FROM tel_sat WHERE asset_kind = 'substation'
-  UNION ALL SELECT 'sat_line_measurement', 'inserted', count(*) FROM tel_sat WHERE asset_kind = 'transmission_line'
-  UNION ALL SELECT 'sat_power_plant_daily_snapshot', 'inserted', count(*) FROM snapshots WHERE asset_kind = 'power_plant'
-  UNION ALL SELECT 'sat_substation_daily_snapshot', 'inserted', count(*) FROM snapshots WHERE asset_kind = 'substation'
-  UNION ALL SELECT 'sat_line_daily_snapshot', 'inserted', count(*) FROM snapshots WHERE asset_kind = 'transmission_line')
-WHERE rows_affected > 0
+-- needs: vault_changes
+SELECT target, action, count(*) AS rows_affected FROM vault_changes GROUP BY ALL
+UNION ALL SELECT target, 'rejected', count(*) FROM fold_steps WHERE action = 'reject' GROUP BY ALL

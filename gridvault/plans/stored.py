@@ -62,7 +62,7 @@ class StoredVault(GridVault):
         return self.table(f"sat_{kind}_type_attributes")
 
     def master_satellite(self, name: str) -> Scd2Result:
-        """The satellite as written; what its loads rejected or counted isn't part of it."""
+        """The satellite as written; what its loads rejected or changed isn't part of it."""
         return Scd2Result(self.table(name), None, None)
 
     @cached_property

@@ -211,7 +211,7 @@ class GridVault:
         res = fold_scd2(staged, key, attrs, load_order="extracted_at", effective="_eff", updated="last_updated",
                         carry=[code], stage=self.stage, existing=prior)
         sat = res.satellite.withColumn("record_source", F.lit(self.record_source))
-        return Scd2Result(sat, res.rejects, res.counts)
+        return Scd2Result(sat, res.rejects, res.changes)
 
     def master_satellite(self, name: str) -> Scd2Result:
         """One of the six master Type 2 satellites (see :data:`MASTER_SATELLITES`)."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridvault.sources.schemas import SOURCE_SCHEMAS
@@ -62,8 +62,8 @@ def read_sources(spark: SparkSession, path: str) -> GridSources:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                sort_within: Sequence[str] = (), replace_all: bool = False) -> None:
-    """Persist a load's result as Parquet.
+                sort_within: Sequence[str] = (), replace_all: bool = False) -> int:
+    """Persist a load's result as Parquet; returns the number of rows, counted while they are written.
 
     With ``partition_by`` and mode ``overwrite`` only the partitions present in ``df`` are replaced
     (dynamic partition overwrite), which is how a daily run rewrites just the touched months;
@@ -76,9 +76,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer_df = df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
     if sort_within:
         writer_df = writer_df.sortWithinPartitions(*sort_within)
-    writer = writer_df.write.mode(mode)
+    seen = Observation()
+    writer = writer_df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return seen.get.get("rows", 0)  # an empty table may be planned without a count

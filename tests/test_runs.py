@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gridvault import jobs
 from gridvault.operators.calendar import apply_holidays
-from gridvault.plans.runs import Step, grid_galaxy_run, grid_vault_run, load_audit, read_audit, run_steps
+from gridvault.plans.changes import load_audit
+from gridvault.plans.runs import Step, grid_galaxy_run, grid_vault_run, read_audit, run_steps
 
 
 def test_vault_run_writes_all_tables_and_restarts(spark, data_dir):
