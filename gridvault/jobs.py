@@ -28,6 +28,7 @@ from gridvault.plans.galaxy import HORIZON_END, HORIZON_START, GridGalaxy
 from gridvault.plans.vault import GridVault
 from gridvault.session import work_dir
 from gridvault.sources.tables import read_sources, write_table
+from gridvault.streaming import changes as SC
 from gridvault.streaming import feeds as S
 
 # Minutes between a plant's readings, used to turn summed MW into MWh.
@@ -475,6 +476,11 @@ def master_change_stream(spark, path, state_dir: str | None = None):
     return S.master_change_stream(spark, path, state_dir)
 
 
+def asset_ticket_change_stream(spark, path, state_dir: str | None = None):
+    """The satellites of substations, lines, tickets and work orders kept current from their change streams."""
+    return SC.asset_ticket_change_stream(spark, path, state_dir)
+
+
 def windowed_frequency_stream(spark, path, state_dir: str | None = None):
     """Fifteen-minute substation frequency statistics from the telemetry stream."""
     return S.windowed_frequency_stream(spark, path, state_dir=state_dir)
