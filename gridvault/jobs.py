@@ -22,6 +22,7 @@ from gridvault.plans import changes as H
 from gridvault.plans import checks as C
 from gridvault.plans import deliveries as D
 from gridvault.plans import grid_flows as W
+from gridvault.plans import monitoring as M
 from gridvault.plans import operations as O
 from gridvault.plans import runs as R
 from gridvault.plans.galaxy import HORIZON_END, HORIZON_START, GridGalaxy
@@ -411,6 +412,21 @@ def readings_before_incidents(spark, path):
     return O.readings_before_incidents(galaxy(spark, path))
 
 
+def area_frequency_report(spark, path, out: str | None = None):
+    """Weekly and monthly frequency per control area, from daily summaries written to ``out``."""
+    return M.area_frequency_report(galaxy(spark, path), out or work_dir(spark, "area_frequency_report"))
+
+
+def peak_open_outages(spark, path):
+    """The most outages open at once in each state, and when."""
+    return M.peak_open_outages(galaxy(spark, path))
+
+
+def frequency_drift(spark, path, slack: str = "0.02", limit: str = "0.1", alarm: str = "0.2"):
+    """Lasting drifts of substations' frequency."""
+    return M.frequency_drift(vault(spark, path), slack=slack, limit=limit, alarm=alarm)
+
+
 # ---- checks -----------------------------------------------------------------------------------
 
 def check_source_rules(spark, path):
