@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridvault.llm.byte_bpe import encode_documents
-from gridvault.llm.jobs import documents, held_out
+from gridvault.llm.jobs import documents
 from gridvault.llm.language_id import UNDETERMINED, identify_languages
 from gridvault.llm.line_dedup import dedup_lines
 from gridvault.llm.mixing import mix_sources
@@ -14,10 +14,19 @@ from gridvault.llm.simhash_dedup import simhash_groups
 from gridvault.llm.staging import Stage
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without text or without any letter."""
-    found = identify_languages(docs, ~held_out()).filter(F.col("lang_pred") != UNDETERMINED)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Write the identified language where ``lang`` is null, and drop documents without any letter.
+
+    Without a single labelled document no language can be learned; then ``lang`` stays null and only texts without a letter go.
+    Whole rows pass through the operator, so null and repeated ids are kept apart.
+    """
+    places = [f"c{i}" for i in range(len(docs.columns))]
+    rows = docs.select(F.struct(*[docs[c].alias(p) for c, p in zip(docs.columns, places, strict=True)]).alias("doc_id"), "text", "lang")
+    found = identify_languages(rows, F.lit(True)).filter(
+        (F.col("lang_pred") != UNDETERMINED) | F.coalesce(F.col("doc_id")[places[docs.columns.index("text")]].rlike(r"\p{L}"), F.lit(False)))
+    named = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
+    return found.select(*[(F.coalesce(F.col("doc_id")[p], named) if c == "lang" else F.col("doc_id")[p]).alias(c)
+                          for c, p in zip(docs.columns, places, strict=True)])
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +35,15 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
-    kept = simhash_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each SimHash group; rows without an id stay only in groups without any.
+
+    Rows are told apart by a number of their own, so each group keeps exactly one row, whatever ids are null or repeated.
+    """
+    rows = Stage(spark).keep(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min_by("row", first).alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", name_languages),
     ("line dedup", cut_repeated_lines),
     ("SimHash near-dedup", keep_one_of_each_group),
     ("mixing", mix_to_weights),
