@@ -125,11 +125,12 @@ def check_duplicate_keys(sources: GridSources) -> DataFrame:
     for table, key, per_extract in DUPLICATE_KEYS:
         df = sources[table]
         ext = F.col("extracted_at") if per_extract else F.lit(None).cast("timestamp_ntz")
-        row = F.struct(*df.columns)
-        agg = (df.select(key_text(key).alias("key_text"), ext.alias("extracted_at"), row.alias("_row"))
-                 .groupBy("key_text", "extracted_at")
-                 .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("_row").alias("n_distinct_rows"))
-                 .filter(F.col("n_rows") > 1))
+        keyed = df.select(key_text(key).alias("key_text"), ext.alias("extracted_at"), F.struct(*df.columns).alias("_row"))
+        # Few keys repeat, so only their whole rows are compared; the first pass reads and shuffles keys alone.
+        repeated = keyed.groupBy("key_text", "extracted_at").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+        same = [F.col(f"k.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("key_text", "extracted_at")]
+        agg = (keyed.alias("k").join(repeated.alias("r"), same[0] & same[1]).select("r.*", "_row")
+                    .groupBy("key_text", "extracted_at", "n_rows").agg(F.countDistinct("_row").alias("n_distinct_rows")))
         agg = agg.select(F.lit(table).alias("table_name"), "key_text", "extracted_at", "n_rows", "n_distinct_rows")
         out = agg if out is None else out.unionByName(agg)
     return out

@@ -15,10 +15,10 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridvault.functions.timekeys import date_key, minute_floor, minute_of_day
+from gridvault.functions.timekeys import date_key, minute_of_day
 from gridvault.operators.calendar import calendar_attributes, date_series, junk_flags, junk_key, time_of_day
 from gridvault.operators.keys import surrogate_keys
 from gridvault.operators.merge import latest_per_key
@@ -250,13 +250,14 @@ class GridGalaxy:
     @cached_property
     def fact_energy_generation(self) -> DataFrame:
         """Readings by plant and minute; fails if two readings share both."""
-        j = self.attach_versions(self.generation_rows(), "_d", kinds=("power_plant",))
+        rows = self.vault.generation_by_minute().withColumnRenamed("hash_key_power_plant", "hash_key_asset")
+        rows = rows.withColumn("asset_kind", F.lit("power_plant")).withColumn("_d", F.to_date("reading_timestamp"))
+        j = self.attach_versions(rows, "_d", kinds=("power_plant",))
         cap = F.col("installed_capacity_mw")
         factor = F.when((cap != 0) & F.col("generation_output_mw").isNotNull(),
                         F.round(F.col("generation_output_mw") * F.lit(100) / cap, 4)).cast("decimal(7,4)")
-        grain = Window.partitionBy("sk_power_plant", minute_floor("reading_timestamp"))
         shared = F.raise_error(F.lit("two generation readings share plant and minute")).cast("int")
-        date = F.when(F.count(F.lit(1)).over(grain) > 1, shared).otherwise(date_key("reading_timestamp"))
+        date = F.when(F.col("in_minute") > 1, shared).otherwise(date_key("reading_timestamp"))
         return j.select(date.alias("sk_date"),
                         minute_of_day("reading_timestamp").alias("sk_time_of_day"), "sk_power_plant", "sk_state",
                         "generation_output_mw", "available_capacity_mw", factor.alias("capacity_factor_pct"))

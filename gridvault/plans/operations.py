@@ -43,14 +43,18 @@ def asset_event_timeline(g: GridGalaxy) -> DataFrame:
 
 def latest_reading_per_asset(v: GridVault) -> DataFrame:
     """Each asset's latest reading (a value in MW and the frequency) with its current status."""
-    gen = v.sat_gen_reading.select(F.lit("power_plant").alias("asset_kind"),
-                                   F.col("hash_key_power_plant").alias("hash_key_asset"), "reading_timestamp",
-                                   F.col("generation_output_mw").alias("value_mw"),
-                                   F.lit(None).cast("decimal(6,2)").alias("frequency_hz"))
-    tel = v.telemetry.select("asset_kind", "hash_key_asset", "reading_timestamp",
-                             F.when(F.col("asset_kind") == "substation", F.col("system_load_mw"))
-                              .otherwise(F.col("power_flow_mw")).alias("value_mw"), "frequency_hz")
-    latest = latest_per_key(gen.unionByName(tel), ["asset_kind", "hash_key_asset"], ["reading_timestamp"])
+    # One aggregate per asset straight from the feeds: a task sends one row per asset, the last delivery of its last reading.
+    gen = latest_per_key(v.src("generation_reading"), ["plant_id"], ["reading_timestamp", "received_at", "reading_id"],
+                         ["reading_timestamp", "generation_output_mw"])
+    gen = gen.select(F.lit("plant").alias("asset_type"), F.col("plant_id").alias("asset_id"), "reading_timestamp",
+                     F.col("generation_output_mw").alias("value_mw"), F.lit(None).cast("decimal(6,2)").alias("frequency_hz"))
+    feed = v.src("measurement").filter(F.col("asset_type").isin("substation", "transmission_line"))
+    tel = latest_per_key(feed, ["asset_type", "asset_id"], ["reading_timestamp", "received_at", "measurement_id"],
+                         ["reading_timestamp", "system_load_mw", "power_flow_mw", "frequency_hz"])
+    value = F.when(F.col("asset_type") == "substation", F.col("system_load_mw")).otherwise(F.col("power_flow_mw"))
+    tel = tel.select("asset_type", "asset_id", "reading_timestamp", value.alias("value_mw"), "frequency_hz")
+    latest = gen.unionByName(tel).join(v.asset_codes.select("asset_type", "asset_id", "asset_kind", "hash_key_asset"),
+                                       ["asset_type", "asset_id"])
     status = []
     for kind, sat in (("power_plant", "sat_power_plant_status"), ("substation", "sat_substation_status"),
                       ("transmission_line", "sat_line_status")):
@@ -142,16 +146,19 @@ def pit_table(v: GridVault, first: dt.date | None = None, last: dt.date | None =
 def fill_reading_gaps(v: GridVault, step_minutes: int = 30) -> DataFrame:
     """Missing readings between consecutive plant readings more than one step apart, with values
     interpolated linearly (rounded half up to 2 places; NULL if a neighbour is NULL)."""
-    g = v.sat_gen_reading
-    w = Window.partitionBy("hash_key_power_plant").orderBy("reading_timestamp")
+    plant, day = "hash_key_power_plant", F.to_date("reading_timestamp").alias("day")
+    row = F.struct(F.col("reading_timestamp").alias("t"), F.col("generation_output_mw").alias("o"), F.col("available_capacity_mw").alias("a"))
+    rows = v.sat_gen_reading.select(plant, day, row.alias("r"))
+    # Within a day the next reading is a window away; a day's last one takes the first of the plant's next day with readings.
+    within = Window.partitionBy(plant, "day").orderBy("r.t")
+    firsts = rows.groupBy(plant, "day").agg(F.min("r").alias("first"))
+    firsts = firsts.select(plant, "day", F.lead("first").over(Window.partitionBy(plant).orderBy("day")).alias("later"))
     step = F.expr(f"INTERVAL {int(step_minutes)} MINUTES")
-    pairs = (g.select("hash_key_power_plant", F.col("reading_timestamp").alias("t1"),
-                      F.col("generation_output_mw").alias("o1"), F.col("available_capacity_mw").alias("a1"),
-                      F.lead("reading_timestamp").over(w).alias("t2"),
-                      F.lead("generation_output_mw").over(w).alias("o2"),
-                      F.lead("available_capacity_mw").over(w).alias("a2"))
-               .filter(F.col("t2").isNotNull()
-                       & (F.timestamp_diff("MICROSECOND", F.col("t1"), F.col("t2")) > step_minutes * 60_000_000)))
+    pairs = rows.withColumn("next", F.lead("r").over(within)).join(firsts, [plant, "day"]).withColumn("next", F.coalesce("next", "later"))
+    pairs = (pairs.select(plant, F.col("r.t").alias("t1"), F.col("r.o").alias("o1"), F.col("r.a").alias("a1"),
+                          F.col("next.t").alias("t2"), F.col("next.o").alias("o2"), F.col("next.a").alias("a2"))
+                  .filter(F.col("t2").isNotNull()
+                          & (F.timestamp_diff("MICROSECOND", F.col("t1"), F.col("t2")) > step_minutes * 60_000_000)))
     filled = pairs.withColumn("reading_timestamp", F.explode(F.sequence(F.col("t1") + step, F.col("t2"), step)))
     filled = filled.filter(F.col("reading_timestamp") < F.col("t2"))
     num = F.timestamp_diff("MICROSECOND", F.col("t1"), F.col("reading_timestamp")).cast("decimal(20,0)")

@@ -208,7 +208,6 @@ def grid_vault_run(v: GridVault, out: str, run_id: str = "vault") -> DataFrame:
 
 DIMENSIONS = ["dim_state", "dim_occurrence_type", "dim_maintenance_type", "dim_power_plant", "dim_substation",
               "dim_transmission_line"]
-FACT_GRAINS = {"fact_energy_generation": ["sk_date", "sk_time_of_day", "sk_power_plant"]}
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -216,14 +215,6 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("sk_month", (F.col("sk_date") / 100).cast("int"))
 
 
-def _require_unique(name: str, grain: list[str]):
-    def check(frames: dict[str, DataFrame]) -> None:
-        dup = frames[name].groupBy(*grain).count().filter(F.col("count") > 1).limit(1).collect()
-        if dup:
-            raise ValueError(f"{name}: grain {grain} is not unique, e.g. {dup[0].asDict()}")
-    return check
-
-
 def dim_date_keeping_holidays(g: GridGalaxy, existing: DataFrame | None) -> DataFrame:
     """The calendar, keeping the holiday flags a previous load set (an upsert that preserves them)."""
     fresh = g.dim_date
@@ -254,8 +245,7 @@ def grid_galaxy_run(g: GridGalaxy, out: str, run_id: str = "galaxy") -> DataFram
         Step("dim_substation", "vault", lambda: {"dim_substation": (g.dim_substation, [])}),
         Step("dim_transmission_line", "vault", lambda: {"dim_transmission_line": (g.dim_transmission_line, [])}),
         Step("fact_energy_generation", "vault",
-             lambda: {"fact_energy_generation": (with_month(g.fact_energy_generation), ["sk_month"])},
-             before_write=_require_unique("fact_energy_generation", FACT_GRAINS["fact_energy_generation"])),
+             lambda: {"fact_energy_generation": (with_month(g.fact_energy_generation), ["sk_month"])}),
         Step("fact_energy_transmission", "vault",
              lambda: {"fact_energy_transmission": (with_month(g.fact_energy_transmission), ["sk_month"])}),
         Step("fact_power_system_monitoring", "vault",

@@ -7,7 +7,7 @@ import os
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridvault.functions.timekeys import minute_floor
@@ -92,6 +92,10 @@ class StoredVault(GridVault):
     def sat_gen_reading(self) -> DataFrame:
         return self.table("sat_gen_reading")
 
+    def generation_by_minute(self) -> DataFrame:
+        minute = Window.partitionBy("hash_key_power_plant", minute_floor("reading_timestamp"))
+        return self.sat_gen_reading.withColumn("in_minute", F.count(F.lit(1)).over(minute))
+
     def sat_measurement(self, kind: str) -> DataFrame:
         return self.table("sat_substation_measurement" if kind == "substation" else "sat_line_measurement")
 

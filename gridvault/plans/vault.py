@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridvault.functions.hashing import hash_diff, hash_key, link_key
@@ -330,6 +330,17 @@ class GridVault:
         return self._lineage(out.select("hash_key_power_plant", "reading_timestamp", "generation_output_mw",
                                         "available_capacity_mw"))
 
+    def generation_by_minute(self) -> DataFrame:
+        """The plant reading satellite with ``in_minute``, the readings that a plant has in the same minute.
+
+        The feed is shuffled by plant and minute once; corrections and the count share that."""
+        feed = self.src("generation_reading").withColumn("_minute", minute_floor("reading_timestamp")).repartition("plant_id", "_minute")
+        best = latest_per_key(feed, ["plant_id", "_minute", "reading_timestamp"], ["received_at", "reading_id"],
+                              ["generation_output_mw", "available_capacity_mw"])
+        counted = best.withColumn("in_minute", F.count(F.lit(1)).over(Window.partitionBy("plant_id", "_minute")))
+        return counted.join(self.codes("power_plant").select("plant_id", "hash_key_power_plant"), "plant_id").select(
+            "hash_key_power_plant", "reading_timestamp", "generation_output_mw", "available_capacity_mw", "in_minute")
+
     MEASURES = {"substation": ["frequency_hz", "voltage_kv", "system_load_mw", "reliability_index"],
                 "transmission_line": ["power_flow_mw", "losses_mw", "frequency_hz", "voltage_kv"]}
 

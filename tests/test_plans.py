@@ -44,6 +44,33 @@ def test_monitoring_fact_prunes_measurement_columns(spark, data_dir):
         assert "power_flow_mw" not in schema and "losses_mw" not in schema
 
 
+def _nodes(plan, kind, *parts):
+    """The plan's nodes of one kind whose arguments name all ``parts``."""
+    return [b for b in plan.split("\n\n") if re.match(rf"\(\d+\) {kind}\n", b.strip()) and all(p in b.split("Arguments")[-1] for p in parts)]
+
+
+def test_generation_fact_shuffles_its_feed_once(spark, data_dir):
+    plan = _plan(jobs.fact_energy_generation(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(_nodes(plan, "Exchange", "hashpartitioning(plant_id", "_minute")) == 1
+    assert not _nodes(plan, "Exchange", "sk_power_plant")
+
+
+def test_latest_readings_are_reduced_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.latest_reading_per_asset(spark, os.path.join(data_dir, "sf0.001")))
+    assert not _nodes(plan, "Exchange", "hashpartitioning", "reading_timestamp")
+
+
+def test_gaps_are_sought_day_by_day(spark, data_dir):
+    plan = _plan(jobs.fill_reading_gaps(spark, os.path.join(data_dir, "sf0.001")))
+    assert all("day" in b.split("Arguments")[-1] for b in _nodes(plan, "Window"))
+
+
+def test_duplicate_keys_are_found_on_keys_alone(spark, data_dir):
+    plan = _plan(jobs.check_duplicate_keys(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [b for b in plan.split("\n\n") if "Scan parquet" in b and "measurement.parquet" in b]
+    assert any("frequency_hz" not in b for b in scans)
+
+
 @pytest.mark.parametrize("name, feed, unused", [("vault_generation_readings", "generation_reading", "state_id"),
                                                 ("vault_substation_measurements", "measurement", "power_flow_mw"),
                                                 ("vault_line_measurements", "measurement", "system_load_mw")])
