@@ -25,8 +25,9 @@ def slices(batch: pa.RecordBatch, column: str, most: int = CALL_BYTES) -> Iterat
             yield batch.slice(i, j - i)
 
 
-def map_texts(docs: DataFrame, columns: Callable[[], Callable[[list[str | None]], Sequence]], schema: str) -> DataFrame:
-    """Return ``doc_id`` as it is, and the columns of ``schema`` computed from ``text``.
+def map_texts(docs: DataFrame, columns: Callable[[], Callable[[list[str | None]], Sequence]], schema: str,
+              with_text: bool = False) -> DataFrame:
+    """Return ``doc_id`` as it is, and the columns of ``schema`` computed from ``text``; last ``text`` itself if ``with_text``.
 
     ``columns()`` is called once in each task and returns the function from a list of texts to the arrays.
     """
@@ -35,8 +36,9 @@ def map_texts(docs: DataFrame, columns: Callable[[], Callable[[list[str | None]]
         for batch in batches:
             for part in slices(batch, "text"):
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in of(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *arrays], names)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *arrays, *[part.column("text")] * with_text], names)
 
     find_library(docs.sparkSession)
+    schema += ", text string" * with_text
     names = ["doc_id", *(c.split()[0] for c in schema.split(", "))]
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")

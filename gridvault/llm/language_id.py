@@ -207,8 +207,9 @@ def labelled_texts(labelled: DataFrame, sample_rows: int = 400, sample_chars: in
     return {lang: text for lang, text in joined.items() if any(map(str.isalpha, text))}
 
 
-def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 400, sample_chars: int = 60_000) -> DataFrame:
-    """Return ``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``.
+def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 400, sample_chars: int = 60_000,
+                       with_text: bool = False) -> DataFrame:
+    """Return ``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``, and its ``text`` if ``with_text``.
 
     Only rows for which ``learn_from`` holds teach the model. The whole text is parsed. ``score`` (0 to 1) is
     the share of the runner-up's cost that the best language saves, 1 if only one was learned. A text that
@@ -236,4 +237,4 @@ def identify_languages(docs: DataFrame, learn_from: Column, sample_rows: int = 4
 
         return of
 
-    return map_texts(docs, predict, "lang_pred string, score double")
+    return map_texts(docs, predict, "lang_pred string, score double", with_text)
