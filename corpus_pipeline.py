@@ -20,13 +20,13 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Without a single labelled document no language can be learned; then ``lang`` stays null and only texts without a letter go.
     Whole rows pass through the operator, so null and repeated ids are kept apart.
     """
-    places = [f"c{i}" for i in range(len(docs.columns))]
-    rows = docs.select(F.struct(*[docs[c].alias(p) for c, p in zip(docs.columns, places, strict=True)]).alias("doc_id"), "text", "lang")
-    found = identify_languages(rows, F.lit(True)).filter(
-        (F.col("lang_pred") != UNDETERMINED) | F.coalesce(F.col("doc_id")[places[docs.columns.index("text")]].rlike(r"\p{L}"), F.lit(False)))
-    named = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
-    return found.select(*[(F.coalesce(F.col("doc_id")[p], named) if c == "lang" else F.col("doc_id")[p]).alias(c)
-                          for c, p in zip(docs.columns, places, strict=True)])
+    places = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    rows = docs.select(F.struct(*[docs[c].alias(p) for c, p in places.items()]).alias("doc_id"), "text", "lang")
+    found = identify_languages(rows, F.lit(True), with_text=True).filter(
+        (F.col("lang_pred") != UNDETERMINED) | F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    values = {c: F.col("doc_id")[p] for c, p in places.items()} | {"text": F.col("text")}
+    values["lang"] = F.coalesce(values["lang"], F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED)))
+    return found.select(*[values[c].alias(c) for c in docs.columns])
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
