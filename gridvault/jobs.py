@@ -21,6 +21,7 @@ from gridvault.plans import analytics as A
 from gridvault.plans import changes as H
 from gridvault.plans import checks as C
 from gridvault.plans import deliveries as D
+from gridvault.plans import disturbances as B
 from gridvault.plans import grid_flows as W
 from gridvault.plans import monitoring as M
 from gridvault.plans import operations as O
@@ -372,6 +373,16 @@ def line_contingency(spark, path):
     return W.line_contingency(galaxy(spark, path))
 
 
+def reroute_lost_lines(spark, path):
+    """Where the power of lines out of operation flows instead, and which lines it overloads."""
+    return B.reroute_lost_lines(galaxy(spark, path), read_sources(spark, path)["line_rating"])
+
+
+def grid_disturbances(spark, path, window: int = 60):
+    """Incident tickets grouped by disturbance; related tickets start at most ``window`` minutes apart."""
+    return B.grid_disturbances(galaxy(spark, path), window)
+
+
 def substation_load_forecast(spark, path, out: str | None = None):
     """Hourly load of the last day, forecast from earlier days. Written to ``out/forecast``, and its error beside that of
     repeating the day before to ``out/error`` (a fresh folder under the checkpoint location by default)."""

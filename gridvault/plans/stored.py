@@ -96,7 +96,7 @@ class StoredVault(GridVault):
         minute = Window.partitionBy("hash_key_power_plant", minute_floor("reading_timestamp"))
         return self.sat_gen_reading.withColumn("in_minute", F.count(F.lit(1)).over(minute))
 
-    def sat_measurement(self, kind: str) -> DataFrame:
+    def sat_measurement(self, kind: str, measures: Sequence[str] | None = None) -> DataFrame:
         return self.table("sat_substation_measurement" if kind == "substation" else "sat_line_measurement")
 
     @cached_property

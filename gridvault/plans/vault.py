@@ -356,11 +356,12 @@ class GridVault:
         """Substation and line telemetry after corrections, with the asset's kind and hash key."""
         return self._telemetry(tuple(self.MEASURES), TELEMETRY_MEASURES)
 
-    def sat_measurement(self, kind: str) -> DataFrame:
-        """Reading satellite of substations (``kind='substation'``) or lines."""
-        t = self._telemetry((kind,), self.MEASURES[kind])
+    def sat_measurement(self, kind: str, measures: Sequence[str] | None = None) -> DataFrame:
+        """Reading satellite of substations (``kind='substation'``) or lines, with all or some of their measures."""
+        measures = measures or self.MEASURES[kind]
+        t = self._telemetry((kind,), measures)
         return self._lineage(t.select(F.col("hash_key_asset").alias(f"hash_key_{kind}"), "reading_timestamp",
-                                      *self.MEASURES[kind]))
+                                      *measures))
 
     def telemetry_per_minute(self, kinds: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Per asset and minute the reading with the latest timestamp, after corrections.
