@@ -1,15 +1,15 @@
 """Near-duplicate documents by SimHash: fingerprints that differ in few bits belong together.
 
-Pairs are searched in a grid. The bit counts of a fingerprint's four 16-bit segments are a point, and
-two fingerprints differ in at least as many bits as their points lie apart (Manhattan distance). Each
-fingerprint has a home cell and also visits every later cell that lies within ``max_bits`` of its point;
-inside a cell, candidates are verified bit by bit.
+A fingerprint is cut into one segment more than bits may differ, so two that belong together agree in a whole segment.
+They meet in the cell of that segment's bits. The bit counts of all segments are a point, and two fingerprints differ in at
+least as many bits as their points lie apart (Manhattan distance). So inside a cell only near points are joined, and
+then verified bit by bit.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,10 @@ from gridvault.llm.batches import map_texts
 from gridvault.llm.components import Forest, components
 from gridvault.llm.staging import Stage
 
-#: Rows of a block that one comparison holds; grows with the table so that the number of blocks doesn't.
-LEAST_BLOCK, MOST_BLOCKS, MOST_BLOCK = 256, 40, 1_000_000
-SEGMENTS, SEGMENT_BITS = 4, 16
+#: Rows of a block of a large cell; grows with the table so that the number of blocks doesn't.
+LEAST_BLOCK, MOST_BLOCKS, MOST_BLOCK = 20_000, 40, 1_000_000
+#: Rows of small cells that are compared in one call, and pairs that it holds at once.
+BUNDLE, PAIRS = 200_000, 2_000_000
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -57,61 +58,78 @@ def with_fingerprint(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return map_texts(docs, fingerprints, "fp bigint")
 
 
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """First bit and end of ``max_bits`` + 1 segments of nearly equal length."""
+    return list(itertools.pairwise(64 * i // (max_bits + 1) for i in range(max_bits + 2)))
+
+
+def bit_counts(fp: np.ndarray, max_bits: int) -> np.ndarray:
+    """The point of each fingerprint: one row per segment with the number of bits set there."""
+    return np.stack([np.bitwise_count(fp << np.uint64(64 - end) >> np.uint64(64 - end + start)) for start, end in _segments(max_bits)])
+
+
 def _cells(max_bits: int) -> Column:
-    """The cells of column ``fp``: its home first, then every later one within ``max_bits`` of its point."""
-    width, shift = max_bits + 1, SEGMENT_BITS // 2 % (max_bits + 1)
-    shift = (width - shift) % width  # the mean count starts a cell, which spreads the rows most evenly
-    side = (SEGMENT_BITS + shift) // width + 1
-    moved = [F.bit_count(F.shiftrightunsigned("fp", SEGMENT_BITS * s).bitwiseAND(F.lit(2**SEGMENT_BITS - 1))) + shift
-             for s in range(SEGMENTS)]
-    home = sum(((m / width).cast("int") * side**i for i, m in enumerate(moved)), F.lit(0))
-    visits = []
-    for step in itertools.product((-1, 0, 1), repeat=SEGMENTS):
-        number = sum(d * side**i for i, d in enumerate(step))
-        if number > 0:
-            apart = sum((m % width + 1 if d < 0 else F.lit(width) - m % width for d, m in zip(step, moved, strict=True) if d), F.lit(0))
-            inside = [(m / width).cast("int") + d for d, m in zip(step, moved, strict=True) if d]
-            ok = apart <= max_bits
-            for i in inside:
-                ok &= i.between(0, side - 1)
-            visits.append(F.when(ok, home + number))
-    return F.array_compact(F.array(home, *visits))
-
-
-def near_links(stage: Stage, prints: DataFrame, max_bits: int) -> DataFrame:
+    """A cell for each segment of column ``fp``, told by the segment's place and bits."""
+    return F.array(*[F.xxhash64(F.lit(i), F.shiftrightunsigned(F.shiftleft("fp", 64 - end), 64 - end + start))
+                     for i, (start, end) in enumerate(_segments(max_bits))])
+
+
+def candidates(cell: np.ndarray, points: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of pairs in the same cell whose points lie at most ``max_bits`` apart (Manhattan distance).
+
+    Rows are swept in order of cell and of the sum of their coordinates, which differs no more than the points do; so the
+    possible partners of a row are the next ones. About ``PAIRS`` of them are looked at together.
+    """
+    total = points.sum(0, dtype=np.int64)
+    order = np.lexsort((total, cell))
+    cell, points = cell[order], points[:, order].astype(np.int8)
+    at = np.cumsum(np.concatenate(([0], cell[1:] != cell[:-1]))) * 256 + total[order]
+    partners = np.searchsorted(at, at + max_bits, "right") - np.arange(len(at)) - 1
+    upto = np.cumsum(partners)
+    start = 0
+    while start < len(at):
+        done = upto[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(upto, done + PAIRS, "right")))
+        of = partners[start:end]
+        x = np.repeat(np.arange(start, end), of)
+        y = x + 1 + np.arange(len(x)) - np.repeat(upto[start:end] - of - done, of)
+        close = sum(np.abs(p[x] - p[y]) for p in points) <= max_bits
+        yield order[x[close]], order[y[close]]
+        start = end
+
+
+def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints at most ``max_bits`` apart.
 
-    ``prints`` has one row per distinct ``fp`` and a bigint ``node``. Every pair is compared; of the pairs
-    found in one comparison of two blocks, only a spanning forest is returned.
+    ``prints`` has one row per distinct ``fp`` and a bigint ``node``. Small cells are compared in bundles. A cell above the size of a
+    block is split, and every two of its blocks meet in a task. Of the pairs that a task finds, only a spanning forest is returned.
     """
-    block = min(max(LEAST_BLOCK, prints.count() // MOST_BLOCKS), MOST_BLOCK)
-    entries = stage.keep(prints.select("fp", "node", F.posexplode(_cells(max_bits)).alias("at", "cell")))
-    # A cell number is below 17 ** SEGMENTS, whatever the table holds, and in practice below 1,000.
-    blocks = F.broadcast(entries.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("at") == 0) / block).alias("homes"), F.ceil(F.count(F.lit(1)) / block).alias("all"))
-        .filter("homes > 0"))
-    placed = entries.join(blocks, "cell").withColumn("h", F.xxhash64("fp"))
-    own = placed.filter("at = 0").select(
-        "cell", F.pmod("h", "homes").alias("i"), F.explode(F.sequence(F.lit(0), F.col("all").cast("int") - 1)).alias("j"),
-        F.lit(0).alias("side"), "fp", "node")
-    others = placed.select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("homes").cast("int") - 1)).alias("i"), F.pmod("h", "all").alias("j"),
-        F.when(F.col("at") == 0, 1).otherwise(2).alias("side"), "fp", "node")
+    rows = prints.count()
+    block, bundles = min(max(LEAST_BLOCK, rows // MOST_BLOCKS), MOST_BLOCK), 1 + rows * (max_bits + 1) // BUNDLE
+    entries = prints.select("fp", "node", F.explode(_cells(max_bits)).alias("cell"))
+    # There are at most (max_bits + 1) * MOST_BLOCKS such cells, and more only beyond MOST_BLOCKS * MOST_BLOCK rows.
+    large = F.broadcast(entries.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > block)
+                               .select("cell", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    meets = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j")))).otherwise(
+        F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
+    placed = entries.join(large, "cell", "left").select(
+        "fp", "node", "cell", F.when(F.col("blocks").isNull(), F.pmod("cell", F.lit(bundles))).otherwise(F.col("cell")).alias("bundle"),
+        F.explode(meets).alias("meet")).select("bundle", "meet.i", "meet.j", "cell", "fp", "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("side", kind="stable")
-        fp, node, side = rows["fp"].to_numpy().view(np.uint64), rows["node"].to_numpy(), rows["side"].to_numpy()
-        n = int((side == 0).sum())
-        forest, right = Forest(len(fp)), fp[n:]
-        step = max(1, 4_000_000 // max(1, len(right)))
-        for at in range(0, n if len(right) else 0, step):
-            x, y = np.nonzero(np.bitwise_count(fp[at: min(at + step, n), None] ^ right) <= max_bits)
-            apart = node[x + at] != node[y + n]
-            forest.add(x[apart] + at, y[apart] + n)
+        fp, cell, node = rows["fp"].to_numpy().view(np.uint64), rows["cell"].to_numpy(), rows["node"].to_numpy()
+        # a fingerprint stands in several cells of a bundle; all of them share one place in the forest
+        _, first, place = np.unique(fp, return_index=True, return_inverse=True)
+        forest = Forest(len(first))
+        for x, y in candidates(cell, bit_counts(fp, max_bits), max_bits):
+            near = np.bitwise_count(fp[x] ^ fp[y]) <= max_bits
+            forest.add(place[x[near]], place[y[near]])
         x, y = forest.links()
-        return pd.DataFrame({"a": node[x], "b": node[y]})
+        return pd.DataFrame({"a": node[first[x]], "b": node[first[y]]})
 
-    return own.unionByName(others).groupBy("cell", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    return placed.groupBy("bundle", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -125,7 +143,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Data
     stage = Stage(docs.sparkSession)
     rows = stage.keep(with_fingerprint(docs, shingle))
     prints = stage.keep(rows.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    groups = components(stage, near_links(stage, prints.filter("node is not null"), max_bits))
+    groups = components(stage, near_links(prints.filter("node is not null"), max_bits))
     found = stage.keep(prints.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id")))
     return rows.join(found, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

@@ -7,10 +7,12 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from gridvault.llm import simhash_dedup
 from gridvault.llm.byte_bpe import SPLIT, encode_documents, load, rank_path
 from gridvault.llm.language_id import identify_languages
 from gridvault.llm.line_dedup import dedup_lines
@@ -123,6 +125,33 @@ def test_simhash_groups_against_all_pairs(spark):
     assert found == {i: (f"{p:016x}", groups[i]) for i, p in prints.items()}
 
 
+@pytest.mark.parametrize("limits", [{}, {"LEAST_BLOCK": 3, "MOST_BLOCKS": 1000}, {"BUNDLE": 20}])
+@pytest.mark.parametrize("bits", [0, 4, 7])
+def test_simhash_links_against_all_pairs(spark, monkeypatch, bits, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(simhash_dedup, name, value)
+    pick = random.Random(bits)
+    prints = {0, 2**64 - 1, 1, 2**63}
+    for _ in range(12):
+        start = pick.getrandbits(64)
+        prints |= {start} | {start ^ sum(1 << b for b in pick.sample(range(64), pick.randrange(1, 9))) for _ in range(6)}
+    prints = dict(enumerate(sorted(prints)))
+    signed = [(i, p - (p >> 63 << 64)) for i, p in prints.items()]
+    links = simhash_dedup.near_links(spark.createDataFrame(signed, "node bigint, fp bigint"), bits).collect()
+    near = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= bits]
+    assert smallest_reachable(prints, [tuple(x) for x in links]) == smallest_reachable(prints, near)
+
+
+def test_simhash_compares_few_pairs(monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "PAIRS", 5_000)
+    fp = np.random.default_rng(0).integers(0, 2**64, 20_000, dtype=np.uint64)
+    compared = 0
+    for i in range(5):
+        cell = fp >> np.uint64(13 * i) & np.uint64(2 ** min(13, 64 - 13 * i) - 1)
+        compared += sum(len(x) for x, _ in simhash_dedup.candidates(cell, simhash_dedup.bit_counts(fp, 4), 4))
+    assert 0 < compared < 0.001 * len(fp) ** 2 / 2
+
+
 def test_mix_meets_targets(spark):
     rows = mix_sources(table(spark, {i: prose(i, n=60 + i % 50) for i in range(400)})).collect()
     for source in (None, "s1", "s2", "s3"):
