@@ -10,14 +10,16 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridvault.llm.staging import Stage
 
-#: Groups above this fraction of all bytes are packed one by one, so there are at most that many; the
-#: others go into as many parcels by a hash of their text.
+#: Parcels that a group of equal texts above an even share is dealt into.
 PARCELS = 4096
+#: Parts in which the groups of a size, and the rows of a shard, are numbered.
+PARTS = 64
 
 
 class RoomTree:
@@ -59,47 +61,51 @@ class RoomTree:
         return node and node[0]
 
 
-def best_fit(sizes: Sequence[int], capacity: int, most: int | None = None) -> list[int] | None:
-    """Shard of each size (given in decreasing order) with a fixed capacity; None if ``most`` are too few."""
-    tree, shards, used = RoomTree(), [], 0
-    for size in sizes:
-        found = tree.take(size)
-        if found is None:
-            if used == most or size > capacity:
-                return None
-            found, used = (capacity, used), used + 1
-        tree.add(found[0] - size, found[1])
-        shards.append(found[1])
-    return shards
+def best_fit(runs: Sequence[tuple[int, int]], capacity: int, most: int | None = None) -> list[tuple[int, int, int]] | None:
+    """Pack ``runs`` of items, ``(size, items)`` by decreasing size, into shards of a fixed capacity.
 
-
-def pack_evenly(sizes: Sequence[int], shards: int) -> list[int]:
-    """Pack items into exactly ``shards`` shards of the smallest capacity that best fit can keep.
-
-    An item larger than an even share of what is left gets a shard of its own.
+    Returns ``(size, shard, items)`` in the order of packing, or None if ``most`` shards are too few. The tightest shard stays
+    the tightest until the next item no longer fits, so it takes as many items of a run at once as it has room for.
+    """
+    tree, packed, used = RoomTree(), [], 0
+    for size, left in runs:
+        while left:
+            found = tree.take(size)
+            if found is None:
+                if used == most or size > capacity:
+                    return None
+                found, used = (capacity, used), used + 1
+            items = min(left, found[0] // size) if size else left
+            tree.add(found[0] - items * size, found[1])
+            packed.append((size, found[1], items))
+            left -= items
+    return packed
+
+
+def pack_evenly(runs: Sequence[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Pack runs of items into ``shards`` shards of the smallest capacity that best fit can keep, to 1 in 10,000.
+
+    Takes and returns what :func:`best_fit` does. An item larger than an even share of what is left gets a
+    shard of its own.
     """
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    out, rest, alone = [0] * len(sizes), sum(sizes), 0
-    while alone < min(len(order), shards - 1) and sizes[order[alone]] * (shards - alone) > rest:
-        out[order[alone]] = alone
-        rest -= sizes[order[alone]]
-        alone += 1
-    order, bins = order[alone:], shards - alone
-    ordered = [sizes[i] for i in order]
-    low = max(-(-rest // bins), *ordered[:1], 1)
-    step, best = max(1, low // 2000), None
-    high = low
-    while (best := best_fit(ordered, high, bins)) is None:
+    runs, rest, alone = sorted(runs, reverse=True), sum(size * items for size, items in runs), []
+    while runs and len(alone) < shards - 1 and runs[0][0] * (shards - len(alone)) > rest:
+        size, items = runs[0]
+        alone.append((size, len(alone), 1))
+        rest -= size
+        runs[:1] = [(size, items - 1)] if items > 1 else []
+    bins = shards - len(alone)
+    low = high = max(-(-rest // bins), runs[0][0] if runs else 1)
+    step = max(1, low // 2000)
+    while (best := best_fit(runs, high, bins)) is None:
         low, high, step = high + 1, high + step, step * 2
-    while low < high:
+    while high - low > low // 10_000:
         middle = (low + high) // 2
-        if (found := best_fit(ordered, middle, bins)) is None:
+        if (found := best_fit(runs, middle, bins)) is None:
             low = middle + 1
         else:
             best, high = found, middle
-    for i, shard in zip(order, best, strict=True):
-        out[i] = shard + alone
-    return out
+    return alone + [(size, shard + len(alone), items) for size, shard, items in best]
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> DataFrame:
@@ -114,27 +120,34 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16) -> Da
     stage = Stage(spark)
     rows = stage.keep(docs.select("doc_id", (F.octet_length(text) + F.lit(overhead)).cast("bigint").alias("size"),
                                   F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key")))
-    groups = stage.keep(rows.groupBy("key", "text_crc32", "size").agg(F.count(F.lit(1)).alias("n"))
-                            .withColumn("bytes", F.col("n") * F.col("size")))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    large = groups.filter(F.col("bytes") * PARCELS > total).select("key", "text_crc32", "size", "bytes").collect()  # at most PARCELS rows
-    whole = [g for g in large if g["bytes"] * shards <= total]
-    split = [g for g in large if g["bytes"] * shards > total]  # fewer than shards
-
-    def among(found: list) -> DataFrame:
-        return F.broadcast(spark.createDataFrame([(g["key"], g["text_crc32"], g["size"], i) for i, g in enumerate(found)],
-                                                 "key bigint, text_crc32 bigint, size bigint, item int"))
-
-    keys = ["key", "text_crc32", "size"]
-    spread = F.when(F.col("divided").isNotNull(), F.xxhash64("doc_id", "key")).otherwise(F.col("key"))
-    placed = rows.join(among(whole), keys, "left").join(among(split).withColumnRenamed("item", "divided"), keys, "left") \
-                 .withColumn("item", F.coalesce("item", F.pmod(spread, F.lit(PARCELS)).cast("int") + len(whole)))
-    placed = stage.keep(placed.select("doc_id", "size", "text_crc32", "item", F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int").alias("part")))
-    sizes = dict(placed.groupBy("item").agg(F.sum("size")).collect())  # at most 2 * PARCELS rows
-    items = sorted(sizes)
-    shard_of = dict(zip(items, pack_evenly([sizes[i] for i in items], shards), strict=True))
-    assigned = placed.join(F.broadcast(spark.createDataFrame(list(shard_of.items()), "item int, shard int")), "item")
-    counts = assigned.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))  # at most 64 rows for each shard
+    same = ["key", "text_crc32", "size"]
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    huge = F.broadcast(rows.groupBy(*same).agg(F.sum("size").alias("bytes")).filter(F.col("bytes") * shards > total)
+                           .select(*same, F.lit(True).alias("huge")))  # fewer than shards
+    parcel = F.when(F.col("huge"), F.pmod(F.xxhash64("doc_id"), F.lit(PARCELS))).otherwise(-1).cast("int")
+    rows = stage.keep(rows.join(huge, same, "left").withColumn("parcel", parcel).drop("huge"))
+    group = [*same, "parcel"]
+    groups = stage.keep(rows.groupBy(*group).agg(F.sum("size").alias("bytes")).withColumn("part", F.pmod("key", F.lit(PARTS)).cast("int")))
+
+    # Groups of one size are numbered, and each shard takes a range of these numbers. Different sizes add up to at most all bytes,
+    # so there are fewer of them than the square root of twice the bytes.
+    parts = groups.groupBy("bytes", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("bytes").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stage.keep(parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    runs = [tuple(r) for r in parts.groupBy("bytes").agg(F.sum("n")).collect()]
+    ranges, taken = [], {}
+    for size, shard, items in pack_evenly(runs, shards):
+        start = taken.get(size, 0)
+        taken[size] = start + items
+        ranges.append((size, shard, start, taken[size]))
+    ranges = stage.keep(spark.createDataFrame(pd.DataFrame(ranges, columns=["bytes", "shard", "start", "end"], dtype="int64"),
+                                              "bytes bigint, shard int, start bigint, end bigint"))
+    number = F.row_number().over(Window.partitionBy("bytes", "part").orderBy(*group)) - 1
+    numbered = groups.withColumn("number", number).join(parts.drop("n"), ["bytes", "part"]).withColumn("number", F.col("number") + F.col("before"))
+    chosen = stage.keep(numbered.join(ranges, "bytes").filter("start <= number AND number < end").select(*group, "shard"))
+    assigned = stage.keep(rows.join(chosen, group).select(
+        "doc_id", "size", "text_crc32", "shard", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part")))
+    counts = assigned.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))  # at most PARTS rows for each shard
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(counts.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size"))

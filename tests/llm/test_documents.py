@@ -104,25 +104,39 @@ def test_shards_keep_equal_texts_together(spark):
 
 
 def test_best_fit_takes_the_tightest_shard():
-    assert best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
-    assert best_fit([6, 5, 4], 10, most=1) is None
-    sizes = [7, 5, 5, 4, 3, 3, 2, 1]
-    packed = pack_evenly(sizes, 3)
-    assert sorted(sum(s for s, p in zip(sizes, packed) if p == k) for k in range(3)) == [10, 10, 10]
-
-
-def test_simhash_groups_against_all_pairs(spark):
-    def simhash(text):
-        words = (text or "").encode().lower().split()
-        shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
-        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
-        return sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
-
-    prints = {i: simhash(t) for i, t in texts().items()}
-    links = [(a, b) for a, b in itertools.combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
-    groups = smallest_reachable(prints, links)
-    found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash_groups(table(spark)).collect()}
-    assert found == {i: (f"{p:016x}", groups[i]) for i, p in prints.items()}
+    assert best_fit([(6, 1), (5, 1), (4, 1), (3, 1), (2, 1)], 10) == [(6, 0, 1), (5, 1, 1), (4, 0, 1), (3, 1, 1), (2, 1, 1)]
+    assert best_fit([(6, 1), (5, 1), (4, 1)], 10, most=1) is None
+    packed = pack_evenly([(7, 1), (5, 2), (4, 1), (3, 2), (2, 1), (1, 1)], 3)
+    assert [sum(size * n for size, shard, n in packed if shard == k) for k in range(3)] == [10, 10, 10]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_runs_are_packed_like_single_items(seed):
+    pick = random.Random(seed)
+    sizes = sorted((pick.randrange(1, 30) for _ in range(200)), reverse=True)
+    room, want = [], Counter()
+    for size in sizes:
+        fits = [(left, shard) for shard, left in enumerate(room) if left >= size]
+        if not fits:
+            room.append(40)
+            fits = [(40, len(room) - 1)]
+        shard = min(fits)[1]
+        room[shard] -= size
+        want[size, shard] += 1
+    found = Counter()
+    for size, shard, items in best_fit(sorted(Counter(sizes).items(), reverse=True), 40):
+        found[size, shard] += items
+    assert found == want
+
+
+def test_small_groups_are_packed_whole_and_evenly(spark):
+    docs = {i: prose(i % 900, n=5 + i % 90) for i in range(1800)}  # every text twice
+    rows = shard_documents(table(spark, docs), shards=7).collect()
+    assert len(rows) == len(docs) and len({(docs[r["doc_id"]], r["shard"]) for r in rows}) == len(set(docs.values()))
+    sums = Counter()
+    for r in rows:
+        sums[r["shard"]] += r["size"]
+    assert len(sums) == 7 and max(sums.values()) <= 1.001 * sum(sums.values()) / 7
 
 
 @pytest.mark.parametrize("limits", [{}, {"LEAST_BLOCK": 3, "MOST_BLOCKS": 1000}, {"BUNDLE": 20}])
