@@ -1,9 +1,10 @@
 """Near-duplicate vectors by an inverted multi-index.
 
 Vectors are scaled to length one and cut in half, and each half has a codebook of its own. The pairs of
-codes form a grid. A vector at home in one cell can have a partner in another only as far as both halves
-reach across the borders between their codes, so cells are visited in order of that distance until none that
-is left can hold a partner. Candidates are verified by their cosine.
+codes form a grid, which grows with the table so that a cell keeps about as many vectors. A vector at home in one
+cell can have a partner in another only as far as both halves reach across the borders between their codes, so cells
+are visited in order of that distance. Partners planted beside sampled vectors, just similar enough to be linked, tell how
+far to go to find the wanted share of them. Candidates are verified by their cosine.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from gridvault.llm.staging import Stage
 
 #: Vectors of a cell compared at once; a larger cell is compared block by block.
 BLOCK = 512
+#: Vectors of one label that a cell holds on average, and sampled vectors behind each code of a half.
+CELL_ROWS, ROWS_PER_CODE = 64, 20
+#: Planted pairs, at least, that set how far a vector looks for partners.
+PLANTED = 10_000
 #: Entries of the index that a task hands over at once.
 ENTRIES = 10_000
 DIGITS_LOST = 1e-5
@@ -40,14 +45,29 @@ def codebook(points: np.ndarray, codes: int, rounds: int = 15) -> np.ndarray:
 
 def reach(half: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nearest code of each row, and its distance to the border of every other code."""
-    square = ((half[:, None, :] - centres) ** 2).sum(2)
+    square = (half**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * half @ centres.T
     own = square.argmin(1)
-    between = np.sqrt(((centres[own][:, None, :] - centres) ** 2).sum(2))
+    between = np.sqrt(((centres[:, None, :] - centres) ** 2).sum(2))[own]
     gap = np.zeros_like(square)
     np.divide(square - square[np.arange(len(half)), own][:, None], 2 * between, out=gap, where=between > 0)
     return own, gap
 
 
+def search_bound(unit: np.ndarray, books: tuple[np.ndarray, np.ndarray], least_cosine: float, recall: float) -> float:
+    """How far to look, so that ``recall`` of the partners at exactly ``least_cosine`` are found; 1 finds all there can be."""
+    farthest = 2 - 2 * least_cosine + DIGITS_LOST  # squared distance of unit vectors
+    if recall >= 1:
+        return farthest
+    unit, half = np.repeat(unit, -(-PLANTED // len(unit)), axis=0), books[0].shape[1]
+    aside = np.random.default_rng(0).normal(size=unit.shape)
+    aside -= (aside * unit).sum(1, keepdims=True) * unit
+    aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), DIGITS_LOST)
+    partner, each = least_cosine * unit + np.sqrt(1 - least_cosine**2) * aside, np.arange(len(unit))
+    cost = sum(reach(x, book)[1][each, reach(y, book)[0]] ** 2 for x, y, book in zip(
+        (unit[:, :half], unit[:, half:]), (partner[:, :half], partner[:, half:]), books, strict=True))
+    return min(farthest, float(np.quantile(cost, recall)) + DIGITS_LOST)
+
+
 def nearest_cells(left: np.ndarray, right: np.ndarray, bound: float) -> Iterator[tuple[int, int]]:
     """Cells by growing sum of squares of two distances, up to ``bound``: the multi-sequence traversal."""
     a, b = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
@@ -62,13 +82,15 @@ def nearest_cells(left: np.ndarray, right: np.ndarray, bound: float) -> Iterator
                 heapq.heappush(heap, (x[i2] + y[j2], i2, j2))
 
 
-def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, codes: int = 4, sample_rows: int = 10_000) -> DataFrame:
+def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, recall: float = 0.999,
+                     sample_rows: int = 10_000) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Two vectors are linked if they have the same label, the same number of components and a cosine of at least ``least_cosine``
     in double precision. Null, empty and zero vectors, those with null or non-finite components and those without
     label or ``vec_id`` have no links. ``component_id`` is the smallest ``vec_id`` reachable, and only that vector is ``kept``. The
-    codebooks are fitted on about ``sample_rows`` vectors; every vector is indexed, and the search finds all links.
+    codebooks are fitted on about ``sample_rows`` vectors, and every vector is indexed. ``recall`` is the share of the links at
+    exactly ``least_cosine`` that the search aims at; closer ones are found more often, and 1 finds every link.
     Equal vectors are compared once and counted as often as they occur.
     """
     spark, stage = vectors.sparkSession, Stage(vectors.sparkSession)
@@ -79,23 +101,25 @@ def embedding_groups(vectors: DataFrame, least_cosine: float = 0.98, codes: int
     keyed = stage.keep(rows.withColumn("v", F.when(F.col("ok"), F.transform("v", lambda x: x + F.lit(0.0)))))
     classes = stage.keep(keyed.filter("ok").groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("n")))
     books = {}
-    count = classes.count()
+    per_label = classes.groupBy("label").count()
+    count, largest = (x or 0 for x in per_label.agg(F.sum("count"), F.max("count")).first())
+    codes = max(1, min(round((largest / CELL_ROWS) ** 0.5), sample_rows // ROWS_PER_CODE))
     draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(min(1.0, sample_rows / max(count, 1)) * (1 << 30))
     sample = classes.filter(draw).select("v").limit(2 * sample_rows).collect()
     for length in {len(r["v"]) for r in sample}:
         unit = _unit(np.array([r["v"] for r in sample if len(r["v"]) == length]))
         half = length // 2
-        books[length] = codebook(unit[:, :half], codes), codebook(unit[:, half:], codes)
+        pair = codebook(unit[:, :half], codes), codebook(unit[:, half:], codes)
+        books[length] = pair, search_bound(unit, pair, least_cosine, recall)
     shared = spark.sparkContext.broadcast(books)
-    bound = 2 - 2 * least_cosine + DIGITS_LOST  # squared distance of unit vectors
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, part in batch.groupby(batch["v"].map(len)):
                 unit, half = _unit(np.stack(part["v"].to_numpy())), length // 2
-                none = np.zeros((1, half)), np.zeros((1, length - half))
-                (own_a, gap_a), (own_b, gap_b) = (reach(u, c) for u, c in zip(
-                    (unit[:, :half], unit[:, half:]), shared.value.get(length, none), strict=True))
+                one_cell = (np.zeros((1, half)), np.zeros((1, length - half))), 0.0  # for a length that the sample missed
+                pair, bound = shared.value.get(length, one_cell)
+                (own_a, gap_a), (own_b, gap_b) = (reach(u, c) for u, c in zip((unit[:, :half], unit[:, half:]), pair, strict=True))
                 at, cell, home = [], [], []
                 for i in range(len(unit)):
                     first = int(own_a[i]) * codes + int(own_b[i])

@@ -4,10 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 import corpus_pipeline
+from gridvault.llm import embedding_dedup
 from gridvault.llm.chat_format import CONTROLS, escape, format_conversations, unescape
 from gridvault.llm.components import components
 from gridvault.llm.embedding_dedup import embedding_groups
@@ -22,7 +24,10 @@ def test_components_of_chains_and_stars(spark):
     assert {r["node"]: r["component"] for r in found} == smallest_reachable({n for link in whole for n in link}, whole)
 
 
-def test_embedding_groups_against_all_pairs(spark):
+@pytest.mark.parametrize(("recall", "limits"), [(0.999, {}), (1, {"CELL_ROWS": 4, "BLOCK": 8, "ENTRIES": 50})])
+def test_embedding_groups_against_all_pairs(spark, monkeypatch, recall, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 8))
     rows = [(i, (centres[i % 30] * (1 + i % 3) + rng.normal(size=8) * 0.12).tolist(), i % 2) for i in range(600)]
@@ -33,12 +38,37 @@ def test_embedding_groups_against_all_pairs(spark):
     links = [(a, b) for a in unit for b in unit if a < b and label[a] == label[b] and unit[a] @ unit[b] >= 0.98]
     groups = smallest_reachable(label, links)
     count = {i: sum(i in link for link in links) for i in label}
-    found = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    found = embedding_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"), recall=recall).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found} == \
         {i: (count[i], groups[i], groups[i] == i) for i in label}
     assert len(links) > 300
 
 
+def test_embedding_search_finds_planted_pairs_in_few_cells():
+    rng = np.random.default_rng(5)
+    around = rng.normal(size=(40, 64))
+    unit = embedding_dedup._unit(around[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 64)))
+    aside = rng.normal(size=unit.shape)
+    aside = embedding_dedup._unit(aside - (aside * unit).sum(1, keepdims=True) * unit)
+    partner = 0.98 * unit + (1 - 0.98**2) ** 0.5 * aside
+    books = tuple(embedding_dedup.codebook(half, 24) for half in (unit[:3000, :32], unit[:3000, 32:]))
+    bound = embedding_dedup.search_bound(unit[:3000], books, 0.98, 0.999)
+    (_, left), (_, right) = (embedding_dedup.reach(half, book) for half, book in zip((unit[:, :32], unit[:, 32:]), books))
+    (a, _), (b, _) = (embedding_dedup.reach(half, book) for half, book in zip((partner[:, :32], partner[:, 32:]), books))
+    cells = [set(embedding_dedup.nearest_cells(x, y, bound)) for x, y in zip(left[3000:], right[3000:])]
+    assert np.mean([home in seen for home, seen in zip(zip(a[3000:].tolist(), b[3000:].tolist()), cells)]) > 0.99
+    assert np.mean([len(seen) for seen in cells]) < 0.05 * 24 * 24
+
+
+def test_embeddings_in_odd_tables(spark):
+    schema = "vec_id bigint, embedding array<double>, label string, node int, n int, v int, cell int"
+    assert embedding_groups(spark.createDataFrame([], schema)).count() == 0
+    rows = [(i, v, "x", 1, 2, 3, 4) for i, v in [(1, [2.0]), (2, [5.0]), (3, [-1.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (None, [1.0, 0.0])]]
+    found = sorted(embedding_groups(spark.createDataFrame(rows, schema)).collect(), key=lambda r: r["vec_id"] or 0)
+    assert [(r["vec_id"], r["n_links"], r["component_id"]) for r in found] == \
+        [(None, 0, None), (1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (4, 1, 4)]
+
+
 @given(st.lists(st.sampled_from([*CONTROLS, *(c[0] + "\\" + c[1:] for c in CONTROLS), "\\", "<", "a", "é", "\n"])).map("".join))
 def test_escape_is_reversible_and_hides_control_strings(text):
     assert unescape(escape(text)) == text
