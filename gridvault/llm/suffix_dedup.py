@@ -3,8 +3,9 @@
 A string of ``LENGTH`` bytes is removed where it also starts in an earlier document. Shards of text can't be compared
 pairwise, so every string is filed under the smallest hash of its 16-byte pieces, which equal strings
 share. Neighbouring strings mostly share it too and travel as one stretch of text. First only the hashes meet, which
-tells each shard which of its stretches can occur elsewhere; most can't, and their text stays where it is. Each shard
-deals the others to buckets of that hash by binary search among the borders. Of the stretches that meet in a bucket, those that
+tells each shard which of its stretches can occur elsewhere; most can't, and their text stays where it is. Of equal stretches a
+shard sends only those of its earliest document and settles the others itself, so that of a passage which very many documents
+share only the ends, where it meets other text, come from each of them. They go to buckets of that hash by binary search among the borders. Of the stretches that meet in a bucket, those that
 an earlier document has as a whole are settled at once, and a suffix array with common prefixes compares
 the rest.
 """
@@ -149,6 +150,19 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
+def contents(key: np.ndarray, first: np.ndarray, size: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A hash of the whole text of each stretch."""
+    wide = -(-(SPAN + LENGTH) // 8) * 8
+    view = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(wide, np.uint8))), wide)
+    body = mixed(key.astype(np.uint64) ^ size.astype(np.uint64))
+    for at in range(0, len(body), 100_000):
+        part = slice(at, at + 100_000)
+        cells = (view[first[part]] * (np.arange(wide) < size[part][:, None])).view(np.uint64)
+        for k in range(wide // 8):
+            body[part] = mixed(body[part] ^ cells[:, k])
+    return body
+
+
 def earlier_spans(key: np.ndarray, doc: np.ndarray, size: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compare the stretches of a bucket: row, first byte and end (within the stretch) of what is to be removed."""
     first = np.cumsum(size) - size
@@ -159,14 +173,7 @@ def earlier_spans(key: np.ndarray, doc: np.ndarray, size: np.ndarray, text: np.n
     rows = order[np.repeat(several, np.diff(np.append(group, len(order))))]
     if not len(rows):
         return rows, rows, rows
-    wide = -(-(SPAN + LENGTH) // 8) * 8
-    view = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(wide, np.uint8))), wide)
-    body = size[rows].astype(np.uint64)
-    for at in range(0, len(rows), 100_000):
-        part = rows[at: at + 100_000]
-        cells = (view[first[part]] * (np.arange(wide) < size[part][:, None])).view(np.uint64)
-        for k in range(wide // 8):
-            body[at: at + 100_000] = mixed(body[at: at + 100_000] ^ cells[:, k])
+    body = contents(key[rows], first[rows], size[rows], text)
     order = np.lexsort((doc[rows], body, key[rows]))
     rows, body = rows[order], body[order]
     new = np.append(True, (body[1:] != body[:-1]) | (key[rows][1:] != key[rows][:-1]))
@@ -226,6 +233,18 @@ class Shard:
             parts.append((key, first + low, size))
         self.key, self.first, self.size = (np.concatenate(x) for x in zip(*parts, strict=True))
 
+    def later_copies(self, among: np.ndarray) -> np.ndarray:
+        """Mark the stretches of ``among`` whose whole text is also a stretch of an earlier document of the shard."""
+        later = np.zeros(len(self.key), bool)
+        if len(among):
+            doc = self.doc[np.searchsorted(self.starts, self.first[among], "right") - 1]
+            body = contents(self.key[among], self.first[among], self.size[among], self.text)
+            order = np.argsort(body, kind="stable")  # stretches stand in the order of their documents
+            new = np.append(True, body[order][1:] != body[order][:-1])
+            earliest = doc[order][new][np.cumsum(new) - 1]
+            later[among[order]] = doc[order] > earliest
+        return later
+
 
 def _hashes(buckets: int) -> Callable[[pa.Table], pa.Table]:
     """The different hashes of a shard's stretches, for each bucket."""
@@ -248,16 +267,30 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _file(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Pack the stretches of a shard that can occur elsewhere, for each bucket."""
+    """Pack the stretches of a shard that can occur elsewhere, for each bucket.
+
+    Stretches that an earlier document of the shard has as a whole are settled: they go to a bucket of the shard's own, without text.
+    """
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         rows = []
         if len(table) and len(shared):
-            shard, squeeze = Shard(table), zstandard.ZstdCompressor(3).compress
+            shard, squeeze, number = Shard(table), zstandard.ZstdCompressor(3).compress, table["shard"][0].as_py()
+
+            def pack(bucket: int, which: np.ndarray, text: np.ndarray) -> tuple:
+                first, size = shard.first[which], shard.size[which]
+                o = np.searchsorted(shard.starts, first, "right") - 1
+                return (bucket, number, short(shard.key[which]).tobytes(), *(squeeze(x.tobytes()) for x in (
+                    shard.doc[o], shard.version[o], np.diff(first - shard.starts[o], prepend=0), size.astype(np.uint8), text)))
+
             shared = shared.sort_by("bucket")
             several = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=n).view(bool) for bits, n in zip(
                 shared["bits"].to_pylist(), shared["n"].to_pylist(), strict=True)])
             _, which, times = np.unique(shard.key, return_inverse=True, return_counts=True)
-            open_ = np.flatnonzero((several | (times > 1))[which])
+            later = shard.later_copies(np.flatnonzero((times > 1)[which]))
+            if later.any():
+                rows.append(pack(-1 - number, np.flatnonzero(later), shard.text[:0]))
+            times = np.bincount(which[~later], minlength=len(times))
+            open_ = np.flatnonzero((several | (times > 1))[which] & ~later)
             bucket = np.searchsorted(borders(buckets), shard.key[open_], "right")
             order = np.argsort(bucket, kind="stable")  # in order of the text, which packs best
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
@@ -265,10 +298,8 @@ def _file(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)):
                 if i < j:
                     first, size = shard.first[open_[i:j]], shard.size[open_[i:j]]
-                    o = np.searchsorted(shard.starts, first, "right") - 1
                     take = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                    rows.append((b, table["shard"][0].as_py(), short(shard.key[open_[i:j]]).tobytes(), *(squeeze(x.tobytes()) for x in (
-                        shard.doc[o], shard.version[o], np.diff(first - shard.starts[o], prepend=0), size.astype(np.uint8), shard.text[take]))))
+                    rows.append(pack(b, open_[i:j], shard.text[take]))
         kinds = [pa.int32(), pa.int32()] + [pa.binary()] * len(PACKED)
         return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["bucket", "shard", *PACKED])
     return run
@@ -284,7 +315,10 @@ def _compare(table: pa.Table) -> pa.Table:
     key, shard = np.frombuffer(b"".join(keys), np.uint32), np.repeat(table["shard"].to_numpy(), [len(k) // 4 for k in keys])
     doc, version, size = read("doc", np.int64), read("version", np.int32), read("size", np.uint8).astype(np.int64)
     at = np.concatenate([np.cumsum(np.frombuffer(expand(x), np.int64)) for x in table.column("at").to_pylist()])
-    row, i, j = earlier_spans(key, doc, size, read("text", np.uint8))
+    if table["bucket"][0].as_py() < 0:  # settled by their shard
+        row, i, j = np.arange(len(at)), 0, size
+    else:
+        row, i, j = earlier_spans(key, doc, size, read("text", np.uint8))
     return pa.table({"shard": shard[row], "doc_id": doc[row], "version": version[row], "i": at[row] + i, "j": at[row] + j})
 
 

@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
-from gridvault.llm import simhash_dedup
+from gridvault.llm import simhash_dedup, suffix_dedup
 from gridvault.llm.byte_bpe import SPLIT, encode_documents, load, rank_path
 from gridvault.llm.language_id import identify_languages
 from gridvault.llm.line_dedup import dedup_lines
@@ -80,7 +82,10 @@ def test_quality_counts_and_verdict_in_any_order(spark):
         assert verdicts == {row["kept"]}
 
 
-def test_repeated_strings_against_every_window(spark):
+@pytest.mark.parametrize("limits", [{}, {"SHARD_BYTES": 9_000, "BUCKET_BYTES": 5_000, "HASHES_BYTES": 20_000}])
+def test_repeated_strings_against_every_window(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(suffix_dedup, name, value)
     first, expected = {}, {}
     for i, text in sorted(texts().items()):
         data = (text or "").encode()
@@ -94,6 +99,28 @@ def test_repeated_strings_against_every_window(spark):
     assert sum(e[1] for e in expected.values()) > 1000
 
 
+def test_a_shard_sends_the_inside_of_a_common_passage_once():
+    def sent(copies):
+        passage = prose(1, n=600).encode()
+        texts_ = [prose(100 + i, n=20).encode() + passage for i in range(copies)]
+        shard = pa.table({"shard": pa.array([0] * copies, pa.int32()), "doc_id": range(copies), "version": pa.array([0] * copies, pa.int32()),
+                          "body": [zstandard.ZstdCompressor().compress(t) for t in texts_]})
+        filed = suffix_dedup._file(1)(shard, suffix_dedup._shared(suffix_dedup._hashes(1)(shard))).to_pylist()
+        return sum(len(zstandard.ZstdDecompressor().decompress(r["text"])) for r in filed)
+
+    assert (sent(300) - sent(100)) / 200 < 4 * (suffix_dedup.SPAN + suffix_dedup.LENGTH)  # at most the ends, where it meets other text
+
+
+def test_long_texts_are_cut_into_stretches_piece_by_piece(monkeypatch):
+    body = [zstandard.ZstdCompressor().compress(prose(i, n=300).encode()) for i in range(4)]
+    shard = pa.table({"doc_id": range(4), "version": pa.array([0] * 4, pa.int32()), "body": body})
+    monkeypatch.setattr(suffix_dedup, "CUT_BYTES", 700)
+    cut = suffix_dedup.Shard(shard)
+    starts = np.concatenate([np.arange(a, a + n - 49) for a, n in zip(cut.first, cut.size)])
+    whole = np.concatenate([np.arange(a, b - 49) for a, b in zip(cut.starts, cut.starts[1:])])
+    assert np.array_equal(np.sort(starts), whole)
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = shard_documents(table(spark), shards=5).collect()
     assert {r["doc_id"]: r["text_crc32"] for r in rows} == {i: zlib.crc32((t or "").encode()) for i, t in texts().items()}
