@@ -19,7 +19,7 @@ from gridvault.llm.byte_bpe import SPLIT, encode_documents, load, rank_path
 from gridvault.llm.language_id import identify_languages
 from gridvault.llm.line_dedup import dedup_lines
 from gridvault.llm.mixing import capped_shares, cheapest_flow, mix_sources
-from gridvault.llm.quality_cascade import RULES, base_failed, filter_by_rules, measure
+from gridvault.llm.quality_cascade import BASE, RULES, Rule, Text, base_failed, best_order, filter_by_rules, rejected
 from gridvault.llm.shard_packing import best_fit, pack_evenly, shard_documents
 from gridvault.llm.simhash_dedup import simhash_groups
 from gridvault.llm.suffix_dedup import remove_repeated_strings
@@ -69,6 +69,7 @@ def test_every_letter_and_label_is_learned(spark):
 
 
 def test_quality_counts_and_verdict_in_any_order(spark):
+    brief = {r["doc_id"]: r["kept"] for r in filter_by_rules(table(spark), counts=False).collect()}
     for row in filter_by_rules(table(spark)).collect():
         text = texts()[row["doc_id"]] or ""
         words = text.encode().split()
@@ -77,9 +78,29 @@ def test_quality_counts_and_verdict_in_any_order(spark):
         repeated = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}
         assert (row["n_words"], row["n_repeat_words"]) == (len(words), len(repeated))
         assert row["word_chars"] == sum(len(w.decode()) for w in words)
-        t = measure(text)
-        verdicts = {not base_failed(t) and not any(r.rejects(t) for r in rules) for rules in itertools.permutations(RULES, 3 + 2)}
-        assert verdicts == {row["kept"]}
+        lines = [line for line in text.split("\n") if line.split()]
+        assert (row["n_symbols"], row["n_dup_lines"]) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
+        t = Text(text)
+        verdicts = {not base_failed(t) and not any(r.rejects(t) for r in rules) for rules in itertools.permutations(RULES)}
+        assert verdicts == {row["kept"]} == {brief[row["doc_id"]]}
+
+
+def test_costly_rules_see_few_texts():
+    # Rule 0 is slow and rejects most; 1 is fast; 2 is as fast but rejects only what rule 1 rejects too.
+    seen = [(0b001, [5.0, 0.1, 0.1], 50), (0b111, [3.0, 0.1, 0.1], 30), (0b010, [1.0, 0.1, 0.1], 10), (0b000, [1.0, 0.1, 0.1], 10)]
+    assert best_order(seen, 3) == [1, 0, 2]
+    assert best_order([], 3) == [0, 1, 2]
+    asked = Counter()
+
+    def counted(rule):
+        return Rule(rule.name, lambda t: asked.update([rule.name]) or rule.rejects(t))
+
+    rules = [counted(r) for r in (BASE[0], RULES[0], BASE[1], RULES[-1])]
+    made = [prose(1), "word", "a # b " * 40, "x y\n" * 300]
+    assert [rejected(Text(t), rules) for t in made] == [False, True, True, True]
+    assert asked == {"few_words": 4, "many_symbols": 3, "repeated_words": 2, "repetitive_or_random": 1}
+    short = Text("word")
+    assert rejected(short, BASE) and "n_repeat_words" not in vars(short)
 
 
 @pytest.mark.parametrize("limits", [{}, {"SHARD_BYTES": 9_000, "BUCKET_BYTES": 5_000, "HASHES_BYTES": 20_000}])
