@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 Stage = Callable[[DataFrame], DataFrame]
 
+# Joins of a round or step carry the hint "merge": broadcasting its tables would send them through the driver every time.
+
 
 def connected(links: DataFrame, stage: Stage) -> DataFrame:
     """``node, least``: the least node that each node of ``links`` (``a, b``) can reach, itself included.
@@ -25,12 +27,12 @@ def connected(links: DataFrame, stage: Stage) -> DataFrame:
     while now != before:
         both = stars.union(stars.select("b", "a"))
         centre = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("centre"))
-        stars = both.join(centre, "a").filter("b > a").select(F.col("b").alias("a"), F.col("centre").alias("b")).distinct()
+        stars = both.join(centre.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("centre").alias("b")).distinct()
         centre = stars.groupBy("a").agg(F.min("b").alias("centre"))
-        others = stars.join(centre, "a").filter("b <> centre").select(F.col("b").alias("a"), F.col("centre").alias("b"))
+        others = stars.join(centre.hint("merge"), "a").filter("b <> centre").select(F.col("b").alias("a"), F.col("centre").alias("b"))
         stars = stage(others.union(centre).distinct())
         before, now = now, _mark(stars)
-    return loops.join(stars, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("least"))
+    return loops.join(stars.hint("merge"), "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("least"))
 
 
 def _mark(links: DataFrame) -> tuple:
@@ -50,14 +52,14 @@ def spread_flow(lines: DataFrame, inflow: DataFrame, stage: Stage, within: float
     ends = lines.filter("a <> b").select("a", "b", (1 / F.col("resistance")).alias("g"))
     ways = stage(ends.union(ends.select("b", "a", "g")).groupBy("a", "b").agg(F.sum("g").alias("g")))
     amounts = inflow.groupBy("node").agg(F.sum("amount").alias("rest"))
-    nodes = ways.groupBy(F.col("a").alias("node")).agg(F.sum("g").alias("sum_g")).join(amounts, "node", "left").select(
+    nodes = ways.groupBy(F.col("a").alias("node")).agg(F.sum("g").alias("sum_g")).join(amounts.hint("merge"), "node", "left").select(
         "node", "sum_g", F.coalesce("rest", F.lit(0.0)).alias("rest"),
         *[F.lit(0.0).alias(c) for c in ("potential", "way", "way_out")]).withColumn("guess", F.col("rest") / F.col("sum_g"))
 
     def with_outflow(nodes: DataFrame) -> tuple[DataFrame, float, float]:
         """What would leave each node if ``guess`` were the potentials, and the two sums that the next step needs."""
-        pull = ways.join(nodes.select(F.col("node").alias("b"), "guess"), "b").groupBy("a").agg(F.sum(F.expr("g * guess")).alias("pull"))
-        nodes = stage(nodes.join(pull, F.col("node") == F.col("a")).withColumn("out", F.expr("sum_g * guess - pull")).drop("a", "pull"))
+        pull = ways.join(nodes.select(F.col("node").alias("b"), "guess").hint("merge"), "b").groupBy("a").agg(F.sum(F.expr("g * guess")).alias("pull"))
+        nodes = stage(nodes.join(pull.hint("merge"), F.col("node") == F.col("a")).withColumn("out", F.expr("sum_g * guess - pull")).drop("a", "pull"))
         sums = nodes.agg(F.sum(F.expr("rest * guess")), F.sum(F.expr("out * guess"))).first()
         return nodes, sums[0] or 0.0, sums[1] or 0.0
 
@@ -77,7 +79,7 @@ def spread_flow(lines: DataFrame, inflow: DataFrame, stage: Stage, within: float
         turns.append(error / before)
     at = nodes.select("node", "potential")
     for end in ("a", "b"):
-        lines = lines.join(at.select(F.col("node").alias(end), F.col("potential").alias(f"at_{end}")), end, "left")
+        lines = lines.join(at.select(F.col("node").alias(end), F.col("potential").alias(f"at_{end}")).hint("merge"), end, "left")
     return lines.select("line", F.coalesce(F.expr("(at_a - at_b) / resistance"), F.lit(0.0)).alias("flow"))
 
 

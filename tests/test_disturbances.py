@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from gridvault.operators.graph import connected
+from gridvault.operators.graph import connected, spread_flow
 from gridvault.plans.disturbances import group_tickets, reroute
 from gridvault.plans.vault import GridVault
 from gridvault.sources.tables import GridSources
@@ -96,3 +96,18 @@ def test_a_grid_without_lost_lines_stays_as_it_is(spark, stage):
     assert reroute(spark.createDataFrame([("l", "a", "b", 1.0, 5.0, True)], schema), stage).count() == 0
     apart = [("l", "a", "b", 1.0, 5.0, True), ("m", "b", "c", 1.0, 2.0, False)]
     assert [tuple(r) for r in reroute(spark.createDataFrame(apart, schema), stage).collect()] == [("m", 0.0)]
+
+
+def test_no_step_of_a_flow_broadcasts_its_tables(spark, stage):
+    plans = []
+
+    def ran(df):
+        df.collect()  # adaptive execution decides on joins while it runs
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    lines = spark.createDataFrame([(f"l{i}", f"s{i}", f"s{(i + 1) % 6}", 2.0) for i in range(6)], "line string, a string, b string, resistance double")
+    inflow = spark.createDataFrame([("s0", 9.0), ("s3", -9.0)], "node string, amount double")
+    ran(connected(lines.select("a", "b"), lambda df: stage(ran(df))))
+    ran(spread_flow(lines, inflow, lambda df: stage(ran(df))))
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
