@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridvault.functions.timekeys import minute_floor
+from gridvault.operators.merge import deal_rows
 from gridvault.operators.quality import apply_defaults, broken_rules
 from gridvault.operators.temporal import valid_on
 from gridvault.plans.checks import SOURCE_RULES
@@ -32,7 +33,7 @@ def reconcile_telemetry_load(g: GridGalaxy) -> DataFrame:
              .unionByName(m.select(F.lit("measurement").alias("feed"), kind.alias("asset_type"), "asset_id",
                                    "reading_timestamp", F.col("measurement_id").alias("id"))))
     asset = ["feed", "asset_type", "asset_id", "minute"]
-    ids = (rows.withColumn("minute", minute_floor("reading_timestamp")).repartition(*asset)
+    ids = (deal_rows(rows.withColumn("minute", minute_floor("reading_timestamp")), asset)
                .groupBy(*asset, "reading_timestamp", "id").agg(F.count(F.lit(1)).alias("n_rows")))
     moments = ids.groupBy(*asset, "reading_timestamp").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"))
     minutes = moments.groupBy(*asset).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_ids").alias("n_ids"),
