@@ -262,13 +262,7 @@ def frequency_excursions(v: GridVault, lo: float = 59.9, hi: float = 60.1) -> Da
 
 def reading_grain_conflicts(v: GridVault) -> DataFrame:
     """Asset-minutes holding more than one vault reading, with the timestamp the facts keep."""
-    gen = v.sat_gen_reading.select(F.lit("power_plant").alias("asset_kind"),
-                                   F.col("hash_key_power_plant").alias("hash_key_asset"), "reading_timestamp")
-    tel = v.telemetry.select("asset_kind", "hash_key_asset", "reading_timestamp")
-    rows = gen.unionByName(tel).withColumn("minute", minute_floor("reading_timestamp"))
-    return (rows.groupBy("asset_kind", "hash_key_asset", "minute")
-                .agg(F.count(F.lit(1)).alias("n_readings"), F.max("reading_timestamp").alias("kept_timestamp"))
-                .filter(F.col("n_readings") > 1))
+    return v.crowded_minutes()
 
 
 def unmatched_fact_rows(g: GridGalaxy) -> DataFrame:

@@ -112,6 +112,14 @@ class StoredVault(GridVault):
                               ["asset_kind", "hash_key_asset", "_minute"], ["reading_timestamp"],
                               ["reading_timestamp", *measures], few_repeats=True).drop("_minute")
 
+    def crowded_minutes(self) -> DataFrame:
+        gen = self.sat_gen_reading.select(F.lit("power_plant").alias("asset_kind"), F.col("hash_key_power_plant").alias("hash_key_asset"),
+                                          "reading_timestamp")
+        rows = gen.unionByName(self.telemetry.select(*gen.columns)).withColumn("minute", minute_floor("reading_timestamp"))
+        return (rows.groupBy("asset_kind", "hash_key_asset", "minute")
+                    .agg(F.count(F.lit(1)).alias("n_readings"), F.max("reading_timestamp").alias("kept_timestamp"))
+                    .filter("n_readings > 1"))
+
     @cached_property
     def snapshots(self) -> DataFrame:
         return self._of_all_kinds("sat_{}_daily_snapshot")

@@ -7,6 +7,7 @@ import pytest
 from gridvault.operators import merge
 from gridvault.plans.deliveries import reconcile_telemetry_load
 from gridvault.plans.galaxy import GridGalaxy
+from gridvault.plans.operations import reading_grain_conflicts
 from gridvault.plans.vault import GridVault
 from tests.test_increment import plant, sources, substation
 from tests.test_plans import _nodes, _plan
@@ -37,3 +38,10 @@ def dealt(plan, column):
 def test_accounts_of_telemetry_are_dealt_by_rows(galaxy):
     found = dealt(_plan(reconcile_telemetry_load(galaxy)), "minute")
     assert found and all(", 7), REPARTITION_BY_NUM" in b for b in found)
+
+
+def test_grain_conflicts_are_dealt_by_rows_and_count_readings_of_one_code_together(galaxy):
+    df = reading_grain_conflicts(galaxy.vault)
+    assert any(", 7), REPARTITION_BY_NUM" in b for b in dealt(_plan(df), "minute"))
+    found = {(r.minute, r.n_readings, r.kept_timestamp) for r in df.collect()}
+    assert found == {(DAY, 2, DAY + dt.timedelta(seconds=30)), (DAY, 2, DAY + dt.timedelta(seconds=7))}
