@@ -45,3 +45,10 @@ def test_grain_conflicts_are_dealt_by_rows_and_count_readings_of_one_code_togeth
     assert any(", 7), REPARTITION_BY_NUM" in b for b in dealt(_plan(df), "minute"))
     found = {(r.minute, r.n_readings, r.kept_timestamp) for r in df.collect()}
     assert found == {(DAY, 2, DAY + dt.timedelta(seconds=30)), (DAY, 2, DAY + dt.timedelta(seconds=7))}
+
+
+def test_facts_are_dealt_by_rows(galaxy):
+    found = dealt(_plan(galaxy.fact_power_system_monitoring), "_minute")
+    assert found and all(", 5), REPARTITION_BY_NUM" in b for b in found)
+    found = dealt(_plan(galaxy.fact_energy_generation), "_minute")
+    assert found and all(", 3), REPARTITION_BY_NUM" in b for b in found)
