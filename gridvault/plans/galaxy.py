@@ -222,11 +222,12 @@ class GridGalaxy:
         from its origin substation's version valid on the same date (NULL on any miss).
 
         ``kinds`` names the asset kinds the rows can hold, so a plant-only fact never builds the line
-        and substation dimensions."""
+        and substation dimensions. Versions are few beside readings: they are sent to every task, so that the rows
+        stay where they are."""
         av = self.asset_versions_of(kinds).withColumnRenamed("asset_kind", "_k").withColumnRenamed("hash_key_asset", "_h")
         cond = ((rows["asset_kind"] == av["_k"]) & (rows["hash_key_asset"] == av["_h"])
                 & valid_on(av["start_date"], av["end_date"], rows[at]))
-        j = rows.join(av, cond, how).drop("_k", "_h", "start_date", "end_date")
+        j = rows.join(F.broadcast(av), cond, how).drop("_k", "_h", "start_date", "end_date")
         if how == "left_anti" or "transmission_line" not in kinds:
             return j
         lo = self.line_origin_states.select(F.col("hash_key_transmission_line").alias("_lh"),
@@ -234,7 +235,7 @@ class GridGalaxy:
                                             F.col("sk_state").alias("_line_state"))
         lcond = ((j["asset_kind"] == F.lit("transmission_line")) & (j["hash_key_asset"] == lo["_lh"])
                  & valid_on(lo["_ls"], lo["_le"], j[at]))
-        j = j.join(lo, lcond, "left")
+        j = j.join(F.broadcast(lo), lcond, "left")
         return (j.withColumn("sk_state", F.coalesce(F.col("sk_state"), F.col("_line_state")))
                  .drop("_lh", "_ls", "_le", "_line_state"))
 

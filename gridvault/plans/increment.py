@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridvault.functions.hashing import hash_key
-from gridvault.operators.merge import upsert_changed
+from gridvault.functions.timekeys import minute_floor
+from gridvault.operators.merge import count_on_latest, upsert_changed
 from gridvault.operators.temporal import valid_on
 from gridvault.plans.event_facts import EVENT_FACTS, changed_events, empty_months, months_after, months_of
 from gridvault.plans.galaxy import KIND_CODE, GridGalaxy
@@ -65,12 +66,18 @@ def _merged(name: str, kind: str, batch_vault: GridVault, current: DataFrame) ->
     if name not in READING_KEYS:
         return new, []  # the batch vault has folded the batch onto the current table
     key, grain_time, month = READING_KEYS[name]
-    values = [c for c in new.columns if c not in (key, grain_time, month, "load_date", "record_source")]
+    values = [c for c in new.columns if c not in (key, grain_time, month, "load_date", "record_source", "in_minute")]
     touched = new.select(month).distinct()
-    old = current.join(F.broadcast(touched), month, "left_semi")
+    old = current.join(F.broadcast(touched), month, "left_semi").withColumn("_day", F.to_date(grain_time))
+    # Only days of assets that the batch brings rows of are merged; all other rows of the month stay as they lie.
+    days = F.broadcast(new.select(key, F.to_date(grain_time).alias("_day")).distinct())
     batch = new.withColumn("_order", F.lit(0))
-    merged = upsert_changed(batch, [key, grain_time, month], values, ["_order"], existing=old)
-    return merged.withColumn("record_source", F.lit(batch_vault.record_source)), partition_by
+    merged = upsert_changed(batch, [key, grain_time, month], values, ["_order"], existing=old.join(days, [key, "_day"], "left_semi"))
+    if "in_minute" in new.columns:
+        merged = count_on_latest(merged.withColumn("_minute", minute_floor(grain_time)), [month, key, "_minute"], grain_time,
+                                 "in_minute").drop("_minute")
+    kept = old.join(days, [key, "_day"], "left_anti").select(*merged.columns)
+    return kept.unionByName(merged.hint("rebalance", F.col(month))).withColumn("record_source", F.lit(batch_vault.record_source)), partition_by
 
 
 def with_late_masters(sources: GridSources, batch: GridSources, known_states: DataFrame) -> GridSources:
@@ -189,7 +196,7 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
         def stage(tables=tables):
             return {name: _merged(name, DAILY_TABLES[name], batch_vault if name in prior else late_vault, current(name))
                     for name in tables}
-        steps.append(Step(f"stage {source}", source, stage))
+        steps.append(Step(f"stage {source}", source, stage, laid_out=True))
 
     # Dimensions come from the staged vault, as do the months that the batch touches.
     old = GridGalaxy(StoredVault(spark, vault_dir))
@@ -236,7 +243,7 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
 
     publish = Step("publish vault", "staging", lambda: {
         name: (read_vault_table(spark, staging, name), [READING_KEYS[name][2]] if name in READING_KEYS else [])
-        for name in DAILY_TABLES})
+        for name in DAILY_TABLES}, laid_out=True)
     run_steps(spark, [publish], vault_dir, run_id, replace_all=False)
 
     def staged_fact(fact: str) -> DataFrame:
@@ -248,7 +255,7 @@ def warehouse_daily_increment(spark: SparkSession, sources: GridSources, batch:
     months = [r["month"] for r in spark.read.parquet(os.path.join(staging, "touched_months")).collect()]
     g = GridGalaxy(StoredVault(spark, vault_dir, months))
     use_dimensions(g, staging)
-    facts = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])})
+    facts = [Step(name, "vault", lambda name=name: {name: (with_month(getattr(g, name)), ["sk_month"])}, laid_out=True)
              for name in MONTHLY_FACTS]
     dims = Step("publish dimensions", "staging", lambda: {name: (spark.read.parquet(os.path.join(staging, name)), [])
                                                           for name in [*DIMENSIONS, "dim_date"]})

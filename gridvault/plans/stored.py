@@ -7,11 +7,11 @@ import os
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridvault.functions.timekeys import minute_floor
-from gridvault.operators.merge import Scd2Result, latest_per_key
+from gridvault.operators.merge import Scd2Result
 from gridvault.plans.runs import vault_table
 from gridvault.plans.vault import ASSET_KINDS, GridVault
 from gridvault.sources.tables import GridSources
@@ -29,10 +29,18 @@ def read_vault_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(os.path.join(folder, name))
 
 
+def in_minute() -> Column:
+    """The stored number of readings in a minute (see :meth:`GridVault.stored_readings`); a satellite without it fails."""
+    missing = F.raise_error(F.lit("the reading satellites were written without in_minute: load the vault anew"))
+    return F.coalesce("in_minute", missing.cast("long"))
+
+
 class StoredVault(GridVault):
     """The vault written under ``folder``. With ``months`` (``yyyy-MM``) only these partitions of the
     readings and snapshots are read."""
 
+    BY_MONTH = True
+
     def __init__(self, spark: SparkSession, folder: str, months: Sequence[str] | None = None):
         super().__init__(GridSources(spark))
         self.folder, self.months = folder, months
@@ -93,8 +101,7 @@ class StoredVault(GridVault):
         return self.table("sat_gen_reading")
 
     def generation_by_minute(self) -> DataFrame:
-        minute = Window.partitionBy("hash_key_power_plant", minute_floor("reading_timestamp"))
-        return self.sat_gen_reading.withColumn("in_minute", F.count(F.lit(1)).over(minute))
+        return self.sat_gen_reading.withColumn("in_minute", in_minute())
 
     def sat_measurement(self, kind: str, measures: Sequence[str] | None = None) -> DataFrame:
         return self.table("sat_substation_measurement" if kind == "substation" else "sat_line_measurement")
@@ -107,18 +114,15 @@ class StoredVault(GridVault):
 
     def telemetry_per_minute(self, kinds: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Per asset and minute the stored reading with the latest timestamp."""
-        rows = self.telemetry.filter(F.col("asset_kind").isin(*kinds))
-        return latest_per_key(rows.withColumn("_minute", minute_floor("reading_timestamp")),
-                              ["asset_kind", "hash_key_asset", "_minute"], ["reading_timestamp"],
-                              ["reading_timestamp", *measures], few_repeats=True).drop("_minute")
+        rows = self.telemetry.filter(F.col("asset_kind").isin(*kinds)).filter(in_minute() > 0)
+        return rows.select("asset_kind", "hash_key_asset", "reading_timestamp", *measures)
 
     def crowded_minutes(self) -> DataFrame:
         gen = self.sat_gen_reading.select(F.lit("power_plant").alias("asset_kind"), F.col("hash_key_power_plant").alias("hash_key_asset"),
-                                          "reading_timestamp")
-        rows = gen.unionByName(self.telemetry.select(*gen.columns)).withColumn("minute", minute_floor("reading_timestamp"))
-        return (rows.groupBy("asset_kind", "hash_key_asset", "minute")
-                    .agg(F.count(F.lit(1)).alias("n_readings"), F.max("reading_timestamp").alias("kept_timestamp"))
-                    .filter("n_readings > 1"))
+                                          "reading_timestamp", "in_minute")
+        return gen.unionByName(self.telemetry.select(*gen.columns)).filter(in_minute() > 1).select(
+            "asset_kind", "hash_key_asset", minute_floor("reading_timestamp").alias("minute"), F.col("in_minute").alias("n_readings"),
+            F.col("reading_timestamp").alias("kept_timestamp"))
 
     @cached_property
     def snapshots(self) -> DataFrame:

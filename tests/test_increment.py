@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 from gridvault.plans.galaxy import GridGalaxy
 from gridvault.plans.increment import DAILY_TABLES, EVENT_FACTS, MONTHLY_FACTS, changed_periods, warehouse_daily_increment, with_late_types
 from gridvault.plans.runs import DIMENSIONS, grid_galaxy_run, grid_vault_run
+from gridvault.plans.stored import StoredVault
 from gridvault.plans.vault import GridVault
 from gridvault.sources.schemas import SOURCE_SCHEMAS
 from gridvault.sources.tables import GridSources
@@ -86,6 +87,8 @@ BATCH = {**{t: rows + NEW_TYPES[t] for t, rows in TYPES.items()}, **feeds([TODAY
          "substation": [substation(2, 2, NEW)], "occurrence": [outage(6, TODAY, NEW, True)],
          "work_order": [dict(work_order_id=1, order_number="W1", maintenance_type_id=1, scheduled_date=DAYS[2].date(),
                              last_updated=TODAY, extracted_at=NEW, assets=[("substation", 2)])]}
+BATCH["measurement"].append(dict(measurement_id=900, asset_type="substation", asset_id=1, frequency_hz=59, received_at=NEW,
+                                 reading_timestamp=DAYS[1] + dt.timedelta(seconds=20)))  # in the minute of a written one
 REFERENCE = ("grid_state", *TYPES)
 EARLIER = {t: rows for t, rows in HISTORY.items() if t not in REFERENCE}
 
@@ -156,6 +159,28 @@ def test_vault_equals_one_load(spark, warehouses):
         assert rows_of_spark(got.select(*cols)) == rows_of_spark(want.select(*cols)), name
 
 
+def test_a_late_reading_of_a_written_minute_is_counted(spark, warehouses):
+    for folder in warehouses[:2]:
+        found = StoredVault(spark, f"{folder}/vault").crowded_minutes().collect()
+        assert [(r.minute, r.n_readings, r.kept_timestamp) for r in found] == [(DAYS[1], 2, DAYS[1] + dt.timedelta(seconds=20))]
+
+
+@pytest.mark.parametrize("fact", ["fact_energy_generation", "fact_energy_transmission", "fact_power_system_monitoring"])
+def test_facts_of_written_readings_need_no_shuffle(spark, warehouses, fact):
+    g = GridGalaxy(StoredVault(spark, f"{warehouses[0]}/vault"))
+    for name in DIMENSIONS:
+        setattr(g, name, spark.read.parquet(f"{warehouses[0]}/galaxy/{name}"))
+    assert "Exchange hashpartitioning" not in getattr(g, fact)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_written_readings_are_shuffled_once(spark):
+    """Corrections, the number of readings in a minute and the files of each month share one shuffle."""
+    v = GridVault(sources(spark, HISTORY), load_ts=OLD)
+    for kind in ("power_plant", "substation", "transmission_line"):
+        plan = v.stored_readings(kind)._jdf.queryExecution().executedPlan().toString()
+        assert [line for line in plan.splitlines() if "Exchange" in line and "_minute" in line and "rangepartitioning" not in line] == []
+
+
 def test_written_rows_keep_their_surrogate_keys(spark, warehouses):
     stepped, _, before = warehouses
     for name in DIMENSIONS:
